@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomline import session
-from loomline.plans import marts
+from loomline.plans import approximate, baskets, customers, marts, products, promotions, quality, sales, staff
 from loomline.plans.star import Star
 
 
@@ -122,3 +122,212 @@ def employee_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = _star(spark, tables_dir)
     return marts.top_employees(star.silver_transactions, star.dim_employees)
+
+
+# Sales reports
+
+
+def sales_daily_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sales_daily_by_currency(_star(spark, tables_dir).fact)
+
+
+def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.store_daily_sales(_star(spark, tables_dir).fact)
+
+
+def sales_monthly_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return sales.sales_monthly_by_country(star.fact, star.dim_stores)
+
+
+def sales_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return sales.sales_by_category_month(star.fact, star.dim_products)
+
+
+def returns_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return sales.returns_by_category(star.fact, star.dim_products)
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return sales.payment_method_mix(star.fact, star.dim_stores)
+
+
+def invoice_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.invoice_summary(_star(spark, tables_dir).fact)
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.basket_size_distribution(_star(spark, tables_dir).fact)
+
+
+def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return sales.hourly_sales_profile(star.referenced_lines, star.dim_stores)
+
+
+def sales_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return sales.sales_year_over_year(star.fact, star.dim_stores)
+
+
+def rolling_7day_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.rolling_7day_store_sales(_star(spark, tables_dir).fact)
+
+
+# Customer reports
+
+
+def customer_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return customers.customer_purchase_summary(star.fact, star.dim_customers)
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_rfm_scores(_star(spark, tables_dir).fact)
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(_star(spark, tables_dir).fact)
+
+
+def customer_email_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_email_duplicates(_star(spark, tables_dir).silver_customers)
+
+
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_identity_clusters(_star(spark, tables_dir).silver_customers)
+
+
+# Staff reports
+
+
+def employee_sales_rank_in_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.employee_sales_rank_in_store(_star(spark, tables_dir).fact)
+
+
+def employee_store_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return staff.employee_store_mismatch(star.fact, star.silver_employees)
+
+
+def store_headcount_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return staff.store_headcount_check(star.silver_stores, star.silver_employees)
+
+
+# Product reports
+
+
+def top_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return products.top_products_by_category(star.fact, star.dim_products)
+
+
+def discount_depth_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return products.discount_depth_by_category(star.fact, star.dim_products)
+
+
+def gross_margin_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return products.gross_margin_by_category(star.fact, star.dim_products)
+
+
+def size_color_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return products.size_color_mix(star.fact, star.dim_products)
+
+
+# Approximate and sampled reports
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return approximate.approx_distinct_customers_monthly(star.fact, star.dim_stores)
+
+
+def approx_line_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_line_total_quantiles(_star(spark, tables_dir).fact)
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_top_products(_star(spark, tables_dir).fact)
+
+
+def stratified_line_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.stratified_line_sample(_star(spark, tables_dir).fact)
+
+
+# Baskets
+
+
+def frequent_subcategory_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return baskets.frequent_subcategory_sets(star.fact, star.dim_products)
+
+
+def subcategory_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir)
+    return baskets.subcategory_association_rules(star.fact, star.dim_products)
+
+
+# Promotions
+
+
+def dim_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return promotions.dim_discounts(_star(spark, tables_dir, with_discounts=True).bronze.discounts)
+
+
+def promotion_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir, with_discounts=True)
+    return promotions.promotion_lookup(star.fact, star.dim_products, star.dim_discounts)
+
+
+def promotion_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir, with_discounts=True)
+    return promotions.promotion_sales_summary(star.fact, star.dim_products, star.dim_discounts)
+
+
+# Data quality
+
+
+def line_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.line_total_check(_star(spark, tables_dir).bronze.transactions)
+
+
+def invoice_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invoice_total_check(_star(spark, tables_dir).bronze.transactions)
+
+
+def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_line_report(_star(spark, tables_dir).bronze.transactions)
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrival_report(_star(spark, tables_dir).bronze.transactions)
+
+
+def dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedup_transactions(_star(spark, tables_dir).silver_transactions)
+
+
+def key_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.key_integrity_check(_star(spark, tables_dir).bronze.raw_tables())
+
+
+def bronze_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bronze_null_profile(_star(spark, tables_dir, with_discounts=True).bronze.raw_tables())
+
+
+def freshness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.freshness_check(_star(spark, tables_dir).fact)
+
+
+def gold_row_count_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the five gold tables; raises ``GateFailed`` after counting if any is empty."""
+    star = _star(spark, tables_dir)
+    rows = quality.enforce_row_counts(quality.row_count_report(star.gold_tables()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")

@@ -16,20 +16,18 @@ def dim_employees(silver_employees: DataFrame, silver_stores: DataFrame) -> Data
     return silver_employees.join(stores, on="store_id", how="inner").select(*schemas.DIM_EMPLOYEE_COLUMNS)
 
 
-def fact_lines(
+def referenced_lines(
     silver_lines: DataFrame,
     dim_products: DataFrame,
     dim_employees: DataFrame,
     dim_stores: DataFrame,
     dim_customers: DataFrame,
 ) -> DataFrame:
-    """Fully referenced invoice lines with their UTC calendar date, in fact column order.
+    """Silver lines whose product, employee, store and customer all exist (NULL ids never match).
 
-    A line survives when its product, employee, store and customer all exist
-    (NULL ids never match); repeats are kept.  Whether the employee works at
-    that store is not checked.
+    Repeats are kept.  Whether the employee works at that store is not checked.
     """
-    referenced = keep_referenced(
+    return keep_referenced(
         silver_lines,
         {
             "product_id": dim_products,
@@ -38,9 +36,19 @@ def fact_lines(
             "customer_id": dim_customers,
         },
     )
-    return referenced.withColumn("transaction_date", C.utc_date("date")).select(*schemas.FACT_COLUMNS)
 
 
-def with_transaction_date(silver_lines: DataFrame) -> DataFrame:
-    """Silver lines with the calendar date they are filed under in the fact."""
-    return silver_lines.withColumn("transaction_date", C.utc_date(F.col("date")))
+def as_fact(lines: DataFrame) -> DataFrame:
+    """Referenced lines in fact column order, ``date`` replaced by its UTC calendar date."""
+    return lines.withColumn("transaction_date", C.utc_date(F.col("date"))).select(*schemas.FACT_COLUMNS)
+
+
+def fact_lines(
+    silver_lines: DataFrame,
+    dim_products: DataFrame,
+    dim_employees: DataFrame,
+    dim_stores: DataFrame,
+    dim_customers: DataFrame,
+) -> DataFrame:
+    """Fully referenced invoice lines with their UTC calendar date, in fact column order."""
+    return as_fact(referenced_lines(silver_lines, dim_products, dim_employees, dim_stores, dim_customers))

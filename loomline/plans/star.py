@@ -39,6 +39,19 @@ class Bronze:
             discounts=discounts,
         )
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The feeds by raw table name (``raw_stores`` ...), discounts when loaded."""
+        tables = {
+            "raw_stores": self.stores,
+            "raw_employees": self.employees,
+            "raw_products": self.products,
+            "raw_customers": self.customers,
+            "raw_transactions": self.transactions,
+        }
+        if self.discounts is not None:
+            tables["raw_discounts"] = self.discounts
+        return tables
+
 
 class Star:
     """Silver tables, dimensions and the fact derived from one set of raw feeds."""
@@ -90,8 +103,9 @@ class Star:
         return gold.dim_employees(self.silver_employees, self.silver_stores)
 
     @cached_property
-    def fact(self) -> DataFrame:
-        return gold.fact_lines(
+    def referenced_lines(self) -> DataFrame:
+        """Silver lines whose product, employee, store and customer all exist (the fact's rows)."""
+        return gold.referenced_lines(
             self.silver_transactions,
             self.dim_products,
             self.dim_employees,
@@ -99,6 +113,18 @@ class Star:
             self.dim_customers,
         )
 
+    @cached_property
+    def fact(self) -> DataFrame:
+        return gold.as_fact(self.referenced_lines)
+
+    @cached_property
+    def dim_discounts(self) -> DataFrame:
+        from loomline.plans.promotions import dim_discounts
+
+        if self.bronze.discounts is None:
+            raise ValueError("the discounts feed was not loaded")
+        return dim_discounts(self.bronze.discounts)
+
     def gold_tables(self) -> dict[str, DataFrame]:
         return {
             "dim_customers": self.dim_customers,

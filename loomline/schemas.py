@@ -11,8 +11,24 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "DOUBLE": T.DoubleType(),
+    "STRING": T.StringType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+    "BOOLEAN": T.BooleanType(),
+}
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """A flat schema from ``name TYPE, ...`` (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()], True))
+    return T.StructType(fields)
 
 
 STORES = _schema(
