@@ -23,8 +23,17 @@ LOOKUP_COLUMNS = [
 
 
 def discount_key(*columns: str):
-    """A stable text key of the grouping values; a NULL value is told apart from any text."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """A stable text key of the grouping values: SHA-256 of their length-prefixed text.
+
+    Each value is written as ``<length>:<text>`` and NULL as ``~``, joined by
+    commas, so NULL is told apart from any text and no two groups share an
+    encoding.
+    """
+    parts = []
+    for c in columns:
+        text = F.col(c).cast("string")
+        parts.append(F.when(text.isNull(), F.lit("~")).otherwise(F.concat(F.length(text).cast("string"), F.lit(":"), text)))
+    return F.sha2(F.concat_ws(",", *parts), 256)
 
 
 def dim_discounts(raw_discounts: DataFrame) -> DataFrame:
