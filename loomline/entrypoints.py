@@ -331,3 +331,21 @@ def gold_row_count_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = _star(spark, tables_dir)
     rows = quality.enforce_row_counts(quality.row_count_report(star.gold_tables()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")
+
+
+# Ingestion
+
+
+def landing_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the five raw feeds as CSV under a new folder of the shared checkpoint root; one row per file."""
+    from loomline.jobs import ingest
+
+    bronze = _star(spark, tables_dir).bronze
+    raw = {
+        "stores": bronze.stores,
+        "employees": bronze.employees,
+        "products": bronze.products,
+        "customers": bronze.customers,
+        "transactions": bronze.transactions,
+    }
+    return ingest.upload_landing(raw, session.fresh_folder(spark, "landing"))
