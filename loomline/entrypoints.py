@@ -349,3 +349,32 @@ def landing_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
         "transactions": bronze.transactions,
     }
     return ingest.upload_landing(raw, session.fresh_folder(spark, "landing"))
+
+
+# Forecasts and models
+
+
+def daily_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from loomline.plans import forecast
+
+    star = _star(spark, tables_dir)
+    return forecast.daily_sales_forecast(star.fact, star.dim_stores)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from loomline.plans import models
+
+    return models.customer_segments(_star(spark, tables_dir).fact)
+
+
+def return_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from loomline.plans import models
+
+    star = _star(spark, tables_dir)
+    return models.return_propensity(star.referenced_lines, star.dim_products)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from loomline.plans import models
+
+    return models.product_recommendations(_star(spark, tables_dir).fact)
