@@ -23,9 +23,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def with_grand_total(df: DataFrame, column: str, out: str) -> DataFrame:
     """Append the sum of ``column`` over all rows as ``out``.
 
-    The total is a global aggregate (exactly one row), joined on a constant
-    key, so no window gathers the rows into one task.
+    The total is a scalar subquery: a global aggregate computed once (partial
+    sums per task, then one tiny merge) and read as a constant, so no window
+    gathers the rows into one task and no join is needed.
     """
-    key = "__total_key"
-    total = df.agg(F.sum(column).alias(out)).withColumn(key, F.lit(1))
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(total), on=key, how="inner").drop(key)
+    return df.withColumn(out, df.agg(F.sum(column)).scalar())

@@ -33,7 +33,6 @@ _BKT = "__rank_bucket"
 _BOUNDS = "__rank_bounds"
 _LOCAL = "__rank_local"
 _OFF = "__rank_offset"
-_ALL = "__rank_all"
 
 
 def _bucket_count(df: DataFrame) -> int:
@@ -61,11 +60,6 @@ def count_ahead(
     """
     spark = df.sparkSession
     nb = buckets or _bucket_count(df)
-    # A single global group is an ordinary group holding a constant.
-    whole = not by
-    if whole:
-        df = df.withColumn(_ALL, F.lit(0))
-        by = [_ALL]
     by = list(by)
 
     key = -F.col(value) if descending else F.col(value)
@@ -76,9 +70,18 @@ def count_ahead(
         .withColumn(_KEY, key)
     )
 
-    # Bucket boundaries: nb - 1 approximate quantiles of each group's distinct values.
+    # Bucket boundaries: nb - 1 approximate quantiles of each group's distinct values,
+    # brought to the driver (groups x buckets numbers) and used as constants.
     fractions = [i / nb for i in range(1, nb)]
-    if fractions:
+    if not fractions:
+        bucketed = values.withColumn(_BKT, F.lit(0))
+    elif not by:
+        found = values.agg(F.percentile_approx(_KEY, fractions, 10000)).collect()[0][0] or []
+        bounds = F.array(*[F.lit(b) for b in found]) if found else F.array().cast(
+            T.ArrayType(values.schema[_KEY].dataType)
+        )
+        bucketed = values.withColumn(_BKT, F.size(F.filter(bounds, lambda b: b < F.col(_KEY))))
+    else:
         key_type = values.schema[_KEY].dataType
         bounds_rows = (
             values.groupBy(*by)
@@ -90,37 +93,33 @@ def count_ahead(
         )
         bounds = spark.createDataFrame([tuple(r) for r in bounds_rows], bounds_schema)
         # The boundary table has (groups x buckets) entries, built on the driver above.
-        with_bounds = null_safe_join(values, F.broadcast(bounds), by)
-        bucketed = with_bounds.withColumn(
-            _BKT, F.size(F.filter(F.col(_BOUNDS), lambda b: b < F.col(_KEY)))
-        ).drop(_BOUNDS)
-    else:
-        bucketed = values.withColumn(_BKT, F.lit(0))
+        bucketed = (
+            null_safe_join(values, F.broadcast(bounds), by)
+            .withColumn(_BKT, F.size(F.filter(F.col(_BOUNDS), lambda b: b < F.col(_KEY))))
+            .drop(_BOUNDS)
+        )
 
     local_window = (
         Window.partitionBy(*by, _BKT).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, -1)
     )
     local = bucketed.withColumn(_LOCAL, F.coalesce(F.sum(_CNT).over(local_window), F.lit(0)))
 
+    # One row per (group, bucket): windows over it hold at most ``nb`` rows per group.
     per_bucket = bucketed.groupBy(*by, _BKT).agg(F.sum(_CNT).alias(_CNT))
     offset_window = Window.partitionBy(*by).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
-    total_window = Window.partitionBy(*by)
     offsets = per_bucket.select(
-        *by,
-        _BKT,
-        F.coalesce(F.sum(_CNT).over(offset_window), F.lit(0)).alias(_OFF),
-        F.sum(_CNT).over(total_window).alias("__rank_nonnull"),
+        *by, _BKT, F.coalesce(F.sum(_CNT).over(offset_window), F.lit(0)).alias(_OFF)
     )
     ranked = null_safe_join(local, offsets, by + [_BKT]).select(
-        *by,
-        value,
-        (F.col(_OFF) + F.col(_LOCAL)).alias(out),
-        F.col("__rank_nonnull"),
+        *by, value, (F.col(_OFF) + F.col(_LOCAL)).alias(out)
     )
+    result = null_safe_join(df, ranked, by + [value], how="left")
 
-    result = null_safe_join(df, ranked.drop("__rank_nonnull"), by + [value], how="left")
     if out_nonnull:
-        group_totals = ranked.groupBy(*by).agg(F.max("__rank_nonnull").alias(out_nonnull))
-        result = null_safe_join(result, group_totals, by, how="left")
-        result = result.withColumn(out_nonnull, F.coalesce(F.col(out_nonnull), F.lit(0)))
-    return result.drop(_ALL) if whole else result
+        if by:
+            group_totals = per_bucket.groupBy(*by).agg(F.sum(_CNT).alias(out_nonnull))
+            result = null_safe_join(result, group_totals, by, how="left")
+        else:
+            result = result.withColumn(out_nonnull, per_bucket.agg(F.sum(_CNT)).scalar())
+        result = result.withColumn(out_nonnull, F.coalesce(F.col(out_nonnull), F.lit(0)).cast("bigint"))
+    return result
