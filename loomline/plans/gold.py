@@ -18,24 +18,26 @@ def dim_employees(silver_employees: DataFrame, silver_stores: DataFrame) -> Data
 
 def referenced_lines(
     silver_lines: DataFrame,
-    dim_products: DataFrame,
+    dim_products: DataFrame | None,
     dim_employees: DataFrame,
     dim_stores: DataFrame,
     dim_customers: DataFrame,
 ) -> DataFrame:
     """Silver lines whose product, employee, store and customer all exist (NULL ids never match).
 
-    Repeats are kept.  Whether the employee works at that store is not checked.
+    Each dimension argument only needs its key column.  ``dim_products`` may
+    be None when the lines were built by joining the product feed, which
+    already guarantees the product exists.  Repeats are kept.  Whether the
+    employee works at that store is not checked.
     """
-    return keep_referenced(
-        silver_lines,
-        {
-            "product_id": dim_products,
-            "store_id": dim_stores,
-            "employee_id": dim_employees,
-            "customer_id": dim_customers,
-        },
-    )
+    references = {
+        "store_id": dim_stores,
+        "employee_id": dim_employees,
+        "customer_id": dim_customers,
+    }
+    if dim_products is not None:
+        references = {"product_id": dim_products, **references}
+    return keep_referenced(silver_lines, references)
 
 
 def as_fact(lines: DataFrame) -> DataFrame:

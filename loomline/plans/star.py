@@ -104,13 +104,21 @@ class Star:
 
     @cached_property
     def referenced_lines(self) -> DataFrame:
-        """Silver lines whose product, employee, store and customer all exist (the fact's rows)."""
+        """Silver lines whose product, employee, store and customer all exist (the fact's rows).
+
+        Deduplication keeps every key, so the keys of the product, store and
+        customer dimensions are exactly the raw feeds' non-NULL keys: the
+        existence checks read those key columns and skip the dedup sorts.
+        Silver lines have already been joined to the product feed, so their
+        products exist.  The employee dimension also depends on each
+        employee's surviving store, so it is checked as built.
+        """
         return gold.referenced_lines(
             self.silver_transactions,
-            self.dim_products,
+            None,
             self.dim_employees,
-            self.dim_stores,
-            self.dim_customers,
+            self.bronze.stores.select("store_id"),
+            self.bronze.customers.select("customer_id"),
         )
 
     @cached_property
