@@ -1,11 +1,19 @@
 """Key lookups between fact lines and dimensions.
 
-A lookup that only tests existence is a left-semi join: the dimension side is
-reduced to its distinct keys and the fact rows are never multiplied.  Spark
-picks the physical join: a broadcast when the planner's size estimate of the
-key side is under ``spark.sql.autoBroadcastJoinThreshold`` (or when adaptive
-execution sees a small side at run time), else a sort-merge join on the key,
-with adaptive skew splitting for hot keys.
+A lookup that only tests existence never multiplies rows, so it is a semi
+join.  ``keep_referenced`` picks the cheapest exact plan per key:
+
+* when the dimension's key set is proven small (a row-count check), it is
+  broadcast and the lines are filtered where they are, with no shuffle;
+* otherwise the distinct keys of the lines are compared with the dimension's
+  keys (a shuffle of keys, not of lines, and partial aggregation collapses
+  hot keys first).  Unknown keys are few in practice: when that set is proven
+  small it is broadcast and the lines are filtered by an anti-join, again
+  without moving them;
+* only when both sets are large do the lines take part in a sort-merge semi
+  join on the key.
+
+Streaming inputs always use the semi join against the static dimension.
 """
 
 from __future__ import annotations
@@ -15,16 +23,31 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomline.operators.joins import BROADCAST_ROW_LIMIT, fits
+
 
-def keep_referenced(df: DataFrame, references: Mapping[str, DataFrame]) -> DataFrame:
+def keep_referenced(
+    df: DataFrame,
+    references: Mapping[str, DataFrame],
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
     """Keep rows whose every key column exists in its dimension (NULL never matches).
 
     ``references`` maps a key column of ``df`` to a DataFrame holding that
-    column; only the key column of each dimension is read.
+    column; only that column of each dimension is read.
     """
     out = df
     for key, dim in references.items():
-        out = out.join(dim.select(key).where(F.col(key).isNotNull()), on=key, how="left_semi")
+        known = dim.select(key).where(F.col(key).isNotNull())
+        if df.isStreaming or fits(known, max_broadcast_rows):
+            out = out.join(F.broadcast(known) if not df.isStreaming else known, on=key, how="left_semi")
+            continue
+        seen = df.select(key).where(F.col(key).isNotNull()).distinct()
+        unknown = seen.join(known, on=key, how="left_anti").checkpoint()
+        if fits(unknown, max_broadcast_rows):
+            out = out.where(F.col(key).isNotNull()).join(F.broadcast(unknown), on=key, how="left_anti")
+        else:
+            out = out.join(known, on=key, how="left_semi")
     return out
 
 

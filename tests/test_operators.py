@@ -77,3 +77,23 @@ def test_star_links_connect_each_member_to_the_smallest(spark):
         [(5, "k1"), (3, "k1"), (9, "k1"), (4, "k2"), (None, "k1"), (7, None)], "node bigint, key string"
     )
     assert sorted(tuple(r) for r in star_links(members).collect()) == [(5, 3), (9, 3)]
+
+
+def test_keep_referenced_gives_the_same_rows_on_every_path(spark):
+    from collections import Counter
+
+    from loomline.operators.keys import keep_referenced
+
+    lines = spark.createDataFrame(
+        [(i, i % 7 if i % 11 else None, i % 5) for i in range(200)], "line int, customer_id bigint, store_id bigint"
+    )
+    customers = spark.createDataFrame([(c,) for c in (0, 1, 2, 3, 4, 5)], "customer_id bigint")
+    stores = spark.createDataFrame([(s,) for s in (0, 1, 2)], "store_id bigint")
+    refs = {"customer_id": customers, "store_id": stores}
+    expected = Counter(
+        tuple(r) for r in lines.collect()
+        if r.customer_id is not None and r.customer_id in {0, 1, 2, 3, 4, 5} and r.store_id in {0, 1, 2}
+    )
+    for limit in (1_000_000, 3, 0):
+        got = Counter(tuple(r) for r in keep_referenced(lines, refs, max_broadcast_rows=limit).collect())
+        assert got == expected
