@@ -48,7 +48,7 @@ def keep_referenced(
             out = out.where(F.col(key).isNotNull()).join(F.broadcast(unknown), on=key, how="left_anti")
         else:
             out = out.join(known, on=key, how="left_semi")
-    return out
+    return out.select(*df.columns)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
