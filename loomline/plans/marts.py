@@ -69,11 +69,12 @@ def product_count_by_sub_category(dim_products: DataFrame) -> DataFrame:
 
 
 def _price_extremes(fact: DataFrame, dim_products: DataFrame, agg, name: str, k: int, ascending: bool):
+    # The extreme price per product first, so one row per product meets the dimension.
+    per_product = fact.groupBy("product_id").agg(agg("unit_price").alias("__price"))
     groups = (
-        fact.select("product_id", "unit_price")
-        .join(dim_products.select("product_id", "category", "sub_category"), on="product_id", how="inner")
+        per_product.join(dim_products.select("product_id", "category", "sub_category"), on="product_id", how="inner")
         .groupBy("sub_category", "category")
-        .agg(C.round_money(agg("unit_price")).alias(name))
+        .agg(C.round_money(agg("__price")).alias(name))
     )
     order = F.col(name).asc_nulls_last() if ascending else F.col(name).desc_nulls_last()
     return (

@@ -9,12 +9,8 @@ from loomline.functions import columns as C
 from loomline.operators.ranking import count_ahead
 
 
-def _with_product_groups(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    return fact.join(
-        dim_products.select("product_id", "category", "sub_category", "production_cost"),
-        on="product_id",
-        how="left",
-    )
+def _product_groups(dim_products: DataFrame) -> DataFrame:
+    return dim_products.select("product_id", "category", "sub_category", "production_cost")
 
 
 def top_products_by_category(fact: DataFrame, dim_products: DataFrame, k: int = 10) -> DataFrame:
@@ -41,15 +37,24 @@ def top_products_by_category(fact: DataFrame, dim_products: DataFrame, k: int =
 
 
 def discount_depth_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Share of discounted lines and their mean discount per (category, sub-category)."""
-    discounted = F.col("discount") > 0
+    """Share of discounted lines and their mean discount per (category, sub-category).
+
+    Lines are first counted per product (a partial aggregate on the lines'
+    side), so only one row per product meets the product dimension.
+    """
+    discounted = F.coalesce(F.col("discount") > 0, F.lit(False))
+    per_product = fact.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(discounted).alias("discounted"),
+        F.sum(F.when(discounted, F.col("discount"))).alias("discount_sum"),
+    )
     return (
-        _with_product_groups(fact, dim_products)
+        per_product.join(_product_groups(dim_products), on="product_id", how="left")
         .groupBy("category", "sub_category")
         .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_if(F.coalesce(discounted, F.lit(False))).alias("discounted_lines"),
-            F.avg(F.when(discounted, F.col("discount"))).alias("avg_discount"),
+            F.sum("lines").alias("line_count"),
+            F.sum("discounted").alias("discounted_lines"),
+            F.sum("discount_sum").alias("__discount_sum"),
         )
         .select(
             "category",
@@ -57,7 +62,9 @@ def discount_depth_by_category(fact: DataFrame, dim_products: DataFrame) -> Data
             "line_count",
             "discounted_lines",
             (F.col("discounted_lines") / F.col("line_count")).cast("double").alias("discounted_share"),
-            "avg_discount",
+            F.when(F.col("discounted_lines") > 0, F.col("__discount_sum") / F.col("discounted_lines")).alias(
+                "avg_discount"
+            ),
         )
     )
 
@@ -66,17 +73,26 @@ def gross_margin_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFr
     """Revenue, production cost and margin per (category, sub-category, currency).
 
     Only lines with a known line total and product cost count; the cost is
-    taken as being in the line's currency.
+    taken as being in the line's currency.  Revenue and units are summed per
+    (product, currency) first; a product's cost is one number, so its cost is
+    that number times its units, exactly.
     """
-    costed = _with_product_groups(fact, dim_products).where(
-        F.col("production_cost").isNotNull() & F.col("line_total").isNotNull()
+    per_product = (
+        fact.where(F.col("line_total").isNotNull())
+        .groupBy("product_id", "currency")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(C.as_money("line_total")).alias("revenue"),
+            F.sum(F.col("quantity").cast("decimal(18,0)")).alias("units"),
+        )
+    )
+    costed = per_product.join(_product_groups(dim_products), on="product_id", how="inner").where(
+        F.col("production_cost").isNotNull()
     )
-    revenue = F.sum(C.as_money("line_total"))
-    cost = F.sum(C.as_money("production_cost") * F.col("quantity").cast("decimal(18,0)"))
     sums = costed.groupBy("category", "sub_category", "currency").agg(
-        F.count(F.lit(1)).alias("costed_lines"),
-        revenue.alias("__revenue"),
-        cost.alias("__cost"),
+        F.sum("lines").alias("costed_lines"),
+        F.sum("revenue").alias("__revenue"),
+        F.sum(C.as_money("production_cost") * F.col("units")).alias("__cost"),
     )
     return sums.select(
         "category",
@@ -90,9 +106,12 @@ def gross_margin_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFr
 
 
 def size_color_mix(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Lines and units per (category, sub-category, size, colour) as sold."""
+    """Lines and units per (category, sub-category, size, colour) as sold, counted per product first."""
+    per_product = fact.groupBy("product_id", "size", "color").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("qty")
+    )
     return (
-        _with_product_groups(fact, dim_products)
+        per_product.join(_product_groups(dim_products), on="product_id", how="left")
         .groupBy("category", "sub_category", "size", "color")
-        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units"))
+        .agg(F.sum("lines").alias("line_count"), F.sum("qty").alias("units"))
     )

@@ -18,12 +18,8 @@ def _with_country(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
     return fact.join(dim_stores.select("store_id", "country"), on="store_id", how="left")
 
 
-def _with_product_groups(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    return fact.join(
-        dim_products.select("product_id", "category", "sub_category", "production_cost"),
-        on="product_id",
-        how="left",
-    )
+def _product_groups(dim_products: DataFrame) -> DataFrame:
+    return dim_products.select("product_id", "category", "sub_category")
 
 
 def sales_daily_by_currency(fact: DataFrame) -> DataFrame:
@@ -57,24 +53,36 @@ def sales_monthly_by_country(fact: DataFrame, dim_stores: DataFrame) -> DataFram
 
 
 def sales_by_category_month(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Units and sales per (month, category, sub-category, currency)."""
+    """Units and sales per (month, category, sub-category, currency).
+
+    Lines are summed per (product, month, currency) first, so only those
+    partial sums meet the product dimension; decimal sums stay exact.
+    """
+    per_product = fact.groupBy(
+        "product_id", C.month_start("transaction_date").alias("month"), "currency"
+    ).agg(F.sum("quantity").alias("qty"), F.sum(C.as_money("line_total")).alias("amount"))
     return (
-        _with_product_groups(fact, dim_products)
-        .groupBy(C.month_start("transaction_date").alias("month"), "category", "sub_category", "currency")
-        .agg(F.sum("quantity").alias("units"), C.money_sum("line_total").alias("total_amount"))
+        per_product.join(_product_groups(dim_products), on="product_id", how="left")
+        .groupBy("month", "category", "sub_category", "currency")
+        .agg(F.sum("qty").alias("units"), F.round(F.sum("amount"), 2).cast("double").alias("total_amount"))
     )
 
 
 def returns_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Return lines, returned units and return rate per (category, sub-category)."""
-    is_return = F.col("transaction_type") == F.lit("Return")
+    """Return lines, returned units and return rate per (category, sub-category), counted per product first."""
+    is_return = F.coalesce(F.col("transaction_type") == F.lit("Return"), F.lit(False))
+    per_product = fact.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_return).alias("returns"),
+        F.sum(F.when(is_return, F.col("quantity"))).alias("returned_qty"),
+    )
     return (
-        _with_product_groups(fact, dim_products)
+        per_product.join(_product_groups(dim_products), on="product_id", how="left")
         .groupBy("category", "sub_category")
         .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_if(F.coalesce(is_return, F.lit(False))).alias("return_lines"),
-            F.coalesce(-F.sum(F.when(is_return, F.col("quantity"))), F.lit(0)).alias("returned_units"),
+            F.sum("lines").alias("line_count"),
+            F.sum("returns").alias("return_lines"),
+            F.coalesce(-F.sum("returned_qty"), F.lit(0)).alias("returned_units"),
         )
         .withColumn("return_rate", (F.col("return_lines") / F.col("line_count")).cast("double"))
     )
