@@ -126,11 +126,12 @@ def _lines_by_staff(lines: DataFrame, dim_employees: DataFrame, country: str, po
     staff = dim_employees.where(F.col("country") == F.lit(country))
     if position is not None:
         staff = staff.where(F.col("position") == F.lit(position))
+    # Lines are counted per employee first, so one row per employee meets the staff table.
+    per_employee = lines.groupBy("employee_id").agg(F.count("invoice_id").alias("__lines"))
     return (
-        lines.select("employee_id", "invoice_id")
-        .join(staff.select("employee_id", "name", "position"), on="employee_id", how="inner")
+        per_employee.join(staff.select("employee_id", "name", "position"), on="employee_id", how="inner")
         .groupBy("position", "name")
-        .agg(F.count("invoice_id").alias("total_transactions_processed"))
+        .agg(F.sum("__lines").alias("total_transactions_processed"))
         .select("total_transactions_processed", "name", "position")
     )
 

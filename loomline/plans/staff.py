@@ -35,14 +35,18 @@ def employee_sales_rank_in_store(fact: DataFrame) -> DataFrame:
 def employee_store_mismatch(fact: DataFrame, silver_employees: DataFrame) -> DataFrame:
     """Employees with sales rung up in a store other than their home store."""
     homes = silver_employees.select("employee_id", F.col("store_id").alias("home_store_id"))
+    # Lines are first counted per (employee, store, invoice), so at most one row
+    # per invoice, not per line, meets the employee table.
+    per_invoice = fact.groupBy("employee_id", F.col("store_id").alias("sale_store_id"), "invoice_id").agg(
+        F.count(F.lit(1)).alias("__lines")
+    )
     return (
-        fact.select("employee_id", F.col("store_id").alias("sale_store_id"), "invoice_id")
-        .join(homes, on="employee_id", how="inner")
+        per_invoice.join(homes, on="employee_id", how="inner")
         .where(F.col("sale_store_id") != F.col("home_store_id"))
         .groupBy("employee_id", "home_store_id", "sale_store_id")
         .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_distinct("invoice_id").alias("invoice_count"),
+            F.sum("__lines").alias("line_count"),
+            F.count("invoice_id").alias("invoice_count"),
         )
     )
 
