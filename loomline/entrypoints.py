@@ -378,3 +378,8 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     from loomline.plans import models
 
     return models.product_recommendations(_star(spark, tables_dir).fact)
+
+
+def discount_outside_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir, with_discounts=True)
+    return promotions.discount_outside_promotion(star.fact, star.dim_products, star.dim_discounts)

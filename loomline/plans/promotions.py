@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loomline.functions import columns as C
 from loomline.operators.joins import broadcast_if_small
+from loomline.operators.keys import null_safe_join
 
 GROUP_COLUMNS = ["start_date", "end_date", "category", "sub_category"]
 DISCOUNT_COLUMNS = ["discount_key", "start_date", "end_date", "discount", "description", "category", "sub_category"]
@@ -105,3 +106,44 @@ def promotion_sales_summary(fact: DataFrame, dim_products: DataFrame, dim_discou
         F.sum("quantity").alias("units"),
         C.money_sum("line_total").alias("total_amount"),
     )
+
+
+def discount_outside_promotion(fact: DataFrame, dim_products: DataFrame, dim_discounts_df: DataFrame) -> DataFrame:
+    """Discounted lines whose rate no running promotion explains, per (store, month, currency).
+
+    A discounted line (discount > 0) is explained when a promotion runs for its
+    product group on its sale date with the same rate (within 1e-9).  Returns
+    the discounted lines, the unexplained ones, their share and their sales
+    (exact decimal sum rounded to cents) for every store, month and currency
+    with discounted lines.
+    """
+    lines = fact.where(F.col("discount") > 0).join(
+        dim_products.select("product_id", "category", "sub_category"), on="product_id", how="left"
+    )
+    days = broadcast_if_small(_promotion_days(dim_discounts_df))
+    explained = (
+        (lines["transaction_date"] == days["__day"])
+        & (days["__p_category"].isNull() | (days["__p_category"] == lines["category"]))
+        & (days["__p_sub_category"].isNull() | (days["__p_sub_category"] == lines["sub_category"]))
+        & (F.abs(lines["discount"] - days["promo_discount"]) <= F.lit(1e-9))
+    )
+    month = C.month_start("transaction_date").alias("month")
+    keys = ["store_id", "month", "currency"]
+    discounted = lines.groupBy("store_id", month, "currency").agg(F.count(F.lit(1)).alias("discounted_lines"))
+    unexplained = (
+        lines.join(days, on=explained, how="left_anti")
+        .groupBy("store_id", month, "currency")
+        .agg(
+            F.count(F.lit(1)).alias("unexplained_lines"),
+            C.money_sum("line_total").alias("unexplained_amount"),
+        )
+    )
+    return null_safe_join(discounted, unexplained, keys, how="left").select(
+        *keys,
+        "discounted_lines",
+        F.coalesce(F.col("unexplained_lines"), F.lit(0)).alias("unexplained_lines"),
+        (F.coalesce(F.col("unexplained_lines"), F.lit(0)) / F.col("discounted_lines")).cast("double").alias(
+            "unexplained_share"
+        ),
+        "unexplained_amount",
+    )
