@@ -383,3 +383,7 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discount_outside_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = _star(spark, tables_dir, with_discounts=True)
     return promotions.discount_outside_promotion(star.fact, star.dim_products, star.dim_discounts)
+
+
+def employee_productivity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staff.employee_productivity_daily(_star(spark, tables_dir).fact)

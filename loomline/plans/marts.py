@@ -1,7 +1,7 @@
 """The warehouse's reporting marts over the fact and dimensions.
 
-Literals of the original reports (five groups, ten staff, the United States,
-Sales Associate) are default arguments.  Top-k reports break ties on the group
+The fixed parameters of these reports (five groups, ten staff, the United
+States, Sales Associate) are default arguments.  Top-k reports break ties on the group
 columns so that repeated runs return the same rows.
 """
 
@@ -94,8 +94,8 @@ def top_lowest_price(
 ) -> DataFrame:
     """Groups ranked by their minimum unit price sold.
 
-    By default the k *largest* minima are kept, as the original report does;
-    ``ascending=True`` gives the k cheapest groups instead.
+    By default the k *largest* minima are kept, which is how this report is
+    defined; ``ascending=True`` gives the k cheapest groups instead.
     """
     return _price_extremes(fact, dim_products, F.min, "lowest_price", k, ascending=ascending)
 
@@ -142,7 +142,7 @@ def employee_transactions(
     """Fact lines with an invoice id per (position, name) of one country's staff, largest first.
 
     Lines are counted, not invoices, and staff sharing a name and position are
-    merged, as in the original report.
+    merged into one row.
     """
     return _lines_by_staff(fact, dim_employees, country, None).orderBy(
         F.col("total_transactions_processed").desc(),

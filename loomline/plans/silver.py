@@ -71,8 +71,8 @@ def enrich_transactions(
 ) -> DataFrame:
     """Invoice lines joined to the raw product rows, with SKU and lineage.
 
-    The product feed is joined *before* deduplication, as the warehouse does:
-    a product listed k times yields k copies of each of its lines, and lines of
+    The product feed is joined *before* deduplication, by design: a product
+    listed k times yields k copies of each of its lines, and lines of
     unknown products drop out.  ``raw_lines`` must carry ``source_file`` (the
     landing shard's base name); ``load_time`` defaults to the statement's
     timestamp, one value for every row.

@@ -64,3 +64,22 @@ def store_headcount_check(silver_stores: DataFrame, silver_employees: DataFrame)
             (F.coalesce(F.col("roster"), F.lit(0)) - F.col("declared")).alias("difference"),
         )
     )
+
+
+def employee_productivity_daily(fact: DataFrame) -> DataFrame:
+    """Lines, invoices, units and sales per (employee, store, working day, currency).
+
+    A working day is a sale date with at least one line rung up by the
+    employee; lines with no date are skipped.  Currencies are kept apart.
+    This is the base table for staffing and commission reports.
+    """
+    return (
+        fact.where(F.col("transaction_date").isNotNull())
+        .groupBy("employee_id", "store_id", "transaction_date", "currency")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.count_distinct("invoice_id").alias("invoice_count"),
+            F.sum("quantity").alias("units"),
+            C.money_sum("line_total").alias("total_amount"),
+        )
+    )
