@@ -14,7 +14,8 @@ that spreads any group over many tasks:
 3. a running count inside each ``(group, bucket)`` plus the counts of all
    earlier buckets of the group (a table of groups x buckets rows) gives the
    exact number of rows ahead;
-4. the result is joined back to the rows on ``(group, value)``.
+4. the result (one row per distinct value, checkpointed) is joined back to
+   the rows on ``(group, value)``, broadcast when it is proven small.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomline.operators.joins import broadcast_if_small
 from loomline.operators.keys import null_safe_join
 
 _CNT = "__rank_cnt"
@@ -113,6 +115,11 @@ def count_ahead(
     ranked = null_safe_join(local, offsets, by + [_BKT]).select(
         *by, value, (F.col(_OFF) + F.col(_LOCAL)).alias(out)
     )
+    # One row per distinct (group, value), stored once.  When a row-count check
+    # proves it small it is broadcast, so the rows are not shuffled by value (a
+    # common value, such as one invoice per customer, would otherwise make one
+    # task take all its rows); otherwise it is a sort-merge join.
+    ranked = broadcast_if_small(ranked.checkpoint())
     result = null_safe_join(df, ranked, by + [value], how="left")
 
     if out_nonnull:
