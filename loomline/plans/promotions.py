@@ -16,7 +16,6 @@ from loomline.operators.joins import broadcast_if_small
 from loomline.operators.keys import null_safe_join
 
 GROUP_COLUMNS = ["start_date", "end_date", "category", "sub_category"]
-DISCOUNT_COLUMNS = ["discount_key", "start_date", "end_date", "discount", "description", "category", "sub_category"]
 LOOKUP_COLUMNS = [
     "invoice_id", "line", "product_id", "transaction_date", "category", "sub_category",
     "line_discount", "discount_key", "promo_discount",

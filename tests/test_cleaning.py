@@ -10,7 +10,7 @@ from loomline import schemas
 from loomline.functions import columns as C
 from loomline.operators.dedup import dedup_by_key
 from loomline.plans import gold, marts, silver
-from loomline.sources.csv import normalize_column_name
+from loomline.sources.csv import normalize_column_name, normalize_columns
 
 
 def test_recode_translates_exact_values_only(spark):
@@ -54,6 +54,11 @@ def test_normalize_column_name():
     assert normalize_column_name("Store ID") == "store_id"
 
 
+def test_normalize_columns_renames_every_column(spark):
+    df = spark.createDataFrame([(1, "06000")], "`Store ID` bigint, `ZIP Code` string")
+    assert normalize_columns(df).columns == ["store_id", "zip_code"]
+
+
 def test_dedup_keeps_one_whole_row_per_key_and_one_null_group(spark):
     df = spark.createDataFrame(
         [(1, "Bo", "x"), (1, "Al", "y"), (None, "Cy", "z"), (None, "Cy", "z"), (2, "Di", None)],
