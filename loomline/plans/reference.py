@@ -12,6 +12,9 @@ from importlib import resources
 
 _PACKAGE = "loomline.plans"
 _PREFIX = "star"
+# Reports whose rows carry the time of the run (``load_time``): their SQL states
+# every other column, in order, and leaves that one out.
+WITHOUT_RUN_TIME = ("silver_transactions", "dedup_transactions")
 
 
 def _read(name: str) -> str:

@@ -29,6 +29,8 @@ def _folders(data_root: Path) -> list[str]:
 def test_report_matches_reference_sql(spark, data_root, name):
     for folder in _folders(data_root):
         df = getattr(entrypoints, name)(spark, folder)
+        if name in reference.WITHOUT_RUN_TIME:
+            df = df.drop("load_time")
         actual = df.collect()
         cols, expected = duckdb_rows(folder, reference.reference_sql(name))
         assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (name, df.columns, cols)
