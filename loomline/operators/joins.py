@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be shipped whole to every task.
@@ -31,3 +33,16 @@ def with_grand_total(df: DataFrame, column: str, out: str) -> DataFrame:
     gathers the rows into one task and no join is needed.
     """
     return df.withColumn(out, df.agg(F.sum(column)).scalar())
+
+
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` to the shared checkpoint folder and count its rows in the same pass."""
+    observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    stored = df.observe(observation, F.count(F.lit(1)).alias("rows")).checkpoint()
+    return stored, int(observation.get["rows"])
+
+
+def stored_broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Checkpoint ``df``; mark the stored copy for broadcast when it has at most ``max_rows`` rows."""
+    stored, rows = checkpoint_counted(df)
+    return F.broadcast(stored) if rows <= max_rows else stored

@@ -23,7 +23,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomline.operators.joins import BROADCAST_ROW_LIMIT, fits
+from loomline.operators.joins import BROADCAST_ROW_LIMIT, checkpoint_counted, fits
 
 
 def keep_referenced(
@@ -43,8 +43,8 @@ def keep_referenced(
             out = out.join(F.broadcast(known) if not df.isStreaming else known, on=key, how="left_semi")
             continue
         seen = df.select(key).where(F.col(key).isNotNull()).distinct()
-        unknown = seen.join(known, on=key, how="left_anti").checkpoint()
-        if fits(unknown, max_broadcast_rows):
+        unknown, unknown_rows = checkpoint_counted(seen.join(known, on=key, how="left_anti"))
+        if unknown_rows <= max_broadcast_rows:
             out = out.where(F.col(key).isNotNull()).join(F.broadcast(unknown), on=key, how="left_anti")
         else:
             out = out.join(known, on=key, how="left_semi")

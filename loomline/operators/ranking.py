@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomline.operators.joins import broadcast_if_small
+from loomline.operators.joins import stored_broadcast_if_small
 from loomline.operators.keys import null_safe_join
 
 _CNT = "__rank_cnt"
@@ -119,7 +119,7 @@ def count_ahead(
     # proves it small it is broadcast, so the rows are not shuffled by value (a
     # common value, such as one invoice per customer, would otherwise make one
     # task take all its rows); otherwise it is a sort-merge join.
-    ranked = broadcast_if_small(ranked.checkpoint())
+    ranked = stored_broadcast_if_small(ranked)
     result = null_safe_join(df, ranked, by + [value], how="left")
 
     if out_nonnull:
