@@ -97,3 +97,33 @@ def test_keep_referenced_gives_the_same_rows_on_every_path(spark):
     for limit in (1_000_000, 3, 0):
         got = Counter(tuple(r) for r in keep_referenced(lines, refs, max_broadcast_rows=limit).collect())
         assert got == expected
+
+
+def test_identity_clusters_match_union_find_on_real_customers(spark, sf01):
+    import re
+
+    from loomline import entrypoints
+    from loomline.plans.star import Star
+
+    customers = Star.from_parquet(spark, sf01).silver_customers.select("customer_id", "email", "telephone").collect()
+    ids = sorted({r.customer_id for r in customers if r.customer_id is not None})
+    index = {c: i for i, c in enumerate(ids)}
+    holders = {}
+    for r in customers:
+        if r.customer_id is None:
+            continue
+        if r.email is not None and r.email.strip().lower():
+            holders.setdefault("e:" + r.email.strip().lower(), []).append(index[r.customer_id])
+        phone = re.sub(r"[^0-9]", "", r.telephone) if r.telephone is not None else ""
+        if phone:
+            holders.setdefault("p:" + phone, []).append(index[r.customer_id])
+    edges = [(members[0], m) for members in holders.values() for m in members[1:]]
+    smallest = _union_find(len(ids), edges)
+    expected_cluster = {ids[i]: ids[c] for i, c in smallest.items()}
+    sizes = {}
+    for c in expected_cluster.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in entrypoints.customer_identity_clusters(spark, sf01).collect()
+           if r.customer_id is not None}
+    assert got == {c: (k, sizes[k]) for c, k in expected_cluster.items()}
+    assert any(size > 1 for size in sizes.values())
