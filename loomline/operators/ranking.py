@@ -63,6 +63,9 @@ def count_ahead(
     spark = df.sparkSession
     nb = buckets or _bucket_count(df)
     by = list(by)
+    # The rows are read three times (boundaries, ranks, final join); store them
+    # once so whatever produced them is computed once.
+    df = df.checkpoint()
 
     key = -F.col(value) if descending else F.col(value)
     values = (

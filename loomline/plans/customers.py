@@ -46,11 +46,11 @@ def customer_rfm_scores(fact: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to 5 (5 best) for every buying customer.
 
     A score is 1 + floor(5 x share of customers strictly worse on that
-    measure); tied customers share a score.  The per-customer inputs are
-    checkpointed once, then each measure is ranked with ``count_ahead``, which
-    spreads the single global ranking over many tasks.
+    measure); tied customers share a score.  Each measure is ranked with
+    ``count_ahead``, which stores its input once and spreads the single global
+    ranking over many tasks.
     """
-    inputs = rfm_inputs(fact, as_of).checkpoint()
+    inputs = rfm_inputs(fact, as_of)
     ranked = count_ahead(inputs, "recency_days", descending=True, out="__r_ahead", out_nonnull="__n")
     ranked = count_ahead(ranked, "frequency", out="__f_ahead")
     ranked = count_ahead(ranked, "monetary", out="__m_ahead")
