@@ -72,8 +72,8 @@ def typed_bronze_load(spark: SparkSession, landing_root: str, layout: Layout) ->
 def load_stores_snapshot(spark: SparkSession, landing_root: str, table: str, path: str) -> tuple[DataFrame, int]:
     """Copy the stores landing file into a stored typed table, replacing its contents.
 
-    Returns the stored table and the number of rows loaded (counted while
-    writing).
+    Returns the stored table and the number of rows loaded (counted from the
+    stored table).
     """
     session.prepare(spark)
     typed = read_typed(spark, landing_root, "stores")

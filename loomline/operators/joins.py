@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be shipped whole to every task.
@@ -36,10 +34,12 @@ def with_grand_total(df: DataFrame, column: str, out: str) -> DataFrame:
 
 
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` to the shared checkpoint folder and count its rows in the same pass."""
-    observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    stored = df.observe(observation, F.count(F.lit(1)).alias("rows")).checkpoint()
-    return stored, int(observation.get["rows"])
+    """Checkpoint ``df`` to the shared checkpoint folder and count the stored rows.
+
+    The count reads the stored copy, not the plan that produced it.
+    """
+    stored = df.checkpoint()
+    return stored, stored.count()
 
 
 def stored_broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

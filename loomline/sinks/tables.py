@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,10 +29,12 @@ def overwrite_table(df: DataFrame, table: str, path: str) -> DataFrame:
 
 
 def overwrite_counted(df: DataFrame, table: str, path: str) -> int:
-    """``overwrite_table`` that also reports the rows written, counted during the write itself."""
-    observation = Observation(f"rows_{table.replace('.', '_')}")
-    overwrite_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), table, path)
-    return int(observation.get["rows"])
+    """``overwrite_table`` that also reports the rows written, counted from the stored table.
+
+    Counting stored Parquet reads only file footers, so the input is not
+    computed twice.
+    """
+    return overwrite_table(df, table, path).count()
 
 
 def _ddl(df: DataFrame) -> str:
