@@ -30,19 +30,24 @@ def keep_referenced(
     df: DataFrame,
     references: Mapping[str, DataFrame],
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Keep rows whose every key column exists in its dimension (NULL never matches).
 
     ``references`` maps a key column of ``df`` to a DataFrame holding that
-    column; only that column of each dimension is read.
+    column; only that column of each dimension is read.  ``key_source``, when
+    given, is a cheaper DataFrame holding every key value of ``df`` (a
+    superset is fine, such as the raw feed ``df`` was derived from); unknown
+    keys are looked for there instead of recomputing ``df``.
     """
     out = df
+    source = key_source if key_source is not None else df
     for key, dim in references.items():
         known = dim.select(key).where(F.col(key).isNotNull())
         if df.isStreaming or fits(known, max_broadcast_rows):
             out = out.join(F.broadcast(known) if not df.isStreaming else known, on=key, how="left_semi")
             continue
-        seen = df.select(key).where(F.col(key).isNotNull()).distinct()
+        seen = source.select(key).where(F.col(key).isNotNull()).distinct()
         unknown, unknown_rows = checkpoint_counted(seen.join(known, on=key, how="left_anti"))
         if unknown_rows <= max_broadcast_rows:
             out = out.where(F.col(key).isNotNull()).join(F.broadcast(unknown), on=key, how="left_anti")

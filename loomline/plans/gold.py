@@ -22,13 +22,16 @@ def referenced_lines(
     dim_employees: DataFrame,
     dim_stores: DataFrame,
     dim_customers: DataFrame,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Silver lines whose product, employee, store and customer all exist (NULL ids never match).
 
     Each dimension argument only needs its key column.  ``dim_products`` may
     be None when the lines were built by joining the product feed, which
     already guarantees the product exists.  Repeats are kept.  Whether the
-    employee works at that store is not checked.
+    employee works at that store is not checked.  ``key_source`` (for example
+    the raw lines the silver lines came from) is where unknown keys are looked
+    for when a dimension is too large to broadcast.
     """
     references = {
         "store_id": dim_stores,
@@ -37,7 +40,7 @@ def referenced_lines(
     }
     if dim_products is not None:
         references = {"product_id": dim_products, **references}
-    return keep_referenced(silver_lines, references)
+    return keep_referenced(silver_lines, references, key_source=key_source)
 
 
 def as_fact(lines: DataFrame) -> DataFrame:

@@ -111,7 +111,9 @@ class Star:
         existence checks read those key columns and skip the dedup sorts.
         Silver lines have already been joined to the product feed, so their
         products exist.  The employee dimension also depends on each
-        employee's surviving store, so it is checked as built.
+        employee's surviving store, so it is checked as built.  Unknown keys,
+        when a dimension is too large to broadcast, are looked for in the raw
+        lines' key columns rather than by recomputing the silver join.
         """
         return gold.referenced_lines(
             self.silver_transactions,
@@ -119,6 +121,7 @@ class Star:
             self.dim_employees,
             self.bronze.stores.select("store_id"),
             self.bronze.customers.select("customer_id"),
+            key_source=self.bronze.transactions,
         )
 
     @cached_property

@@ -127,3 +127,16 @@ def test_identity_clusters_match_union_find_on_real_customers(spark, sf01):
            if r.customer_id is not None}
     assert got == {c: (k, sizes[k]) for c, k in expected_cluster.items()}
     assert any(size > 1 for size in sizes.values())
+
+
+def test_keep_referenced_with_a_superset_key_source(spark):
+    from collections import Counter
+
+    from loomline.operators.keys import keep_referenced
+
+    lines = spark.createDataFrame([(i, i % 9) for i in range(100)], "line int, customer_id bigint")
+    source = spark.createDataFrame([(i % 12,) for i in range(300)], "customer_id bigint")
+    customers = spark.createDataFrame([(c,) for c in range(5)], "customer_id bigint")
+    expected = Counter(tuple(r) for r in lines.collect() if r.customer_id < 5)
+    got = keep_referenced(lines, {"customer_id": customers}, max_broadcast_rows=2, key_source=source)
+    assert Counter(tuple(r) for r in got.collect()) == expected
