@@ -35,6 +35,10 @@ _BKT = "__rank_bucket"
 _BOUNDS = "__rank_bounds"
 _LOCAL = "__rank_local"
 _OFF = "__rank_offset"
+_MEASURE = "__rank_measure"
+_VALUE = "__rank_value"
+_WEIGHT = "__rank_weight"
+_TALL_AHEAD = "__rank_tall_ahead"
 
 
 def _bucket_count(df: DataFrame) -> int:
@@ -52,6 +56,7 @@ def count_ahead(
     out: str = "n_ahead",
     out_nonnull: str | None = None,
     buckets: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``out``: rows of the same ``by`` group whose ``value`` is strictly better.
 
@@ -59,6 +64,8 @@ def count_ahead(
     NULL get NULL in ``out``; ``out_nonnull`` (when given) holds the number of
     non-NULL values of the group, which is what a NULL ranked last has ahead of
     it.  Groups compare NULL equal to NULL.  ``value`` must be numeric.
+    With ``weight``, each row counts as that many rows (for rows that already
+    stand for several).
     """
     spark = df.sparkSession
     nb = buckets or _bucket_count(df)
@@ -71,7 +78,7 @@ def count_ahead(
     values = (
         df.where(F.col(value).isNotNull())
         .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias(_CNT))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias(_CNT))
         .withColumn(_KEY, key)
     )
 
@@ -133,3 +140,43 @@ def count_ahead(
             result = result.withColumn(out_nonnull, per_bucket.agg(F.sum(_CNT)).scalar())
         result = result.withColumn(out_nonnull, F.coalesce(F.col(out_nonnull), F.lit(0)).cast("bigint"))
     return result
+
+
+def count_ahead_each(
+    df: DataFrame,
+    measures: dict[str, bool],
+    prefix: str = "__ahead_",
+    total: str | None = None,
+) -> DataFrame:
+    """``count_ahead`` for several measures of the same rows, ranked together.
+
+    ``measures`` maps a column (integer or double) to ``descending``.  Adds
+    ``<prefix><column>`` for each, NULL where the measure is NULL, and, when
+    ``total`` is given, the number of rows.  The distinct values of all
+    measures form one small tall table (measure, value, count) that is ranked
+    in a single pass, instead of one pass per measure.
+    """
+    rows = df.checkpoint()
+    tall = None
+    for column, descending in measures.items():
+        key = (-F.col(column) if descending else F.col(column)).cast("double")
+        part = (
+            rows.where(F.col(column).isNotNull())
+            .groupBy(F.lit(column).alias(_MEASURE), key.alias(_VALUE))
+            .agg(F.count(F.lit(1)).alias(_WEIGHT))
+        )
+        tall = part if tall is None else tall.unionByName(part)
+    ranked = count_ahead(tall, _VALUE, by=[_MEASURE], weight=_WEIGHT, out=_TALL_AHEAD)
+    ranked = stored_broadcast_if_small(ranked.select(_MEASURE, _VALUE, _TALL_AHEAD))
+    out = rows
+    for column, descending in measures.items():
+        key = (-F.col(column) if descending else F.col(column)).cast("double")
+        one = ranked.where(F.col(_MEASURE) == column).select(
+            F.col(_VALUE).alias(f"{_VALUE}_{column}"), F.col(_TALL_AHEAD).alias(f"{prefix}{column}")
+        )
+        out = out.withColumn(f"{_VALUE}_{column}", key).join(one, on=f"{_VALUE}_{column}", how="left").drop(
+            f"{_VALUE}_{column}"
+        )
+    if total:
+        out = out.withColumn(total, rows.agg(F.count(F.lit(1))).scalar())
+    return out

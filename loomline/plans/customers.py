@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loomline.functions import columns as C
 from loomline.operators.components import connected_components, star_links
-from loomline.operators.ranking import count_ahead
+from loomline.operators.ranking import count_ahead_each
 
 AS_OF = dt.date(2025, 7, 1)
 
@@ -46,14 +46,14 @@ def customer_rfm_scores(fact: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to 5 (5 best) for every buying customer.
 
     A score is 1 + floor(5 x share of customers strictly worse on that
-    measure); tied customers share a score.  Each measure is ranked with
-    ``count_ahead``, which stores its input once and spreads the single global
-    ranking over many tasks.
+    measure); tied customers share a score.  The three measures are ranked
+    together with ``count_ahead_each``, which stores the inputs once and
+    spreads each global ranking over many tasks.
     """
     inputs = rfm_inputs(fact, as_of)
-    ranked = count_ahead(inputs, "recency_days", descending=True, out="__r_ahead", out_nonnull="__n")
-    ranked = count_ahead(ranked, "frequency", out="__f_ahead")
-    ranked = count_ahead(ranked, "monetary", out="__m_ahead")
+    ranked = count_ahead_each(
+        inputs, {"recency_days": True, "frequency": False, "monetary": False}, prefix="__ahead_", total="__n"
+    )
 
     def score(ahead: str):
         # A NULL measure has no customer strictly below it.
@@ -64,9 +64,9 @@ def customer_rfm_scores(fact: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
         F.col("recency_days").cast("int").alias("recency_days"),
         "frequency",
         "monetary",
-        score("__r_ahead").alias("r_score"),
-        score("__f_ahead").alias("f_score"),
-        score("__m_ahead").alias("m_score"),
+        score("__ahead_recency_days").alias("r_score"),
+        score("__ahead_frequency").alias("f_score"),
+        score("__ahead_monetary").alias("m_score"),
     )
 
 

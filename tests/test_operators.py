@@ -140,3 +140,18 @@ def test_keep_referenced_with_a_superset_key_source(spark):
     expected = Counter(tuple(r) for r in lines.collect() if r.customer_id < 5)
     got = keep_referenced(lines, {"customer_id": customers}, max_broadcast_rows=2, key_source=source)
     assert Counter(tuple(r) for r in got.collect()) == expected
+
+
+def test_count_ahead_each_matches_single_measure_ranks(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [(i, rnd.randint(0, 9), None if i % 13 == 0 else round(rnd.random() * 50, 2)) for i in range(300)]
+    df = spark.createDataFrame(rows, "rid bigint, a bigint, b double")
+    from loomline.operators.ranking import count_ahead_each
+
+    got = {r.rid: (r["__ahead_a"], r["__ahead_b"], r.n) for r in count_ahead_each(df, {"a": True, "b": False}, total="n").collect()}
+    for rid, a, b in rows:
+        ahead_a = sum(1 for _, x, _ in rows if x > a)
+        ahead_b = None if b is None else sum(1 for _, _, y in rows if y is not None and y < b)
+        assert got[rid] == (ahead_a, ahead_b, len(rows))
