@@ -10,8 +10,11 @@ deviations.  Currencies are kept apart, so amounts are never mixed.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +79,9 @@ def fit_and_project(series: pd.DataFrame, horizon: int = HORIZON_DAYS) -> pd.Dat
 def daily_sales_forecast(fact: DataFrame, dim_stores: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast of daily sales per (country, currency) for ``horizon`` days after each series ends."""
     daily = daily_country_sales(fact, dim_stores)
+    # The fitting code travels with the task, so executors need numpy and
+    # pandas but not this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return daily.groupBy("country", "currency").applyInPandas(
         lambda pdf: fit_and_project(pdf, horizon), schema=FORECAST_SCHEMA
     )
