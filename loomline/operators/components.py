@@ -2,13 +2,13 @@
 
 Nodes that share a key (an e-mail, a telephone) are linked to the smallest id
 holding that key, a star per key, so a key shared by a million ids produces a
-million links rather than a million squared.  Components are then found by
-min-label propagation with pointer jumping:
+million links rather than a million squared.
 
-* every node starts with the smallest id among itself and its neighbours;
-* each round, a node takes the smallest label among its neighbours, then
-  jumps to its label's label (which halves chain lengths);
-* rounds stop when no label changes.
+Every node carries a label, at first its own id.  In each round a link passes
+the smaller label on twice: to the node at its end, and to the node which that
+end's label names.  Then each node takes its label's label.  Labels thus merge
+as trees, not link by link, and a chain of any length needs only about as many
+rounds as its length has digits in base two.  Rounds stop when no label changes.
 
 Each round is a few joins and grouped minimums (partial aggregation keeps hot
 labels cheap) and its result is checkpointed to the shared checkpoint folder,
@@ -20,8 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
-
 
 def star_links(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Links (src, dst) from each member of a key to the key's smallest member."""
@@ -37,52 +35,46 @@ def star_links(memberships: DataFrame, node: str = "node", key: str = "key") ->
     )
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``nodes`` has a non-NULL ``node`` column; ``links`` has ``src`` and ``dst``.
-    Returns (node, component).
+    ``nodes`` has a non-NULL ``node`` column; ``links`` has ``src`` and ``dst``,
+    which are nodes.  Returns (node, component).
     """
     edges = (
         links.select("src", "dst")
         .unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .where(F.col("src") != F.col("dst"))
         .distinct()
+        .checkpoint()
     )
-    start = nodes.select("node").distinct()
     neighbour_min = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nmin"))
     labels = (
-        start.join(neighbour_min, on="node", how="left")
-        .select("node", F.least(F.col("node"), F.coalesce(F.col("nmin"), F.col("node"))).alias("label"))
+        nodes.select("node")
+        .distinct()
+        .join(neighbour_min, on="node", how="left")
+        .select("node", F.least("node", "nmin").alias("label"))
         .checkpoint()
     )
-
-    for _ in range(max_rounds):
-        # Smallest label among the neighbours of each node.
-        spread = (
-            edges.join(labels.withColumnRenamed("node", "dst"), on="dst", how="inner")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("nlabel"))
+    while True:
+        ends = edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), on="dst").join(
+            labels.select(F.col("node").alias("src"), F.col("label").alias("held")), on="src"
         )
-        moved = labels.join(spread, on="node", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
+        offers = (
+            ends.where(F.col("offer") < F.col("held"))
+            .select(F.explode(F.array("src", "held")).alias("node"), "offer")
+            .groupBy("node")
+            .agg(F.min("offer").alias("offer"))
         )
-        # Pointer jumping: take the label of the node named by the label.
-        jumped = (
-            moved.join(
-                moved.select(F.col("node").alias("label"), F.col("label").alias("jump")),
-                on="label",
-                how="left",
-            )
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"))
-            .checkpoint()
+        moved = labels.join(offers, on="node", how="left").select(
+            "node", F.least("label", "offer").alias("label"), F.col("label").alias("old")
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), on="node", how="inner")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        named = moved.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        stored = (
+            moved.join(named, on="label", how="left")
+            .select("node", F.least("label", "jump").alias("label"), "old")
+            .checkpoint()
         )
-        labels = jumped
-        if changed == 0:
+        labels = stored.select("node", "label")
+        if stored.where(F.col("label") != F.col("old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
