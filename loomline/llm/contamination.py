@@ -1,7 +1,8 @@
 """Benchmark passages in documents, found by meaning first and confirmed word by word.
 
 Documents are cut into overlapping passages at least as long as the longest
-benchmark item.  Passages become TF-IDF vectors over the benchmark's vocabulary.
+benchmark item.  Passages become TF-IDF vectors over the benchmark's telling words:
+all but the very common ones, and in any case the rarest few of each item.
 A randomised singular value decomposition over all passages gives a small latent
 space: each task multiplies its passages with a sketch and the products are
 summed by Spark.  Passages near an item in that space are candidates.  A candidate
@@ -19,27 +20,33 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|"
+PUNCTUATION = b".,;:!?\"'()[]{}*#$%&|"
 LATENT_DIMENSIONS = 128
-LEAST_COSINE = 0.4
+LEAST_COSINE = 0.6
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
 ITEMS_PER_PASS = 5_000
+COMMON_SHARE = 1 / 20_000  # of all words; a more frequent word tells little about a passage
+RAREST_KEPT = 8
+CHUNK = 1 << 19  # words of text whose passages are handled together
+PASSAGES_AT_ONCE = 10_000
 
 
-def words_of(text: str) -> list[str]:
-    return [word.strip(PUNCTUATION) for word in text.lower().split()]
+def words_of(text: str | None) -> list[bytes]:
+    """Lower-cased words without punctuation; marks that stand alone are no words."""
+    return text.lower().encode().translate(None, PUNCTUATION).split() if text else []
 
 
-def common_words(first: list[str], second: list[str]) -> int:
+def common_words(first: list[bytes], second: list[bytes]) -> int:
     """The length of the longest common subsequence of words, one machine word operation per row of the table."""
-    places: dict[str, int] = {}
+    places: dict[bytes, int] = {}
     for i, word in enumerate(first):
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(first)) - 1
@@ -54,36 +61,84 @@ def common_words(first: list[str], second: list[str]) -> int:
 
 @dataclass
 class Benchmark:
-    """Items with their words, answers and the vocabulary they span."""
+    """Items with their words and answers, and the terms that searches look at."""
 
     ids: list[int]
-    words: list[list[str]]
-    answers: list[list[str]]
+    words: list[list[bytes]]
+    answers: list[list[bytes]]
 
     def __post_init__(self) -> None:
-        self.terms = {word: i for i, word in enumerate(sorted({w for item in self.words for w in item if w}))}
+        self.terms = {word: i for i, word in enumerate(sorted({w for item in self.words for w in item}))}
         self.stride = max((len(item) for item in self.words), default=1)
 
+    def telling(self, counts: np.ndarray, total: float) -> Benchmark:
+        """The same items with only those terms that are rare among ``total`` words, or the rarest of an item."""
+        kept = {word for word, i in self.terms.items() if counts[i] <= COMMON_SHARE * total}
+        for item in self.words:
+            kept.update(sorted({w for w in item}, key=lambda w: (counts[self.terms[w]], w))[:RAREST_KEPT])
+        out = Benchmark(self.ids, self.words, self.answers)
+        out.terms = {word: i for i, word in enumerate(sorted(kept))}
+        return out
+
     def vectors(self, weights: np.ndarray) -> np.ndarray:
         out = np.zeros((len(self.words), len(self.terms)), np.float32)
         for row, item in zip(out, self.words, strict=True):
-            for word, count in Counter(w for w in item if w).items():
+            for word, count in Counter(w for w in item if w in self.terms).items():
                 row[self.terms[word]] = (1 + np.log(count)) * weights[self.terms[word]]
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
-    def passages(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-        """(passage, term, count) triples and the number of passages, each two strides long and one stride apart."""
-        words = text.lower().split() if text else []
-        find, strip = self.terms.get, PUNCTUATION
-        terms = np.array([find(word.strip(strip), -1) for word in words], np.int64)
+    def places(self, words: list[list[bytes]], size: int) -> np.ndarray:
+        """The terms among the words of several texts, joined; -1 for other words."""
+        return np.fromiter(map(self.terms.get, chain.from_iterable(words), repeat(-1)), np.int64, size)
+
+
+@dataclass
+class Passages:
+    """Some texts of a batch, from ``start`` on, cut into ``total`` passages.
+
+    Each passage is two strides long and begins one stride after the last.
+    ``passage``, ``term`` and ``times`` tell how often which term is in which;
+    ``firsts`` has each text's first passage.
+    """
+
+    batch: pa.RecordBatch
+    start: int
+    words: list[list[bytes]]
+    firsts: np.ndarray
+    total: int
+    passage: np.ndarray
+    term: np.ndarray
+    times: np.ndarray
+
+
+def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, int, list[list[bytes]]]]:
+    """The words of the texts, lower-cased, in runs of bounded length."""
+    for batch in batches:
+        start, words, size = 0, [], 0
+        for place, text in enumerate(batch.column(column)):
+            words.append(words_of(text.as_py()))
+            size += len(words[-1])
+            if size > CHUNK or place == len(batch) - 1:
+                yield batch, start, words
+                start, words, size = place + 1, [], 0
+
+
+def _passages(bench: Benchmark, batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[Passages]:
+    for batch, start, words in _texts(batches, column):
+        sizes = np.array([len(own) for own in words])
+        terms = bench.places(words, int(sizes.sum()))
+        counts = np.where(sizes > 0, np.maximum(1, -(-sizes // bench.stride) - 1), 0)
+        firsts = np.cumsum(counts) - counts
         at = np.flatnonzero(terms >= 0)
-        count = max(1, -(-len(words) // self.stride) - 1) if words else 0
-        own = at // self.stride
-        passage = np.concatenate([own, own - 1])
-        term = np.concatenate([terms[at], terms[at]])
-        inside = (passage >= 0) & (passage < count)
-        found, times = np.unique(passage[inside] * len(self.terms) + term[inside], return_counts=True)
-        return found // max(1, len(self.terms)), found % max(1, len(self.terms)), times, count
+        ends = np.cumsum(sizes)
+        text = np.searchsorted(ends, at, side="right")
+        place = (at - ends[text] + sizes[text]) // bench.stride
+        later, earlier = place < counts[text], place > 0
+        passage = np.concatenate([(firsts[text] + place)[later], (firsts[text] + place - 1)[earlier]])
+        term = np.concatenate([terms[at[later]], terms[at[earlier]]])
+        found, times = np.unique(passage * len(bench.terms) + term, return_counts=True)
+        passage, term = np.divmod(found, max(1, len(bench.terms)))
+        yield Passages(batch, start, words, firsts, int(counts.sum()), passage, term, times)
 
 
 def read_benchmark(items: DataFrame) -> list[Benchmark]:
@@ -91,95 +146,85 @@ def read_benchmark(items: DataFrame) -> list[Benchmark]:
     rows = [
         (row.item_id, row.text) for row in items.select("item_id", "text").where("text is not null").toLocalIterator()
     ]
-    rows = [(i, words_of(text), text) for i, text in rows if any(words_of(text))]
+    rows = [(i, words_of(text), text) for i, text in rows if words_of(text)]
     rows.sort(key=lambda row: (row[0] is None, row[0], row[2]))
     groups = []
     for start in range(0, len(rows), ITEMS_PER_PASS):
         part = rows[start : start + ITEMS_PER_PASS]
-        sentences = [[s for s in re.split(r"(?<=[.!?])\s+", text) if any(words_of(s))] for _, _, text in part]
+        sentences = [[s for s in re.split(r"(?<=[.!?])\s+", text) if words_of(s)] for _, _, text in part]
         groups.append(Benchmark([i for i, _, _ in part], [w for _, w, _ in part], [words_of(s[-1]) for s in sentences]))
     return groups
 
 
-def _passage_batches(bench: Benchmark, batches: Iterator[pa.RecordBatch], column: int = 0):
-    """For runs of texts: their places in the batch and the joined triples of their passages."""
-    for batch in batches:
-        texts = batch.column(column)
-        start = 0
-        while start < len(texts):
-            rows, passages, terms, counts, firsts, total = start, [], [], [], [], 0
-            while rows < len(texts) and total < 20_000:
-                p, t, c, n = bench.passages(texts[rows].as_py())
-                passages.append(p + total)
-                terms.append(t)
-                counts.append(c)
-                firsts.append(total)
-                total += n
-                rows += 1
-            yield batch, start, np.array(firsts), total, np.concatenate(passages), np.concatenate(terms), np.concatenate(counts)
-            start = rows
-
-
-def _weighted(passage: np.ndarray, term: np.ndarray, times: np.ndarray, total: int, weights: np.ndarray) -> np.ndarray:
-    """TF-IDF values of the triples, each passage scaled to length one."""
-    values = (1 + np.log(times)) * weights[term]
-    lengths = np.sqrt(np.bincount(passage, values**2, total))
-    return (values / np.maximum(lengths[passage], 1e-9)).astype(np.float32)
-
-
-def _times(passage: np.ndarray, values: np.ndarray, rows: np.ndarray, total: int) -> np.ndarray:
-    """The passages' vectors times a matrix whose rows were picked by term."""
-    out = np.zeros((total, rows.shape[1]), np.float32)
-    if len(passage):
-        filled, first = np.unique(passage, return_index=True)
-        out[filled] = np.add.reduceat(rows * values[:, None], first)
-    return out
+def _weighted(part: Passages, weights: np.ndarray) -> np.ndarray:
+    """TF-IDF values of a part's terms, each passage scaled to length one."""
+    values = (1 + np.log(part.times)) * weights[part.term]
+    lengths = np.sqrt(np.bincount(part.passage, values**2, part.total))
+    return (values / np.maximum(lengths[part.passage], 1e-9)).astype(np.float32)
 
 
-def _sums(texts: DataFrame, bench: Benchmark, weights: np.ndarray | None, sketch: np.ndarray | None) -> np.ndarray:
-    """Over all passages, by term: how many hold it, or the passages' matrix transposed times itself times the sketch."""
-    width = 2 if sketch is None else sketch.shape[1]
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = np.zeros((len(bench.terms) + 1, width))
-        for _, _, _, total, passage, term, times in _passage_batches(bench, batches):
-            if sketch is None:
-                out[:-1, 0] += np.bincount(term, minlength=len(bench.terms))
-                out[-1, 0] += total
-                continue
-            values = _weighted(passage, term, times, total, weights)
-            products = _times(passage, values, sketch[term], total)
-            order = np.argsort(term, kind="stable")
-            found, first = np.unique(term[order], return_index=True)
-            if len(found):
-                out[found] += np.add.reduceat(products[passage[order]] * values[order, None], first)
-        filled = np.flatnonzero(out.any(axis=1))
+def _products(part: Passages, values: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The passages that have terms, and their vectors times a matrix with a row for each term."""
+    filled, first = np.unique(part.passage, return_index=True)
+    if not len(filled):
+        return filled, np.zeros((0, matrix.shape[1]), np.float32)
+    return filled, np.add.reduceat(matrix[part.term] * values[:, None], first)
+
+
+def _sums(texts: DataFrame, out: np.ndarray, summed) -> np.ndarray:
+    """Adds up over all tasks the rows of ``out``, which ``summed`` fills from a task's texts."""
+
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros_like(out)
+        summed(batches, own)
+        places = np.flatnonzero(own.any(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(filled), pa.array(list(out[filled]), pa.list_(pa.float64()))], names=["term", "sums"]
+            [pa.array(places), pa.array(list(own[places]), pa.list_(pa.float64()))], names=["place", "sums"]
         )
 
-    parts = texts.mapInArrow(summed, "term long, sums array<double>")
-    merged = parts.groupBy("term").agg(*[F.sum(F.col("sums")[k]).alias(f"s{k}") for k in range(width)])
-    out = np.zeros((len(bench.terms) + 1, width))
-    for row in merged.collect():
+    parts = texts.mapInArrow(filled, "place long, sums array<double>")
+    # One row for each term of the benchmark, whatever the number of documents.
+    for row in parts.groupBy("place").agg(*[F.sum(F.col("sums")[k]) for k in range(out.shape[1])]).collect():
         out[row[0]] = row[1:]
     return out
 
 
-def latent_space(texts: DataFrame, bench: Benchmark, dimensions: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Term weights (inverse passage frequency) and an orthonormal basis of the leading latent directions.
+def word_counts(texts: DataFrame, bench: Benchmark) -> np.ndarray:
+    """How often each term occurs in the texts, and last how many words they have."""
+
+    def count(batches: Iterator[pa.RecordBatch], out: np.ndarray) -> None:
+        for _, _, words in _texts(batches, 0):
+            size = sum(map(len, words))
+            out[:-1, 0] += np.bincount(bench.places(words, size) + 1, minlength=len(out))[1:]
+            out[-1] += size
+
+    return _sums(texts, np.zeros((len(bench.terms) + 1, 1)), count)[:, 0]
 
-    The items join the passages with as much weight as all of them, so each keeps a place in the
-    space even when no document holds it.
+
+def latent_space(texts: DataFrame, bench: Benchmark, weights: np.ndarray, dimensions: int, seed: int = 1) -> np.ndarray:
+    """An orthonormal basis of the leading latent directions, by one multiplication with a random sketch.
+
+    The items join the passages with as much weight as all of them, so each keeps a
+    place in the space even when no document holds it.
     """
-    counts = _sums(texts, bench, None, None)[:, 0]
-    weights = np.log((1 + counts[-1]) / (1 + counts[:-1])).astype(np.float32) + 0.01
     width = min(dimensions, len(bench.terms))
     sketch = np.random.default_rng(seed).normal(size=(len(bench.terms), width)).astype(np.float32)
+
+    def multiply(batches: Iterator[pa.RecordBatch], out: np.ndarray) -> None:
+        for part in _passages(bench, batches):
+            values = _weighted(part, weights)
+            filled, products = _products(part, values, sketch)
+            out[-1] += len(filled)
+            order = np.argsort(part.term, kind="stable")
+            found, first = np.unique(part.term[order], return_index=True)
+            if len(found):
+                rows = products[np.searchsorted(filled, part.passage[order])] * values[order, None]
+                out[found] += np.add.reduceat(rows, first)
+
+    sums = _sums(texts, np.zeros((len(bench.terms) + 1, width)), multiply)
     items = bench.vectors(weights)
-    product = _sums(texts, bench, weights, sketch)[:-1]
-    product += max(1.0, counts[-1] / len(items)) * (items.T @ (items @ sketch))
-    return weights, np.linalg.qr(product)[0].astype(np.float32)
+    product = sums[:-1] + max(1.0, sums[-1, 0] / len(items)) * (items.T @ (items @ sketch))
+    return np.linalg.qr(product)[0].astype(np.float32)
 
 
 def contaminated_documents(
@@ -196,7 +241,10 @@ def contaminated_documents(
     schema = f"doc_id {kind}, item_id {item_kind}, first_word int, cosine double, common double, answer double"
     found = docs.sparkSession.createDataFrame([], schema)
     for bench in read_benchmark(items):
-        weights, basis = latent_space(texts, bench, dimensions)
+        counts = word_counts(texts, bench)
+        telling = bench.telling(counts, counts[-1])
+        weights = np.log((counts[-1] + 2) / (np.array([counts[bench.terms[w]] for w in telling.terms]) + 1)).astype(np.float32)
+        bench, basis = telling, latent_space(texts, telling, weights, dimensions)
         found = found.union(docs.select("doc_id", "text").mapInArrow(_matcher(bench, weights, basis, least_cosine), schema))
     best = F.max_by(
         F.struct("first_word", "cosine", "common", "answer"), F.struct("common", "answer", "cosine", -F.col("first_word"))
@@ -213,26 +261,23 @@ def _matcher(bench: Benchmark, weights: np.ndarray, basis: np.ndarray, least_cos
     items = unit(bench.vectors(weights) @ basis).T
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, start, firsts, total, passage, term, times in _passage_batches(bench, batches, 1):
-            values = _weighted(passage, term, times, total, weights)
-            cosines = unit(_times(passage, values, basis[term], total)) @ items
-            near = np.argwhere(cosines >= least_cosine)
-            owners = np.searchsorted(firsts, near[:, 0], side="right") - 1
-            rows, split, last = [], [], -1
-            for (place, item), owner in zip(near.tolist(), owners.tolist(), strict=True):
-                if owner != last:
-                    split, last = words_of(batch.column(1)[start + owner].as_py()), owner
-                first = (place - int(firsts[owner])) * bench.stride
-                window = split[first : first + 2 * bench.stride]
-                common = common_words(bench.words[item], window) / len(bench.words[item])
-                if common < LEAST_COMMON:
-                    continue
-                answer = common_words(bench.answers[item], window) / len(bench.answers[item])
-                if answer >= LEAST_ANSWER:
-                    cosine = float(cosines[place, item])
-                    rows.append((batch.column(0)[start + owner].as_py(), bench.ids[item], first, cosine, common, answer))
+        for part in _passages(bench, batches, 1):
+            filled, products = _products(part, _weighted(part, weights), basis)
+            rows = []
+            for start in range(0, len(filled), PASSAGES_AT_ONCE):
+                cosines = unit(products[start : start + PASSAGES_AT_ONCE]) @ items
+                for row, item in np.argwhere(cosines >= least_cosine).tolist():
+                    passage = filled[start + row]
+                    text = int(np.searchsorted(part.firsts, passage, side="right")) - 1
+                    first = int(passage - part.firsts[text]) * bench.stride
+                    window = part.words[text][first : first + 2 * bench.stride]
+                    common = common_words(bench.words[item], window) / len(bench.words[item])
+                    answer = common_words(bench.answers[item], window) / len(bench.answers[item])
+                    if common >= LEAST_COMMON and answer >= LEAST_ANSWER:
+                        doc_id = part.batch.column(0)[part.start + text].as_py()
+                        rows.append((doc_id, bench.ids[item], first, float(cosines[row, item]), common, answer))
             names = ["doc_id", "item_id", "first_word", "cosine", "common", "answer"]
-            kinds = [batch.schema.field(0).type, pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]
+            kinds = [part.batch.schema.field(0).type, pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]
             columns = list(zip(*rows, strict=True)) or [()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 

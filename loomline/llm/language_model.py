@@ -21,7 +21,7 @@ frequent word gives one row per part.  NULL and empty texts hold the end mark al
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -35,15 +35,16 @@ from pyspark.sql import functions as F
 from loomline.llm.byte_pairs import SPLIT_PATTERN, parse_ranks
 from loomline.llm.corpus import shuffle_width
 
-BLOCK = 16
-WIDTH = 16
-CLASSES = 64
+BLOCK = 8
+WIDTH = 8
+CLASSES = 48
 UNITS = 1024  # ids the attention tells apart; rarer ones share the last few
 SHARED_UNITS = 64
-ROUNDS = 2
-STRETCH = 300  # characters of each document that a training round reads
-BLOCKS_AT_ONCE = 4096
-CACHED_WORDS = 1_000_000
+ROUNDS = 1
+STRETCH = 200  # characters of each document that a training round reads
+LONGEST = 12.0
+BLOCKS_AT_ONCE = 256  # few enough to stay in the processor's cache
+CHUNK = 1 << 22  # characters of text whose words are looked up together
 
 
 class Subwords:
@@ -55,19 +56,26 @@ class Subwords:
         self.encode = tiktoken.Encoding(
             "words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
-        self.known: dict[bytes, bytes] = {}
-
-    def of_word(self, word: bytes) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            found = np.array(self.encode(" " + word.decode("utf-8", "replace")), "<u2").tobytes()
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = found
-        return found
-
-    def of_words(self, words: list[bytes]) -> np.ndarray:
-        return np.append(np.frombuffer(b"".join(map(self.of_word, words)), "<u2"), np.uint16(self.end))
+        self.starts_word = np.zeros(len(ranks), bool)
+        self.starts_word[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
+
+    def of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, joined, and the number of ids of each; ``END`` has the end mark's id."""
+        ends = [i for i, word in enumerate(words) if word == END]
+        plain = [word for word in words if word != END]
+        ids = np.array(self.encode((b" " + b" ".join(plain)).decode("utf-8", "replace")) if plain else [], np.int32)
+        first = np.flatnonzero(self.starts_word[ids])
+        if len(first) != len(plain) or (len(first) and first[0]):
+            # A word with a white-space character of its own may hold several ids that start with a space.
+            apart = [self.encode(" " + word.decode("utf-8", "replace")) for word in plain]
+            sizes = np.array([len(a) for a in apart], np.int64)
+            ids = np.array([i for a in apart for i in a], np.int32)
+        else:
+            sizes = np.diff(np.append(first, len(ids)))
+        for i in ends:
+            ids = np.insert(ids, sizes[:i].sum(), self.end)
+            sizes = np.insert(sizes, i, 1)
+        return ids, sizes
 
 
 END = b""  # stands for the end mark among words
@@ -78,6 +86,51 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
+class _Codes(dict):
+    """Numbers for words, in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = len(self)
+        return code
+
+
+@dataclass
+class Chunk:
+    """Texts as numbers: ``words`` are the distinct ones, ``codes`` their places, joined over texts of ``sizes`` words."""
+
+    words: list[bytes]
+    codes: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def each(cls, texts: pa.Array) -> Iterator[Chunk]:
+        """The texts in runs of bounded length; every text ends with ``END``."""
+        known, codes, sizes, length = _Codes(), [], [], 0
+        for text in texts:
+            text = text.as_py() or ""
+            words = split_words(text)
+            words.append(END)
+            codes.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
+            sizes.append(len(words))
+            length += len(text)
+            if length > CHUNK:
+                yield cls(list(known), np.concatenate(codes), np.array(sizes))
+                known, codes, sizes, length = _Codes(), [], [], 0
+        if sizes:
+            yield cls(list(known), np.concatenate(codes), np.array(sizes))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of its words' values."""
+        return np.add.reduceat(values[self.codes], np.cumsum(self.sizes) - self.sizes)
+
+    def subwords(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, joined, and their number for each text, from the ids of the distinct words."""
+        own = counts[self.codes]
+        at = np.repeat((np.cumsum(counts) - counts)[self.codes] - np.cumsum(own) + own, own)
+        at += np.arange(len(at))
+        return ids[at], self.sums(counts)
+
+
 @dataclass
 class Layout:
     """How ids map to classes and units, and what each id adds to the log-probability of its class."""
@@ -107,7 +160,7 @@ class Layout:
 
 SHAPES = {
     "units": (UNITS + 1, WIDTH),  # the last one stands for the start of a text
-    "places": (2 * BLOCK, WIDTH),
+    "near": (BLOCK, 2 * BLOCK),  # what a pair of places adds to the attention between them
     "ask": (WIDTH, WIDTH),
     "key": (WIDTH, WIDTH),
     "value": (WIDTH, WIDTH),
@@ -133,99 +186,130 @@ def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), parts, strict=True)}
 
 
-def blocks_of(texts: list[np.ndarray], layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Input units and target ids in blocks, and which blocks begin a text.  Targets past a text's end are -1."""
-    counts = np.array([-(-len(ids) // BLOCK) for ids in texts])
-    targets = np.full(counts.sum() * BLOCK, -1, np.int32)
-    firsts = np.cumsum(counts) - counts
-    lengths = np.array([len(ids) for ids in texts])
-    joined = np.concatenate(texts)
-    at = np.arange(len(joined)) + np.repeat(firsts * BLOCK - np.cumsum(lengths) + lengths, lengths)
-    targets[at] = joined
-    inputs = np.full(len(targets), UNITS, np.int16)
-    inputs[1:] = layout.units[np.maximum(targets[:-1], 0)]
+def blocks_of(ids: np.ndarray, sizes: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Input units and target ids in blocks, and which blocks begin a text.  Targets past a text's end are -1.
+
+    ``ids`` joins texts of ``sizes`` ids.  The first block belongs to no text, so that each has one before it.
+    """
+    counts = -(-sizes // BLOCK)
+    firsts = 1 + np.cumsum(counts) - counts
+    targets = np.full((1 + counts.sum()) * BLOCK, -1, np.int32)
+    targets[np.arange(len(ids)) + np.repeat(firsts * BLOCK - np.cumsum(sizes) + sizes, sizes)] = ids
+    inputs = np.full(len(targets), UNITS, np.int32)
+    inputs[1:] = layout.units[targets[:-1]]
     inputs[firsts * BLOCK] = UNITS
-    begins = np.zeros(counts.sum(), bool)
+    begins = np.zeros(1 + counts.sum(), bool)
     begins[firsts] = True
     return inputs.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), begins
 
 
-_FUTURE = np.triu(np.full((BLOCK, BLOCK), -1e9, np.float32), 1)
+_FUTURE = np.concatenate([np.zeros((BLOCK, BLOCK)), np.triu(np.full((BLOCK, BLOCK), -1e9), 1)], 1).astype(np.float32)
 
 
-def attend(weights: dict[str, np.ndarray], inputs: np.ndarray, before: np.ndarray, begins: np.ndarray) -> dict:
-    """The attention over blocks ``inputs``, each with the block ``before`` it, masked where it begins a text."""
-    places = weights["places"]
-    own = weights["units"][inputs] + places[BLOCK:]
-    seen = np.concatenate([weights["units"][before] + places[:BLOCK], own], axis=1)
-    ask = own @ (weights["ask"] / np.float32(WIDTH**0.5))
-    key, value = seen @ weights["key"], seen @ weights["value"]
-    pull = ask @ key.transpose(0, 2, 1)
-    pull[:, :, BLOCK:] += _FUTURE
-    pull[begins, :, :BLOCK] = -1e9
-    np.exp(np.minimum(pull, 60, out=pull), out=pull)
-    pull /= pull.sum(2, keepdims=True)
-    state = own + pull @ value
-    logits = state.reshape(-1, WIDTH) @ weights["out"] + weights["bias"]
-    return {"own": own, "seen": seen, "ask": ask, "key": key, "value": value, "pull": pull, "state": state, "logits": logits}
+def projections(weights: dict[str, np.ndarray]) -> np.ndarray:
+    """For each unit, side by side: its vector, what it asks for, its key and its value.
+
+    Vectors longer than ``LONGEST`` are shortened, which keeps every exponential in range.
+    """
+    units = weights["units"]
+
+    def bounded(rows: np.ndarray) -> np.ndarray:
+        return rows * np.minimum(1, LONGEST / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9))
 
+    ask, key, value = (bounded(units @ weights[name]) for name in ("ask", "key", "value"))
+    return np.concatenate([bounded(units), ask / np.float32(WIDTH**0.5), key, value], 1).astype(np.float32)
 
-def log_odds(weights: dict[str, np.ndarray], layout: Layout, texts: list[np.ndarray]) -> np.ndarray:
-    """The natural log-probability of each text's ids."""
-    inputs, targets, begins = blocks_of(texts, layout)
-    before = np.concatenate([inputs[:1], inputs[:-1]])
+
+def attend(weights: dict[str, np.ndarray], own: np.ndarray, before: np.ndarray, begins: np.ndarray) -> dict:
+    """The attention of blocks, given as their units' projections, to the blocks before them and to themselves.
+
+    A block that begins a text sees nothing before it, and no place sees a later one.
+    """
+    ask = own[..., WIDTH : 2 * WIDTH]
+    key, earlier = own[..., 2 * WIDTH : 3 * WIDTH], before[..., 2 * WIDTH : 3 * WIDTH]
+    pull = np.empty((len(own), BLOCK, 2 * BLOCK), np.float32)
+    np.matmul(ask, earlier.transpose(0, 2, 1), out=pull[:, :, :BLOCK])
+    np.matmul(ask, key.transpose(0, 2, 1), out=pull[:, :, BLOCK:])
+    pull += weights["near"] + _FUTURE
+    pull[begins, :, :BLOCK] = -1e9
+    np.exp(pull, out=pull)
+    total = (pull.reshape(-1, 2 * BLOCK) @ np.ones(2 * BLOCK, np.float32)).reshape(-1, BLOCK, 1)
+    state = pull[:, :, :BLOCK] @ before[..., 3 * WIDTH :]
+    state += pull[:, :, BLOCK:] @ own[..., 3 * WIDTH :]
+    state /= total
+    state += own[..., :WIDTH]
+    return {"pull": pull, "total": total, "state": state, "logits": state.reshape(-1, WIDTH) @ weights["out"] + weights["bias"]}
+
+
+def log_odds(weights: dict[str, np.ndarray], layout: Layout, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The natural log-probability of each text; ``ids`` joins texts of ``sizes`` ids."""
+    inputs, targets, begins = blocks_of(ids, sizes, layout)
+    table = projections(weights)
     total = np.zeros(len(inputs))
-    for start in range(0, len(inputs), BLOCKS_AT_ONCE):
-        part = slice(start, start + BLOCKS_AT_ONCE)
-        logits = attend(weights, inputs[part], before[part], begins[part])["logits"]
-        wanted = targets[part].ravel()
-        ids = np.maximum(wanted, 0)
-        chosen = logits[np.arange(len(ids)), layout.classes[ids]]
+    places = np.arange(BLOCKS_AT_ONCE * BLOCK)
+    ones = np.ones(CLASSES, np.float32)
+    for start in range(1, len(inputs), BLOCKS_AT_ONCE):
+        stop = min(start + BLOCKS_AT_ONCE, len(inputs))
+        seen = table.take(inputs[start - 1 : stop], 0)
+        logits = attend(weights, seen[1:], seen[:-1], begins[start:stop])["logits"]
+        wanted = targets[start:stop].ravel()
+        chosen = logits[places[: len(wanted)], layout.classes[wanted]]
         np.exp(np.minimum(logits, 80, out=logits), out=logits)
-        odds = chosen - np.log(logits.sum(1)) + layout.within[ids]
-        total[part] = np.where(wanted >= 0, odds, 0).reshape(-1, BLOCK).sum(1)
-    return np.add.reduceat(total, np.flatnonzero(begins))
+        odds = chosen - np.log(logits @ ones) + layout.within[wanted]
+        odds[wanted < 0] = 0
+        total[start:stop] = odds.reshape(-1, BLOCK).sum(1)
+    return np.add.reduceat(total, np.flatnonzero(begins)) if len(sizes) else np.zeros(0)
 
 
 def descend(
-    weights: dict[str, np.ndarray], layout: Layout, texts: list[np.ndarray], rate: float = 0.01, batch: int = 32
+    weights: dict[str, np.ndarray],
+    layout: Layout,
+    ids: np.ndarray,
+    sizes: np.ndarray,
+    rate: float = 0.01,
+    batch: int = 128,
 ) -> dict[str, np.ndarray]:
-    """One pass of gradient descent with adaptive steps over the texts."""
-    inputs, targets, begins = blocks_of(texts, layout)
-    before = np.concatenate([inputs[:1], inputs[:-1]])
+    """One pass of gradient descent with adaptive steps over joined texts."""
+    inputs, targets, begins = blocks_of(ids, sizes, layout)
     weights = {name: w.copy() for name, w in weights.items()}
     mean = {name: np.zeros_like(w) for name, w in weights.items()}
     square = {name: np.zeros_like(w) for name, w in weights.items()}
-    order = np.random.default_rng(4).permutation(len(inputs))
+    order = 1 + np.random.default_rng(4).permutation(len(inputs) - 1)
+    scale = np.float32(WIDTH**0.5)
     for step, start in enumerate(range(0, len(order), batch), 1):
         at = order[start : start + batch]
-        run = attend(weights, inputs[at], before[at], begins[at])
+        both = np.concatenate([inputs[at - 1], inputs[at]], axis=1)
+        table = projections(weights)
+        seen = table[both]
+        run = attend(weights, seen[:, BLOCK:], seen[:, :BLOCK], begins[at])
         wanted = targets[at].ravel()
-        logits = run["logits"]
-        error = np.exp(logits - logits.max(1, keepdims=True))
+        error = np.exp(run["logits"] - run["logits"].max(1, keepdims=True))
         error /= error.sum(1, keepdims=True)
-        error[np.arange(len(wanted)), layout.classes[np.maximum(wanted, 0)]] -= 1
+        error[np.arange(len(wanted)), layout.classes[wanted]] -= 1
         error[wanted < 0] = 0
         error /= max(1, np.count_nonzero(wanted >= 0))
         slope = {"out": run["state"].reshape(-1, WIDTH).T @ error, "bias": error.sum(0, keepdims=True)}
         state = (error @ weights["out"].T).reshape(run["state"].shape)
-        pull = state @ run["value"].transpose(0, 2, 1)
-        pull = run["pull"] * (pull - (pull * run["pull"]).sum(2, keepdims=True))
-        value = run["pull"].transpose(0, 2, 1) @ state
-        ask = pull @ run["key"] / np.float32(WIDTH**0.5)
-        key = pull.transpose(0, 2, 1) @ run["ask"]
-        for name, source, part in (("ask", "own", ask), ("key", "seen", key), ("value", "seen", value)):
-            slope[name] = run[source].reshape(-1, WIDTH).T @ part.reshape(-1, WIDTH)
-        seen = key @ weights["key"].T + value @ weights["value"].T
-        seen[:, BLOCK:] += state + ask @ weights["ask"].T
-        slope["places"] = seen.sum(0)
-        slope["units"] = np.zeros_like(weights["units"])
-        np.add.at(slope["units"], np.concatenate([before[at], inputs[at]], axis=1), seen)
+        pull = state @ seen[..., 3 * WIDTH :].transpose(0, 2, 1)
+        share = run["pull"] / run["total"]
+        pull = share * (pull - (pull * share).sum(2, keepdims=True))
+        slope["near"] = pull.sum(0)
+        value = share.transpose(0, 2, 1) @ state
+        ask = pull @ seen[..., 2 * WIDTH : 3 * WIDTH] / scale
+        key = pull.transpose(0, 2, 1) @ seen[:, BLOCK:, WIDTH : 2 * WIDTH]
+        vectors = seen[..., :WIDTH]
+        for name, source, part in (("ask", vectors[:, BLOCK:], ask), ("key", vectors, key), ("value", vectors, value)):
+            slope[name] = source.reshape(-1, WIDTH).T @ part.reshape(-1, WIDTH)
+        back = key @ weights["key"].T + value @ weights["value"].T
+        back[:, BLOCK:] += state + ask @ weights["ask"].T
+        cells = both[..., None] * WIDTH + np.arange(WIDTH)
+        units = np.bincount(cells.ravel(), back.ravel(), weights["units"].size)
+        slope["units"] = units.reshape(-1, WIDTH).astype(np.float32)
+        pace = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, w in weights.items():
             mean[name] += 0.1 * (slope[name] - mean[name])
             square[name] += 0.01 * (slope[name] ** 2 - square[name])
-            scale = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            w -= rate * scale * mean[name] / (np.sqrt(square[name]) + 1e-8)
+            w -= pace * mean[name] / (np.sqrt(square[name]) + 1e-8)
     return weights
 
 
@@ -236,13 +320,10 @@ def subword_counts(texts: DataFrame, rank_file: bytes) -> np.ndarray:
         subwords = Subwords(rank_file)
         total = np.zeros(subwords.end + 1)
         for batch in batches:
-            words: Counter[bytes] = Counter()
-            for text in batch.column(0):
-                words.update(split_words(text.as_py()))
-            ids = [subwords.of_word(word) for word in words]
-            times = np.repeat(np.fromiter(words.values(), float, len(words)), [len(i) // 2 for i in ids])
-            total += np.bincount(np.frombuffer(b"".join(ids), "<u2"), times, len(total))
-            total[-1] += len(batch.column(0))
+            for chunk in Chunk.each(batch.column(0)):
+                ids, sizes = subwords.of_words(chunk.words)
+                times = np.bincount(chunk.codes, minlength=len(sizes))
+                total += np.bincount(ids, np.repeat(times, sizes), len(total))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["id", "times"])
 
@@ -277,10 +358,10 @@ def _descent(weights: dict[str, np.ndarray], layout: Layout, rank_file: bytes, r
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords, own, total = Subwords(rank_file), weights, 0
         for batch in batches:
-            texts = [subwords.of_words(split_words(text.as_py())[1:]) for text in batch.column(0)]
-            if texts:
-                own = descend(own, layout, texts, rate)
-                total += sum(map(len, texts))
+            for chunk in Chunk.each(batch.column(0)):
+                ids, sizes = chunk.subwords(*subwords.of_words(chunk.words))
+                own = descend(own, layout, ids, sizes, rate)
+                total += len(ids)
         if total:
             flat = pack(own).astype(float)
             yield pa.RecordBatch.from_arrays(
@@ -309,8 +390,8 @@ def _report(rows: list[tuple[int, int, np.ndarray, np.ndarray, int, int]]) -> pa
     )
 
 
-def _hashes(words: Iterator[bytes], count: int) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, count)
+def _hashes(words: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def _count_words(buckets: int):
@@ -322,7 +403,7 @@ def _count_words(buckets: int):
         for text, learn in zip(table.column("text"), table.column("learn").to_pylist(), strict=True):
             (words if learn else others).update([*split_words(text.as_py()), END])
         others.difference_update(words)
-        codes = np.append(_hashes(iter(words), len(words)), _hashes(iter(others), len(others)))
+        codes = np.append(_hashes(words), _hashes(others))
         counts = np.append(np.fromiter(words.values(), np.int64, len(words)), np.zeros(len(others), np.int64))
         bucket = (codes % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
@@ -351,18 +432,15 @@ def _read_report(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
 
 
 def _add_counts(table: pa.Table) -> pa.Table:
-    """Tells each part the counts of those of its words that other parts hold too, and the bucket's totals."""
+    """Tells each part the counts of its words over all parts, and the bucket's totals."""
     words, counts = _read_report(table)
-    found, place, seen = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+    found, place = np.unique(np.concatenate(words), return_inverse=True)
     totals = np.zeros(len(found), np.int64)
     np.add.at(totals, place, np.concatenate(counts))
     sums = int(totals.sum()), int(np.count_nonzero(totals))
     places = np.split(place, np.cumsum([len(w) for w in words])[:-1])
-    rows = []
-    for part, own, at in zip(table.column("part").to_pylist(), words, places, strict=True):
-        told = seen[at] > 1
-        rows.append((part, 0, own[told], totals[at[told]], *sums))
-    return _report(rows)
+    parts = table.column("part").to_pylist()
+    return _report([(part, 0, own, totals[at], *sums) for part, own, at in zip(parts, words, places, strict=True)])
 
 
 def _score(weights: dict[str, np.ndarray], layout: Layout, rank_file: bytes):
@@ -370,54 +448,29 @@ def _score(weights: dict[str, np.ndarray], layout: Layout, rank_file: bytes):
 
     def scored(_: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         subwords = Subwords(rank_file)
-        own: Counter[bytes] = Counter()
-        for text, learn in zip(table.column("text"), table.column("learn").to_pylist(), strict=True):
-            if learn:
-                own.update([*split_words(text.as_py()), END])
-        codes, counts = _read_report(told)
-        codes, counts = (np.concatenate([np.zeros(0, kind), *x]) for kind, x in ((np.uint64, codes), (np.int64, counts)))
+        codes, counts = map(np.concatenate, _read_report(told))
         order = np.argsort(codes)
         codes, counts = codes[order], counts[order]
         train_tokens = sum(told.column("total").to_pylist())
         unit = np.log10(train_tokens + sum(told.column("different").to_pylist()) + 1.0)
-        logs: dict[bytes, float] = {}
-
-        def learn_words(words: set[bytes]) -> None:
-            fresh = [word for word in words if word not in logs]
-            if not fresh:
-                return
-            hashes = _hashes(iter(fresh), len(fresh))
-            at = np.minimum(np.searchsorted(codes, hashes), max(0, len(codes) - 1))
-            shared = codes[at] == hashes if len(codes) else np.zeros(len(fresh), bool)
-            alone = np.fromiter((own[word] for word in fresh), np.int64, len(fresh))
-            found = np.where(shared, counts[at] if len(codes) else 0, alone)
-            logs.update(zip(fresh, np.log10(found + 1.0).tolist(), strict=True))
-
-        texts, rows = [], []
-        odds, waiting = [], 0
-        for text in table.column("text"):
-            words = split_words(text.as_py())
-            marked = [*words, END]
-            learn_words(set(marked))
-            found = list(map(logs.__getitem__, marked))
-            rows.append((len(found), len(found) - found.count(0.0), sum(found) - len(found) * unit))
-            texts.append(subwords.of_words(words))
-            waiting += len(texts[-1])
-            if waiting > 1 << 20:
-                odds.append(log_odds(weights, layout, texts))
-                texts, waiting = [], 0
-        if texts:
-            odds.append(log_odds(weights, layout, texts))
-        columns = list(zip(*rows, strict=True)) or [()] * 3
+        columns = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
+        for chunk in Chunk.each(table.column("text")):
+            found = counts[np.searchsorted(codes, _hashes(chunk.words))]
+            columns["n_tokens"].append(chunk.sizes)
+            columns["n_known"].append(chunk.sums((found > 0).astype(np.int64)))
+            columns["base_score"].append(chunk.sums(np.log10(found + 1.0) - unit))
+            ids, sizes = chunk.subwords(*subwords.of_words(chunk.words))
+            columns["score"].append(log_odds(weights, layout, ids, sizes) / np.log(10))
+        out = {name: pa.array(np.concatenate(parts)) for name, parts in columns.items()}
         return pa.table(
             {
                 "doc_id": table.column("doc_id"),
                 "held_out": pc.invert(table.column("learn")),
-                "n_tokens": pa.array(columns[0], pa.int64()),
-                "n_known": pa.array(columns[1], pa.int64()),
-                "train_tokens": pa.array([train_tokens] * len(rows), pa.int64()),
-                "base_score": pa.array(columns[2], pa.float64()),
-                "score": pa.array(np.concatenate([np.zeros(0), *odds]) / np.log(10)),
+                "n_tokens": out["n_tokens"],
+                "n_known": out["n_known"],
+                "train_tokens": pa.array([train_tokens] * len(table), pa.int64()),
+                "base_score": out["base_score"],
+                "score": out["score"],
             }
         )
 

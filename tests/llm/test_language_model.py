@@ -34,6 +34,10 @@ def test_nothing_to_learn_from(odd_docs, no_docs, rank_file):
     assert all(r.train_tokens == 0 and r.n_known == 0 and r.base_score == 0 and r.score < 0 for r in rows)
 
 
+def odds(weights, layout, texts):
+    return lm.log_odds(weights, layout, np.concatenate(texts).astype(np.int32), np.array([len(t) for t in texts]))
+
+
 @pytest.fixture(scope="module")
 def small_layout():
     counts = np.random.default_rng(3).integers(0, 50, 3000).astype(float)
@@ -43,26 +47,26 @@ def small_layout():
 def test_next_id_odds_sum_to_one(small_layout):
     weights = lm.first_weights(small_layout.priors)
     start = np.array([5, 900, 17] * 8, np.uint16)
-    before = lm.log_odds(weights, small_layout, [start])[0]
-    after = lm.log_odds(weights, small_layout, [np.append(start, np.uint16(i)) for i in range(3000)])
+    before = odds(weights, small_layout, [start])[0]
+    after = odds(weights, small_layout, [np.append(start, np.uint16(i)) for i in range(3000)])
     assert np.exp(after - before).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_a_text_scores_the_same_alone_and_among_others(small_layout):
     weights = lm.first_weights(small_layout.priors)
     texts = [np.random.default_rng(i).integers(0, 3000, n).astype(np.uint16) for i, n in enumerate((1, 15, 16, 17, 200))]
-    together = lm.log_odds(weights, small_layout, texts)
-    assert together == pytest.approx([lm.log_odds(weights, small_layout, [t])[0] for t in texts], rel=1e-4)
+    together = odds(weights, small_layout, texts)
+    assert together == pytest.approx([odds(weights, small_layout, [t])[0] for t in texts], rel=1e-4)
 
 
 def test_gradients_match_differences(small_layout):
     """One small step along the slope lowers the loss on the same text."""
     weights = lm.first_weights(small_layout.priors)
     text = [np.tile(np.arange(40, dtype=np.uint16), 20)]
-    scores = [lm.log_odds(weights, small_layout, text)[0]]
+    scores = [odds(weights, small_layout, text)[0]]
     for _ in range(5):
-        weights = lm.descend(weights, small_layout, text, rate=0.01)
-        scores.append(lm.log_odds(weights, small_layout, text)[0])
+        weights = lm.descend(weights, small_layout, text[0].astype(np.int32), np.array([800]), rate=0.01)
+        scores.append(odds(weights, small_layout, text)[0])
     assert all(b > a for a, b in zip(scores, scores[1:], strict=False))
 
 
