@@ -11,7 +11,7 @@ as trees, not link by link, and a chain of any length needs only about as many
 rounds as its length has digits in base two.  Rounds stop when no label changes.
 
 Each round is a few joins and grouped minimums (partial aggregation keeps hot
-labels cheap) and its result is checkpointed to the shared checkpoint folder,
+labels cheap) and its result is written as a table in the shared checkpoint folder,
 so lineage stays short and a lost executor recomputes one round, not all.
 """
 
@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomline.session import fresh_folder
+
 
 def star_links(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Links (src, dst) from each member of a key to the key's smallest member."""
@@ -35,26 +37,31 @@ def star_links(memberships: DataFrame, node: str = "node", key: str = "key") ->
     )
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder and read back; unlike after a checkpoint, the next plan starts from nothing."""
+    folder = fresh_folder(df.sparkSession, "components")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a non-NULL ``node`` column; ``links`` has ``src`` and ``dst``,
     which are nodes.  Returns (node, component).
     """
-    edges = (
+    edges = _stored(
         links.select("src", "dst")
         .unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
     )
     neighbour_min = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("nmin"))
-    labels = (
+    labels = _stored(
         nodes.select("node")
         .distinct()
         .join(neighbour_min, on="node", how="left")
         .select("node", F.least("node", "nmin").alias("label"))
-        .checkpoint()
     )
     while True:
         ends = edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), on="dst").join(
@@ -70,10 +77,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             "node", F.least("label", "offer").alias("label"), F.col("label").alias("old")
         )
         named = moved.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        stored = (
+        stored = _stored(
             moved.join(named, on="label", how="left")
             .select("node", F.least("label", "jump").alias("label"), "old")
-            .checkpoint()
         )
         labels = stored.select("node", "label")
         if stored.where(F.col("label") != F.col("old")).isEmpty():
