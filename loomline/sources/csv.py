@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,12 +79,29 @@ def _reader(spark: SparkSession, pattern: str, options: Mapping[str, str] | None
     return reader
 
 
-def header_schema(spark: SparkSession, folder: str, pattern: str, entity: str) -> T.StructType:
-    """Schema in file column order: normalised header names, declared types for known columns.
+def header_layouts(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+    """The landed files, grouped by equal header lines; only those lines are read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    system = path(folder).getFileSystem(conf)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    layouts: dict[str, list[str]] = {}
+    for status in system.globStatus(path(f"{folder}/{pattern}")) or []:
+        codec = codecs.getCodec(status.getPath())
+        stream = system.open(status.getPath())
+        stream = codec.createInputStream(stream) if codec else stream
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        layouts.setdefault(reader.readLine() or "", []).append(status.getPath().toString())
+        reader.close()
+    return list(layouts.values())
 
-    Only the header line is parsed (all columns read as text, none inferred).
+
+def header_schema(spark: SparkSession, files: Sequence[str], entity: str) -> T.StructType:
+    """Schema in the column order of ``files``: normalised header names, declared types for known columns.
+
+    The files share one header.  Only that line is parsed (all columns read as text, none inferred).
     """
-    header = _reader(spark, pattern).csv(folder).columns
+    header = _reader(spark, "*").csv(files[0]).columns
     declared = {f.name: f.dataType for f in schemas.ENTITY_SCHEMAS[entity].fields}
     fields = []
     for raw in header:
@@ -104,13 +122,31 @@ def read_landed(
     each row came from, taken at the scan so it survives later joins.
     """
     folder, pattern = landing_glob(landing_root, entity)
-    schema = header_schema(spark, folder, pattern, entity)
-    df = _reader(spark, pattern).schema(schema).csv(folder)
-    if with_source_file:
-        df = df.withColumn("source_file", F.col("_metadata.file_name"))
-    wanted = [f.name for f in schemas.ENTITY_SCHEMAS[entity].fields if f.name in schema.fieldNames()]
-    extra = ["source_file"] if with_source_file else []
-    return df.select(*wanted, *extra)
+    layouts = header_layouts(spark, folder, pattern)
+    if not layouts:
+        raise LoadError(f"{entity}: no file matches {folder}/{pattern}")
+    read = []
+    for files in layouts:
+        schema = header_schema(spark, files, entity)
+        df = _reader(spark, "*").schema(schema).csv(files)
+        if with_source_file:
+            df = df.withColumn("source_file", F.col("_metadata.file_name"))
+        wanted = [f.name for f in schemas.ENTITY_SCHEMAS[entity].fields if f.name in schema.fieldNames()]
+        read.append(df.select(*wanted, *(["source_file"] if with_source_file else [])))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), read)
+
+
+def single_layout(spark: SparkSession, landing_root: str, entity: str) -> T.StructType | None:
+    """The schema that all landed files of an entity share, or None while there is none.
+
+    Tables and streams read every file with one schema, so files whose headers
+    differ are refused instead of being read into the wrong columns.
+    """
+    folder, pattern = landing_glob(landing_root, entity)
+    found = [header_schema(spark, files, entity) for files in header_layouts(spark, folder, pattern)]
+    if any(schema != found[0] for schema in found):
+        raise LoadError(f"{entity}: landed files differ in their columns; read them with read_landed")
+    return found[0] if found else None
 
 
 def register_csv_table(spark: SparkSession, table: str, landing_root: str, entity: str) -> DataFrame:
@@ -121,7 +157,9 @@ def register_csv_table(spark: SparkSession, table: str, landing_root: str, entit
     run are seen.  Returns the table.
     """
     folder, pattern = landing_glob(landing_root, entity)
-    schema = header_schema(spark, folder, pattern, entity)
+    schema = single_layout(spark, landing_root, entity)
+    if schema is None:
+        raise LoadError(f"{entity}: no file matches {folder}/{pattern}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     options = dict(READ_OPTIONS, pathGlobFilter=pattern)
     rendered = ", ".join(f"'{k}' '{_sql_text(v)}'" for k, v in options.items())
@@ -140,7 +178,6 @@ def read_typed(
     landing_root: str,
     entity: str,
     schema: T.StructType | None = None,
-    required: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read an entity with a declared schema bound by position (header names ignored).
 

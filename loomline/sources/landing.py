@@ -21,7 +21,10 @@ WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Customers land in shards of about this many rows, since one task reads a whole shard.
+ROWS_PER_SHARD = 500_000
 UNKNOWN_SHARD = "transaction-unknown.csv.gz"
 
 
@@ -134,7 +137,7 @@ def land_entities(
     raw: Mapping[str, DataFrame],
     landing_root: str,
     headers: Mapping[str, Mapping[str, str]] | None = None,
-    customer_shards: int = 4,
+    customer_shards: int | None = None,
 ) -> DataFrame:
     """Land stores, employees, products (one file each), customers (shards) and transactions (by shard name).
 
@@ -151,7 +154,8 @@ def land_entities(
 
     for entity, file_name in (("stores", "stores.csv"), ("employees", "employees.csv"), ("products", "products.csv")):
         land_single_file(named(entity, raw[entity]), landing_root, entity, file_name)
-    land_shards(named("customers", raw["customers"]), landing_root, "customers", "customers-", customer_shards)
+    shards = customer_shards or max(1, -(-raw["customers"].count() // ROWS_PER_SHARD))
+    land_shards(named("customers", raw["customers"]), landing_root, "customers", "customers-", shards)
     lines = raw["transactions"]
     mapping = (headers or {}).get("transactions", {})
     staged = lines.select(

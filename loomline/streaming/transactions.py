@@ -28,7 +28,7 @@ from loomline import schemas, session
 from loomline.functions import columns as C
 from loomline.plans import gold, silver
 from loomline.sinks.tables import overwrite_table, replace_partitions
-from loomline.sources.csv import READ_OPTIONS, header_schema, landing_glob
+from loomline.sources.csv import READ_OPTIONS, landing_glob, single_layout
 
 SALE_DATE = "transaction_date"
 
@@ -41,10 +41,7 @@ def shard_stream(spark: SparkSession, landing_root: str, files_per_batch: int =
     column order is used.
     """
     folder, pattern = landing_glob(landing_root, "transactions")
-    try:
-        schema = header_schema(spark, folder, pattern, "transactions")
-    except Exception:
-        schema = schemas.TRANSACTIONS
+    schema = single_layout(spark, landing_root, "transactions") or schemas.TRANSACTIONS
     return (
         spark.readStream.options(**READ_OPTIONS)
         .option("pathGlobFilter", pattern)

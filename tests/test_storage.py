@@ -157,3 +157,23 @@ def test_overwrite_counted_reports_rows_written(spark, scratch_dir):
     assert overwrite_counted(df, f"{db}.snap", f"{scratch_dir}/snap") == 7
     assert overwrite_counted(df.limit(3), f"{db}.snap", f"{scratch_dir}/snap") == 3
     assert spark.table(f"{db}.snap").count() == 3
+
+
+def test_landed_times_keep_their_microseconds_and_columns_are_bound_by_name(spark, scratch_dir):
+    import datetime as dt
+
+    from loomline.sources.csv import LoadError, single_layout
+    from loomline.sources.landing import land_by_file_name
+
+    sold = dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
+    lines = spark.createDataFrame(
+        [("A", 1, sold, "transaction-2024-01.csv.gz")], "invoice_id string, line bigint, date timestamp, source_file string"
+    )
+    land_by_file_name(lines, scratch_dir, "transactions", "source_file")
+    turned = lines.select("date", F.lit(2).cast("long").alias("line"), F.lit("B").alias("invoice_id"), F.lit("transaction-2024-02.csv.gz").alias("source_file"))
+    land_by_file_name(turned, scratch_dir, "transactions", "source_file")
+    back = read_landed(spark, scratch_dir, "transactions").select("invoice_id", "line", "date").collect()
+    assert sorted(tuple(r) for r in back) == [("A", 1, sold), ("B", 2, sold)]
+    with pytest.raises(LoadError):
+        single_layout(spark, scratch_dir, "transactions")
+    assert single_layout(spark, f"{scratch_dir}/none", "transactions") is None
