@@ -10,6 +10,7 @@ deviations.  Currencies are kept apart, so amounts are never mixed.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 import numpy as np
@@ -49,11 +50,17 @@ def _design(days: np.ndarray, origin: int) -> np.ndarray:
     return np.column_stack(columns)
 
 
-def fit_and_project(series: pd.DataFrame, horizon: int = HORIZON_DAYS) -> pd.DataFrame:
-    """Fit one daily series and project it; days without sales count as zero sales."""
+def fit_and_project(
+    series: pd.DataFrame, horizon: int = HORIZON_DAYS, data_end: dt.date | None = None
+) -> pd.DataFrame:
+    """Fit one daily series up to ``data_end`` (by default its own last day) and project it.
+
+    Days without sales count as zero sales.
+    """
     epoch = pd.Timestamp("1970-01-01")
     days = ((pd.to_datetime(series["transaction_date"]) - epoch).dt.days).to_numpy()
-    first, last = int(days.min()), int(days.max())
+    first = int(days.min())
+    last = int(days.max()) if data_end is None else (pd.Timestamp(data_end) - epoch).days
     full = np.arange(first, last + 1)
     amounts = pd.Series(series["amount"].fillna(0.0).to_numpy(), index=days).groupby(level=0).sum()
     y = amounts.reindex(full, fill_value=0.0).to_numpy()
@@ -77,11 +84,13 @@ def fit_and_project(series: pd.DataFrame, horizon: int = HORIZON_DAYS) -> pd.Dat
 
 
 def daily_sales_forecast(fact: DataFrame, dim_stores: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast of daily sales per (country, currency) for ``horizon`` days after each series ends."""
-    daily = daily_country_sales(fact, dim_stores)
+    """Forecast of daily sales per (country, currency) for ``horizon`` days after the newest sale of all."""
+    # A row per country, currency and day; stored because the newest date is needed before the fits.
+    daily = daily_country_sales(fact, dim_stores).checkpoint()
+    data_end = daily.agg(F.max("transaction_date")).head()[0]
     # The fitting code travels with the task, so executors need numpy and
     # pandas but not this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return daily.groupBy("country", "currency").applyInPandas(
-        lambda pdf: fit_and_project(pdf, horizon), schema=FORECAST_SCHEMA
+        lambda pdf: fit_and_project(pdf, horizon, data_end), schema=FORECAST_SCHEMA
     )

@@ -77,3 +77,36 @@ def test_recommendations_hit_held_out_purchases_more_often_than_chance(spark, sf
     later_per_user = later.join(recs.select("customer_id").distinct(), "customer_id").count() / max(users, 1)
     chance = users * models.RECOMMENDATIONS * later_per_user / products
     assert hits > chance
+
+
+def made_up_fact(spark, last_day):
+    """Two shops; the second stopped selling long before ``last_day``."""
+    import datetime as dt
+
+    rows = [
+        (i % 9, f"I{i}", i % 2, last_day - dt.timedelta(days=i // 2 + 60 * (i % 2)), 1, 5.0 + i % 7, "EUR", "Sale")
+        for i in range(120)
+    ]
+    return spark.createDataFrame(
+        rows,
+        "customer_id long, invoice_id string, store_id long, transaction_date date, quantity long, line_total double,"
+        " currency string, transaction_type string",
+    )
+
+
+def test_forecasts_start_after_the_newest_sale_of_all_shops(spark):
+    import datetime as dt
+
+    last_day = dt.date(2026, 3, 1)
+    stores = spark.createDataFrame([(0, "Here"), (1, "There")], "store_id long, country string")
+    out = forecast.daily_sales_forecast(made_up_fact(spark, last_day), stores, horizon=5).collect()
+    days = [last_day + dt.timedelta(days=d) for d in range(1, 6)]
+    for country in ("Here", "There"):
+        assert sorted(r.forecast_date for r in out if r.country == country) == days
+
+
+def test_segments_count_days_from_the_newest_sale(spark):
+    import datetime as dt
+
+    out = models.customer_segments(made_up_fact(spark, dt.date(2026, 3, 1)), k=2).collect()
+    assert len(out) == 9 and min(r.recency_days for r in out) == 0
