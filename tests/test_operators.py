@@ -155,3 +155,14 @@ def test_count_ahead_each_matches_single_measure_ranks(spark):
         ahead_a = sum(1 for _, x, _ in rows if x > a)
         ahead_b = None if b is None else sum(1 for _, _, y in rows if y is not None and y < b)
         assert got[rid] == (ahead_a, ahead_b, len(rows))
+
+
+def test_long_chains_in_any_order_are_one_component(spark):
+    import random
+
+    ids = list(range(1000))
+    shuffled = random.Random(5).sample(ids, len(ids))
+    for order in (shuffled, [0, *reversed(ids[1:])]):
+        links = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "src long, dst long")
+        nodes = spark.createDataFrame([(i,) for i in ids], "node long")
+        assert {r.component for r in connected_components(nodes, links).collect()} == {0}

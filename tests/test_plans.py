@@ -8,7 +8,7 @@ from loomline import entrypoints
 
 REPORTS = [
     "silver_transactions", "fact_transactions", "sales_daily", "sales_monthly", "top_highest_price",
-    "employee_transactions", "top_employees", "store_daily_sales", "sales_monthly_by_country",
+    "store_daily_sales", "sales_monthly_by_country",
     "payment_method_mix", "invoice_summary", "basket_size_distribution", "hourly_sales_profile",
     "sales_year_over_year", "rolling_7day_store_sales", "customer_purchase_summary",
     "customer_cohort_retention", "customer_email_duplicates", "employee_store_mismatch",
