@@ -15,6 +15,7 @@ NULL and empty texts have no subwords and get the score of the bias alone.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -30,7 +31,7 @@ BUCKETS = 1 << 17
 RUN_LENGTHS = (3, 4)
 # Blank subwords added to every text, so that one odd word in a short text does not decide alone.
 PADDING = 500
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 2000
 CACHED_WORDS = 400_000
 
 
@@ -96,16 +97,17 @@ def train(
     if not rows or positive in (0, len(rows)):
         share = (positive + 1e-6) / (len(rows) + 2e-6) if rows else 1e-6
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    known: dict[str, list[int]] = {}
+    known: dict[str, array] = {}  # packed, as the driver holds one for each distinct word
     bags = []
     for text, _ in rows:
-        ids = []
+        ids = array("i")
         for word in set(text.lower().split()):
             if word not in known:
-                known[word] = subword_ids(word)
+                known[word] = array("i", subword_ids(word))
             ids += known[word]
-        found, counts = np.unique(np.array(ids, np.int64), return_counts=True)
+        found, counts = np.unique(np.array(ids, np.int32), return_counts=True)
         bags.append((found, (counts / (len(ids) + PADDING)).astype(np.float32)))
+    del known
     spread = np.bincount(np.concatenate([ids for ids, _ in bags]), minlength=BUCKETS)
     kept = spread >= max(2, common * len(rows))
     if not kept.any():
