@@ -4,8 +4,8 @@ A sparse softmax over single words and word pairs is trained on known notices,
 each also cut short in several ways, against everyday wording that shares their
 words.  Its lasso penalty leaves a few dozen weighted words and pairs, a small table.
 
-Every paragraph (line) of every text is read.  Paragraphs that hold a weighted
-word are taken apart into words and pairs, joined with the table and summed per
+Every paragraph (line) of every text is read.  Paragraphs that hold one of the few
+words without which no known notice does are taken apart into words and pairs, joined with the table and summed per
 family.  A paragraph whose most likely family stays below a threshold, set on
 wording kept out of training, is of unknown licence.  A prediction must also be
 confirmed: enough of the paragraph's or the template's words must be common to both.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -151,6 +152,16 @@ def train(penalty: float = 0.002, steps: int = 1500) -> LicenceModel:
     return LicenceModel(families, kept, bias.tolist(), float(min(0.9, max(0.5, unseen + 0.05))))
 
 
+def sign_words(least_length: int = 7) -> list[str]:
+    """A few long words of which every known notice holds at least one, such as "license" and "reserved"."""
+    left, signs = [notice.lower() for notices in NOTICES.values() for notice in notices], []
+    while left:
+        words = sorted({w for notice in left for w in re.findall(r"[a-z]+", notice) if len(w) >= least_length})
+        signs.append(max(words, key=lambda word: sum(word in notice for notice in left)))
+        left = [notice for notice in left if signs[-1] not in notice]
+    return signs
+
+
 def notice_words(paragraph: Column) -> Column:
     """The paragraph's lower-cased words, without full stops at their ends."""
     words = F.split(F.lower(F.regexp_replace(paragraph, "_", " ")), NOT_A_WORD)
@@ -167,12 +178,15 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
     model = model or train()
     spark = docs.sparkSession
     families = model.families
-    single = sorted({t for t, w in model.weights.items() if " " not in t and max(w[:-1]) > 0.3})
-    lines = docs.where(F.col("text").isNotNull()).select(
+    signs = sign_words()
+
+    def has_sign(text: str) -> Column:
+        return reduce(Column.__or__, [F.lower(text).contains(sign) for sign in signs])
+
+    lines = docs.where(has_sign("text")).select(
         "doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "notice")
     )
-    # One weighted word is needed for any family to be likely, so other paragraphs need no terms.
-    marked = lines.where(F.lower("notice").rlike("|".join(re.escape(word) for word in single))).select(
+    marked = lines.where(has_sign("notice")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "paragraph", "notice", notice_words(F.col("notice")).alias("words")
     )
     pairs = F.transform(
