@@ -45,33 +45,63 @@ class Forest:
         strings = self.strings(vectors)
         self.order = np.argsort(strings, axis=1, kind="stable").astype(np.int32)
         self.sorted = np.take_along_axis(strings, self.order, axis=1)
+        self.tree_starts = np.arange(trees) * len(vectors)
+        self.turn = np.zeros(len(vectors), np.int64)
 
     def strings(self, vectors: np.ndarray) -> np.ndarray:
         powers = (1 << np.arange(self.bits)[::-1]).astype(np.int64)
         return np.stack([(vectors.astype(np.float32) @ tree.T > 0) @ powers for tree in self.planes])
 
-    def candidates(self, query: np.ndarray, strings: np.ndarray, wanted: int, found: float) -> np.ndarray:
-        """Places of the vectors to compare with ``query``, whose hash strings are given."""
+    def prefix_ranges(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each tree holds the vectors that share a prefix with a query: from and to, by query, length - 1, tree."""
+        dropped = np.arange(self.bits)[::-1]
+        first = np.empty((len(queries), self.bits, len(self.planes)), np.int32)
+        last = np.empty_like(first)
+        for tree, strings in enumerate(self.strings(queries)):
+            low = strings[:, None] >> dropped << dropped
+            first[:, :, tree] = np.searchsorted(self.sorted[tree], low)
+            last[:, :, tree] = np.searchsorted(self.sorted[tree], low + (1 << dropped))
+        return first, last
+
+    def _members(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The vectors in one range of each tree, each once."""
+        sizes = last - first
+        places = np.arange(sizes.sum())
+        members = self.order.ravel()[np.repeat(first + self.tree_starts - np.cumsum(sizes) + sizes, sizes) + places]
+        self.turn[members] = places
+        return members[self.turn[members] == places]
+
+    def candidates(
+        self, query: np.ndarray, first: np.ndarray, last: np.ndarray, wanted: int, found: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors compared with ``query`` and their cosines; ``first`` and ``last`` are its prefix ranges."""
         seen = np.zeros(len(self.vectors), bool)
-        likeness = np.full(len(self.vectors), -np.inf, np.float32)
+        places, likeness = [], []
+        best = np.full(wanted, -np.inf, np.float32)
+
+        def compare(fresh: np.ndarray) -> None:
+            seen[fresh] = True
+            places.append(fresh)
+            likeness.append(self.vectors[fresh] @ query)
+
+        left = right = first[-1]
         for length in range(self.bits, 0, -1):
-            low = strings >> (self.bits - length) << (self.bits - length)
-            high = low + (1 << (self.bits - length))
-            fresh = np.zeros(len(self.vectors), bool)
-            for ranked, order, a, b in zip(self.sorted, self.order, low, high, strict=True):
-                first, last = np.searchsorted(ranked, (a, b))
-                fresh[order[first:last]] = True
-            fresh &= ~seen
-            places = np.flatnonzero(fresh)
-            likeness[places] = self.vectors[places] @ query
-            seen |= fresh
-            if np.count_nonzero(seen) < wanted:
+            # A shorter prefix adds vectors on both sides of the range that is already compared.
+            for a, b in ((first[length - 1], left), (right, last[length - 1])):
+                fresh = self._members(a, b)
+                fresh = fresh[~seen[fresh]]
+                if len(fresh):
+                    compare(fresh)
+                    best = np.partition(np.concatenate((best, likeness[-1])), -wanted)[-wanted:]
+            left, right = first[length - 1], last[length - 1]
+            if best[0] == -np.inf:
                 continue
-            worst = np.clip(np.partition(likeness, -wanted)[-wanted], -1, 1)
-            shared = 1 - np.arccos(worst) / np.pi  # the chance that one hyperplane does not part them
+            shared = 1 - np.arccos(np.clip(best[0], -1, 1)) / np.pi  # the chance that one hyperplane does not part them
             if 1 - (1 - shared**length) ** len(self.planes) >= found:
-                return np.flatnonzero(seen)
-        return np.arange(len(self.vectors))
+                break
+        else:
+            compare(np.flatnonzero(~seen))
+        return np.concatenate(places), np.concatenate(likeness)
 
 
 def _cosines(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -84,19 +114,25 @@ def search_shard(
     """The ``wanted`` nearest rows for each query, its own id left out; cosines in double precision."""
     forest = Forest((rows / np.sqrt((rows * rows).sum(1))[:, None]).astype(np.float32))
     units = (queries / np.sqrt((queries * queries).sum(1))[:, None]).astype(np.float32)
-    strings = forest.strings(units)
-    out = []
+    first, last = forest.prefix_ranges(units)
+    found_ids, found_scores = [], []
     for i, query_id in enumerate(query_ids):
-        places = forest.candidates(units[i], strings[:, i], min(wanted + 1, len(ids)), found)
+        places, rough = forest.candidates(units[i], first[i], last[i], min(wanted + 1, len(ids)), found)
         if len(places) > 4 * wanted:
             # Single precision picks the few rows that can be answers; all that tie with the last stay.
-            rough = forest.vectors[places] @ units[i]
             places = places[rough >= np.partition(rough, -wanted - 1)[-wanted - 1] - 1e-5]
         places = places[ids[places] != query_id]
         scores = _cosines(queries[i], rows[places])
         best = np.lexsort((ids[places], -scores))[:wanted]
-        out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[places][best], "score": scores[best]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        found_ids.append(ids[places][best])
+        found_scores.append(scores[best])
+    return pd.DataFrame(
+        {
+            "query_id": np.repeat(query_ids, [len(found) for found in found_ids]),
+            "vec_id": np.concatenate(found_ids),
+            "score": np.concatenate(found_scores),
+        }
+    )
 
 
 def usable_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
