@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomline import session
-from loomline.plans import approximate, baskets, customers, marts, products, promotions, quality, sales, staff
+from loomline.plans import approximate, as_of, baskets, customers, inventory, marts, products, promotions, quality
+from loomline.plans import sales, staff
 from loomline.plans.star import Star
+from loomline.sources.raw import read_feed
 
 
 def _star(spark: SparkSession, tables_dir: str, with_discounts: bool = False) -> Star:
@@ -387,3 +389,60 @@ def discount_outside_promotion(spark: SparkSession, tables_dir: str) -> DataFram
 
 def employee_productivity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff.employee_productivity_daily(_star(spark, tables_dir).fact)
+
+
+def promotion_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = _star(spark, tables_dir, with_discounts=True)
+    return promotions.promotion_uplift(star.fact, star.dim_products, star.dim_discounts)
+
+
+# Stock
+
+
+def sell_through_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star, snapshots = _star(spark, tables_dir), read_feed(spark, tables_dir, "inventory_snapshots")
+    return inventory.sell_through_by_store(star.fact, snapshots, star.dim_stores, star.dim_products)
+
+
+def stock_cover_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star, snapshots = _star(spark, tables_dir), read_feed(spark, tables_dir, "inventory_snapshots")
+    return inventory.stock_cover_by_product(star.fact, snapshots, star.bronze.stores, star.bronze.products)
+
+
+def inventory_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star, snapshots = _star(spark, tables_dir), read_feed(spark, tables_dir, "inventory_snapshots")
+    return inventory.inventory_trend_monthly(snapshots, star.dim_stores, star.dim_products)
+
+
+# Latest earlier values
+
+
+def sales_daily_in_reporting_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rates = read_feed(spark, tables_dir, "exchange_rates")
+    return as_of.sales_daily_in_reporting_currency(_star(spark, tables_dir).fact, rates)
+
+
+def returns_matched_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return as_of.returns_matched_to_sales(_star(spark, tables_dir).fact)
+
+
+# Missing and rejected lines
+
+
+def store_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bronze = _star(spark, tables_dir).bronze
+    return quality.store_feed_gaps(bronze.transactions, bronze.stores)
+
+
+def rejected_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that the fact leaves out for an unknown id, stored as a table under the shared checkpoint root."""
+    star = _star(spark, tables_dir)
+    known = {
+        "product_id": star.bronze.products,
+        "employee_id": star.dim_employees,
+        "store_id": star.bronze.stores,
+        "customer_id": star.bronze.customers,
+    }
+    folder = session.fresh_folder(spark, "rejected-lines")
+    quality.rejected_lines(star.bronze.transactions, known).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)

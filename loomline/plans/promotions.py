@@ -146,3 +146,58 @@ def discount_outside_promotion(fact: DataFrame, dim_products: DataFrame, dim_dis
         ),
         "unexplained_amount",
     )
+
+
+def promotion_uplift(fact: DataFrame, dim_products: DataFrame, dim_discounts_df: DataFrame) -> DataFrame:
+    """Units sold during each promotion against as many days just before it.
+
+    Lines are first summed per day and product group.  ``uplift`` is NULL when
+    nothing was sold before, or when the earlier days reach back before the
+    first sale.
+    """
+    per_product = fact.groupBy("transaction_date", "product_id").agg(F.sum("quantity").alias("units"))
+    daily = (
+        per_product.join(dim_products.select("product_id", "category", "sub_category"), "product_id", "left")
+        .groupBy("transaction_date", F.col("category").alias("__category"), F.col("sub_category").alias("__sub_category"))
+        .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+        .checkpoint()
+    )
+    first_sale = daily.agg(F.min("transaction_date")).head()[0]
+    length = F.date_diff("end_date", "start_date") + 1
+    periods = dim_discounts_df.where(F.col("start_date") <= F.col("end_date")).withColumn(
+        "__before", F.date_sub("start_date", length)
+    )
+    days = broadcast_if_small(
+        periods.select(
+            "discount_key",
+            "category",
+            "sub_category",
+            "start_date",
+            F.explode(F.sequence("__before", "end_date")).alias("transaction_date"),
+        )
+    )
+    same_group = (F.col("category").isNull() | (F.col("category") == F.col("__category"))) & (
+        F.col("sub_category").isNull() | (F.col("sub_category") == F.col("__sub_category"))
+    )
+    during = F.col("transaction_date") >= F.col("start_date")
+    sold = (
+        daily.join(days, "transaction_date")
+        .where(same_group)
+        .groupBy("discount_key")
+        .agg(
+            F.sum(F.when(during, F.col("units"))).alias("promo_units"),
+            F.sum(F.when(~during, F.col("units"))).alias("before_units"),
+        )
+    )
+    known = (F.col("before_units") > 0) & (F.col("__before") >= F.lit(first_sale).cast("date"))
+    return (
+        periods.join(sold, "discount_key", "left")
+        .fillna(0, ["promo_units", "before_units"])
+        .select(
+            *GROUP_COLUMNS,
+            "discount",
+            "promo_units",
+            "before_units",
+            F.when(known, F.col("promo_units") / F.col("before_units") - 1).alias("uplift"),
+        )
+    )

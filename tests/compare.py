@@ -13,6 +13,8 @@ RAW_TABLES = (
     "raw_customers",
     "raw_transactions",
     "raw_discounts",
+    "exchange_rates",
+    "inventory_snapshots",
 )
 
 
