@@ -11,7 +11,7 @@ from loomline import schemas, session
 from loomline.jobs.layout import Layout
 from loomline.jobs.warehouse import ENTITIES, register_bronze
 from loomline.sinks.tables import overwrite_counted
-from loomline.sources.csv import READ_OPTIONS, landing_glob, read_typed, validate_typed
+from loomline.sources.csv import read_typed, register_typed_table, validate_typed
 from loomline.sources.landing import land_entities
 
 TYPED_ENTITIES = ("stores", "employees", "products")
@@ -55,17 +55,7 @@ def typed_bronze_load(spark: SparkSession, landing_root: str, layout: Layout) ->
         df = read_typed(spark, landing_root, entity)
         counts[entity] = validate_typed(df, schemas.REQUIRED_COLUMNS[entity], entity)
     for entity in TYPED_ENTITIES:
-        folder, pattern = landing_glob(landing_root, entity)
-        table = layout.table(layout.bronze, f"typed_{entity}")
-        columns = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.ENTITY_SCHEMAS[entity].fields
-        )
-        options = dict(READ_OPTIONS, pathGlobFilter=pattern, mode="FAILFAST")
-        rendered = ", ".join(
-            f"'{k}' '{v}'" if v != "\u0001" else f"'{k}' '\\u0001'" for k, v in options.items()
-        )
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING csv OPTIONS ({rendered}) LOCATION '{folder}'")
+        register_typed_table(spark, layout.table(layout.bronze, f"typed_{entity}"), landing_root, entity)
     return spark.createDataFrame([(e, counts[e]) for e in TYPED_ENTITIES], "entity string, row_count bigint")
 
 

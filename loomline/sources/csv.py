@@ -49,6 +49,7 @@ LANDING_PATTERNS = {
     "products": ("products", "products.csv"),
     "customers": ("customers", "customers-*.csv"),
     "transactions": ("transactions", "transaction-*.csv.gz"),
+    "discounts": ("discounts", "discounts.csv"),
 }
 
 
@@ -169,6 +170,24 @@ def register_csv_table(spark: SparkSession, table: str, landing_root: str, entit
     return spark.table(table)
 
 
+def register_typed_table(
+    spark: SparkSession,
+    table: str,
+    landing_root: str,
+    entity: str,
+    schema: T.StructType | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Create or replace a catalog table over an entity's landing files, its declared columns bound by position."""
+    folder, pattern = landing_glob(landing_root, entity)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema or schemas.ENTITY_SCHEMAS[entity])
+    settings = {**READ_OPTIONS, "pathGlobFilter": pattern, "mode": "FAILFAST", **(options or {})}
+    rendered = ", ".join(f"'{k}' '{_sql_text(v)}'" for k, v in settings.items())
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING csv OPTIONS ({rendered}) LOCATION '{_sql_text(folder)}'")
+    return spark.table(table)
+
+
 def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'").replace("\u0001", "\\u0001")
 
@@ -178,6 +197,7 @@ def read_typed(
     landing_root: str,
     entity: str,
     schema: T.StructType | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read an entity with a declared schema bound by position (header names ignored).
 
@@ -187,7 +207,7 @@ def read_typed(
     folder, pattern = landing_glob(landing_root, entity)
     declared = schema or schemas.ENTITY_SCHEMAS[entity]
     return (
-        _reader(spark, pattern, {"mode": "FAILFAST", "enforceSchema": "true"})
+        _reader(spark, pattern, {"mode": "FAILFAST", "enforceSchema": "true", **(options or {})})
         .schema(declared)
         .csv(folder)
     )
