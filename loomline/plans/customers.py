@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomline.functions import columns as C
@@ -77,16 +77,15 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
         .select("customer_id", C.month_start("transaction_date").alias("month"))
         .distinct()
     )
-    cohorts = activity.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    cohort_sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
     retained = (
-        activity.join(cohorts, on="customer_id", how="inner")
+        activity.withColumn("cohort_month", first_month)
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    return retained.join(cohort_sizes, on="cohort_month", how="inner").select(
-        "cohort_month", "months_since", "cohort_size", "active_customers"
-    )
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return retained.select("cohort_month", "months_since", size.alias("cohort_size"), "active_customers")
 
 
 def customer_email_duplicates(silver_customers: DataFrame) -> DataFrame:

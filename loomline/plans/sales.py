@@ -90,18 +90,20 @@ def returns_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 def payment_method_mix(fact: DataFrame, dim_stores: DataFrame) -> DataFrame:
     """Share of each store country's invoices paid by each method."""
-    lines = _with_country(fact, dim_stores).select("country", "payment_method", "invoice_id")
-    by_method = lines.groupBy("country", "payment_method").agg(
-        F.count_distinct("invoice_id").alias("invoice_count")
+    invoices = _with_country(fact, dim_stores).select("country", "payment_method", "invoice_id").distinct()
+    counts = invoices.groupingSets([["country", "payment_method"], ["country"]], "country", "payment_method").agg(
+        F.count_distinct("invoice_id").alias("invoice_count"), F.grouping("payment_method").alias("__all_methods")
     )
-    by_country = lines.groupBy("country").agg(F.count_distinct("invoice_id").alias("__country_invoices"))
-    return null_safe_join(by_method, by_country, ["country"]).select(
-        "country",
-        "payment_method",
-        "invoice_count",
-        F.when(F.col("__country_invoices") > 0, F.col("invoice_count") / F.col("__country_invoices"))
-        .cast("double")
-        .alias("share"),
+    all_methods = F.max(F.when(F.col("__all_methods") == 1, F.col("invoice_count"))).over(Window.partitionBy("country"))
+    return (
+        counts.withColumn("__country_invoices", all_methods)
+        .where(F.col("__all_methods") == 0)
+        .select(
+            "country",
+            "payment_method",
+            "invoice_count",
+            F.when(F.col("__country_invoices") > 0, F.col("invoice_count") / F.col("__country_invoices")).alias("share"),
+        )
     )
 
 

@@ -13,7 +13,7 @@ from loomline.jobs import ingest, warehouse
 from loomline.jobs.layout import Layout
 from loomline.plans import marts, quality
 from loomline.plans.star import Bronze, Star
-from loomline.sinks.tables import overwrite_table
+from loomline.sinks.tables import overwrite_table, replace_partitions
 from loomline.sources.landing import land_entities
 
 
@@ -70,6 +70,27 @@ def test_rebuild_leaves_gold_unchanged(spark, built):
     assert before == after
 
 
+def test_a_stopped_build_is_completed_by_a_rerun(spark, built, tmp_path, monkeypatch):
+    landing, finished, _ = built
+    layout = _layout(tmp_path)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    def stop_half_way(rows, table, path, by, scope, order):
+        early = F.col(by) < "2024-04-01"
+        replace_partitions(rows.where(early), table, path, by, scope.where(early), order)
+        stop()
+
+    for step, stopped in (("build_gold", stop), ("replace_partitions", stop_half_way)):
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+            patched.setattr(warehouse, step, stopped)
+            warehouse.build_warehouse(spark, landing, layout)
+    warehouse.build_warehouse(spark, landing, layout)
+    for name in warehouse.GOLD_TABLES:
+        assert _bag(spark.table(layout.table(layout.gold, name))) == _bag(spark.table(finished.table(finished.gold, name)))
+
+
 def test_fact_date_filters_prune_partitions(spark, built, capsys):
     _, layout, _ = built
     fact = spark.table(layout.table(layout.gold, "fact_transactions"))
