@@ -6,7 +6,7 @@ from add-one smoothed counts over all training documents.
 The model predicts subword ids of a public tokenizer.  One head of causal attention
 reads the ids before a position and gives the odds of the next id's class; within a
 class, ids follow their counts over all training documents.  Frequent ids are
-classes of their own.  Training takes a stretch of every training document: each task
+classes of their own.  Training reads every training document as a whole: each task
 runs gradient descent with numpy from the same weights, and Spark averages the results,
 weighted by their number of ids, once per round.
 
@@ -35,13 +35,12 @@ from pyspark.sql import functions as F
 from loomline.llm.byte_pairs import SPLIT_PATTERN, parse_ranks
 from loomline.llm.corpus import shuffle_width
 
-BLOCK = 8
-WIDTH = 8
-CLASSES = 48
+BLOCK = 16
+WIDTH = 16
+CLASSES = 64
 UNITS = 1024  # ids the attention tells apart; rarer ones share the last few
 SHARED_UNITS = 64
-ROUNDS = 1
-STRETCH = 200  # characters of each document that a training round reads
+ROUNDS = 2
 LONGEST = 12.0
 BLOCKS_AT_ONCE = 256  # few enough to stay in the processor's cache
 CHUNK = 1 << 22  # characters of text whose words are looked up together
@@ -335,15 +334,14 @@ def subword_counts(texts: DataFrame, rank_file: bytes) -> np.ndarray:
 
 
 def train(texts: DataFrame, rank_file: bytes, rounds: int = ROUNDS) -> tuple[dict[str, np.ndarray], Layout]:
-    """Fit the model on a stretch of every text, another one in each round."""
+    """Fit the model on all blocks of every text, once in each round."""
     ranks = parse_ranks(rank_file)
     tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])] + [b"\xff"]
     layout = Layout.of(subword_counts(texts, rank_file), tokens)
     weights = first_weights(layout.priors)
     for turn in range(rounds):
-        start = F.pmod(F.xxhash64(F.lit(turn), "text"), F.greatest(F.length("text") - STRETCH, F.lit(0)) + 1) + 1
-        stretch = texts.where(F.length("text") > 0).select(F.substring("text", start, F.lit(STRETCH)).alias("text"))
-        moved = stretch.mapInArrow(_descent(weights, layout, rank_file, 0.02 / (1 + 2 * turn)), "place int, weight double, ids double")
+        descent = _descent(weights, layout, rank_file, 0.02 / (1 + 2 * turn))
+        moved = texts.select("text").mapInArrow(descent, "place int, weight double, ids double")
         means = moved.groupBy("place").agg(F.sum(F.col("weight") * F.col("ids")) / F.sum("ids")).collect()
         if means:
             flat = np.zeros(len(means), np.float32)

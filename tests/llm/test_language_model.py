@@ -75,3 +75,20 @@ def test_attention_beats_counts_on_held_out_texts(spark, rank_file):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     scores = lm.score_documents(docs, F.col("doc_id") % 7 != 2, rank_file).where("held_out").collect()
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores)
+
+
+def test_every_round_reads_whole_texts(spark, rank_file, monkeypatch):
+    texts = ["open the door " * 3000, "close the window", "", None]
+    read = spark.sparkContext.accumulator(0)
+
+    def only_reading(*_):
+        def characters(batches):
+            for batch in batches:
+                read.add(sum(len(text.as_py() or "") for text in batch.column(0)))
+            yield from ()
+
+        return characters
+
+    monkeypatch.setattr(lm, "_descent", only_reading)
+    lm.train(spark.createDataFrame([(text,) for text in texts], "text string"), rank_file, rounds=2)
+    assert read.value == 2 * sum(len(text or "") for text in texts)
