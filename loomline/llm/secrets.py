@@ -32,7 +32,9 @@ Finding = tuple[str, str, str, int]  # text before, candidate, text after, 1 if
 
 CANDIDATE = re.compile(
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"
-    r"|(?i:passw(?:or)?d|pwd|secret|token|api_?key)[ \t]{0,3}[=:][ \t]{0,3}[\"']?(?P<value>[^\s\"']{6,})"
+    # A name may go on before and after the telling word; a long name must not pass for a long run.
+    r"|(?:(?=[A-Za-z0-9+/_\-]{16})[A-Za-z0-9+/_\-]*?)?(?i:passw(?:or)?d|pwd|secret|token|api_?key)[A-Za-z0-9_\-]{0,64}"
+    r"[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?(?P<value>[^\s\"']{6,})"
     r"|[A-Za-z0-9+/_\-]{16,}={0,2}"
 )
 CONTEXT = 40
@@ -90,7 +92,7 @@ def finding_features(before: str, candidate: str, after: str) -> list[float]:
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
     counts = Counter(kinds)
     entropy = -sum(k / n * math.log2(k / n) for k in Counter(candidate).values())
-    beside = re.findall(r"[a-z0-9_]+", before.lower())[-3:]
+    beside = re.findall(r"[a-z0-9]+", before.lower())[-3:]
     return [
         n,
         changes / max(1, n - 1),
