@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # White space that separates words: space and the controls from tab to carriage return.
@@ -38,12 +39,28 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def sampled_ids(wanted: DataFrame, rows_per_class: int) -> tuple[list[Row], float]:
+    """At most ``rows_per_class`` of the (doc_id, label) rows of each class, and what a model's logit lacks.
+
+    A model fitted on the sample learns the sample's class ratio.  The second value,
+    added to its bias, gives it the ratio among all the rows.
+    """
+    counts = dict(wanted.groupBy("label").count().collect())
+    picked, shift = [], 0.0
+    for value, sign in ((0, -1), (1, 1)):
+        own = wanted.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class).collect()
+        if own:
+            shift += sign * math.log(counts[value] / len(own))
+        picked += own
+    return picked, shift
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, fold: Column, rows_per_class: int
-) -> list[tuple[str, int]]:
+) -> tuple[list[tuple[str, int]], float]:
     """At most ``rows_per_class`` (text, label) rows of each class from the documents where ``fold`` holds.
 
-    The rows with the smallest hash of their id are taken, so the sample is the
+    With them comes the correction of the bias that ``sampled_ids`` gives.  The rows with the smallest hash of their id are taken, so the sample is the
     same on every run.  Documents without a text, id or label are left out.
     The ids are picked before texts are read.
     """
@@ -53,16 +70,9 @@ def labelled_sample(
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
     )
-    picked = []
-    for value in (0, 1):
-        picked += (
-            wanted.where(F.col("label") == value)
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(rows_per_class)
-            .collect()
-        )
+    picked, shift = sampled_ids(wanted, rows_per_class)
     if not picked:
-        return []
+        return [], shift
     few = docs.sparkSession.createDataFrame(picked, "doc_id bigint, label int")
     rows = (
         docs.where(F.col("text").isNotNull())
@@ -71,4 +81,4 @@ def labelled_sample(
         .select("text", "label", "doc_id")
         .collect()
     )
-    return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.doc_id, r.text))]
+    return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.doc_id, r.text))], shift

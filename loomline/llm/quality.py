@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomline.llm.corpus import WORD_GAP, whole_text
+from loomline.llm.corpus import WORD_GAP, sampled_ids, whole_text
 from loomline.llm.forest import Node, grow_forest
 
 SAMPLE_PER_CLASS = 2500
@@ -138,19 +138,15 @@ def train(
 def fit_quality(
     docs: DataFrame, labels: DataFrame, fold: Column | None = None, rows_per_class: int = SAMPLE_PER_CLASS
 ) -> RuleModel:
-    """Train on the statistics of at most ``rows_per_class`` labelled documents of each class where ``fold`` holds."""
+    """Train on the statistics of at most ``rows_per_class`` labelled documents of each class where ``fold`` holds.
+
+    The bias is then set for the share of good documents among all labelled ones.
+    """
     wanted = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     if fold is not None:
         wanted = wanted.where(fold)
-    wanted = wanted.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    picked = [
-        row
-        for value in (0, 1)
-        for row in wanted.where(F.col("quality") == value)
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows_per_class)
-        .collect()
-    ]
+    wanted = wanted.groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
+    picked, shift = sampled_ids(wanted, rows_per_class)
     statistics = text_statistics(whole_text())
     names = list(statistics)
     if not picked:
@@ -164,7 +160,9 @@ def fit_quality(
     )
     rows.sort(key=tuple)
     table = np.array([row[2:] for row in rows], float).reshape(-1, len(names))
-    return train(table, np.array([row.quality for row in rows], float), names)
+    model = train(table, np.array([row.quality for row in rows], float), names)
+    model.bias += shift
+    return model
 
 
 def quality_scores(docs: DataFrame, model: RuleModel) -> DataFrame:

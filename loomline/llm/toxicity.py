@@ -157,8 +157,14 @@ def train(
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, fold: Column | None = None, rows_per_class: int = SAMPLE_PER_CLASS
 ) -> ToxicityModel:
-    """Train on at most ``rows_per_class`` documents of each class where ``fold`` holds."""
-    return train(labelled_sample(docs, labels, "toxic", F.lit(True) if fold is None else fold, rows_per_class))
+    """Train on at most ``rows_per_class`` documents of each class where ``fold`` holds.
+
+    The bias is then set for the share of toxic documents among all labelled ones.
+    """
+    rows, shift = labelled_sample(docs, labels, "toxic", F.lit(True) if fold is None else fold, rows_per_class)
+    model = train(rows)
+    model.bias += shift
+    return model
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:

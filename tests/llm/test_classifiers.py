@@ -1,5 +1,6 @@
 """Toxicity and quality models on held-out made-up texts, and their answers for odd ones."""
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -58,6 +59,20 @@ def test_quality_rules_hold_on_texts_not_learned_from(spark):
     assert model.describe()
 
 
+def test_the_size_of_the_sample_leaves_the_class_ratio_alone(spark):
+    """Texts that tell nothing get the share of their class among all labelled ones."""
+    docs = spark.createDataFrame([(i, "the same text", int(i % 10 == 0)) for i in range(400)], "doc_id long, text string, label int")
+    labels = docs.select("doc_id", F.col("label").alias("toxic"), (1 - F.col("label")).alias("quality"))
+    one = docs.limit(1)
+    for rows_per_class in (20, 1000):
+        model = quality.fit_quality(docs, labels, rows_per_class=rows_per_class)
+        assert abs(quality.quality_scores(one, model).first().score - 0.9) < 0.02
+    shift = toxicity.labelled_sample(docs, labels, "toxic", F.lit(True), 20)[1]
+    few, rows = toxicity.fit_toxicity(docs, labels, rows_per_class=20), [("the same text", i % 2) for i in range(40)]
+    assert abs(shift - math.log(40 / 360)) < 1e-9
+    assert abs(few.bias - toxicity.train(rows).bias - shift) < 0.2
+
+
 def test_odd_texts_get_a_quality_score(odd_docs, odd_texts, no_docs, spark):
     labels = spark.createDataFrame([(1, 0), (5, 1), (6, None), (None, 1)], "doc_id long, quality int")
     model = quality.fit_quality(odd_docs, labels)
