@@ -5,8 +5,9 @@ benchmark item.  Passages become TF-IDF vectors over the benchmark's telling wor
 all but the very common ones, and in any case the rarest few of each item.
 A randomised singular value decomposition over all passages gives a small latent
 space: each task multiplies its passages with a sketch and the products are
-summed by Spark.  Passages near an item in that space are candidates.  A candidate
-counts when its longest common subsequence with the item covers enough of the
+summed by Spark.  For the search, items are grouped by length and each group has passages
+of its own size.  A passage is a candidate when it covers enough of an item's vector in
+the latent space, whatever else it holds.  A candidate counts when its longest common subsequence with the item covers enough of the
 item's words, and enough of its answer, the item's last sentence.  Texts that drop,
 add or replace a few words are thus found as well.
 
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 
 PUNCTUATION = b".,;:!?\"'()[]{}*#$%&|"
 LATENT_DIMENSIONS = 128
-LEAST_COSINE = 0.6
+LEAST_COVERED = 0.3  # of an item's latent vector; the space is approximate, so this stays well under LEAST_COMMON
+LENGTH_RATIO = 1.5  # between the longest and the shortest item that share passages
 LEAST_COMMON = 0.6
 LEAST_ANSWER = 0.5
 ITEMS_PER_PASS = 5_000
@@ -80,12 +82,21 @@ class Benchmark:
         out.terms = {word: i for i, word in enumerate(sorted(kept))}
         return out
 
-    def vectors(self, weights: np.ndarray) -> np.ndarray:
+    def by_length(self) -> list[np.ndarray]:
+        """The places of the items, in groups of like length."""
+        groups: list[list[int]] = []
+        for place in sorted(range(len(self.words)), key=lambda i: len(self.words[i])):
+            if not groups or len(self.words[place]) > LENGTH_RATIO * len(self.words[groups[-1][0]]):
+                groups.append([])
+            groups[-1].append(place)
+        return [np.array(group) for group in groups]
+
+    def vectors(self, weights: np.ndarray, scaled: bool = True) -> np.ndarray:
         out = np.zeros((len(self.words), len(self.terms)), np.float32)
         for row, item in zip(out, self.words, strict=True):
             for word, count in Counter(w for w in item if w in self.terms).items():
                 row[self.terms[word]] = (1 + np.log(count)) * weights[self.terms[word]]
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9) if scaled else out
 
     def places(self, words: list[list[bytes]], size: int) -> np.ndarray:
         """The terms among the words of several texts, joined; -1 for other words."""
@@ -123,22 +134,29 @@ def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
                 start, words, size = place + 1, [], 0
 
 
-def _passages(bench: Benchmark, batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[Passages]:
+def _passages(
+    bench: Benchmark, batches: Iterator[pa.RecordBatch], strides: list[int], column: int = 0
+) -> Iterator[list[Passages]]:
+    """For each run of texts, its passages at each of the strides."""
     for batch, start, words in _texts(batches, column):
         sizes = np.array([len(own) for own in words])
         terms = bench.places(words, int(sizes.sum()))
-        counts = np.where(sizes > 0, np.maximum(1, -(-sizes // bench.stride) - 1), 0)
-        firsts = np.cumsum(counts) - counts
         at = np.flatnonzero(terms >= 0)
         ends = np.cumsum(sizes)
         text = np.searchsorted(ends, at, side="right")
-        place = (at - ends[text] + sizes[text]) // bench.stride
-        later, earlier = place < counts[text], place > 0
-        passage = np.concatenate([(firsts[text] + place)[later], (firsts[text] + place - 1)[earlier]])
-        term = np.concatenate([terms[at[later]], terms[at[earlier]]])
-        found, times = np.unique(passage * len(bench.terms) + term, return_counts=True)
-        passage, term = np.divmod(found, max(1, len(bench.terms)))
-        yield Passages(batch, start, words, firsts, int(counts.sum()), passage, term, times)
+        offset = at - ends[text] + sizes[text]
+        parts = []
+        for stride in strides:
+            counts = np.where(sizes > 0, np.maximum(1, -(-sizes // stride) - 1), 0)
+            firsts = np.cumsum(counts) - counts
+            place = offset // stride
+            later, earlier = place < counts[text], place > 0
+            passage = np.concatenate([(firsts[text] + place)[later], (firsts[text] + place - 1)[earlier]])
+            term = np.concatenate([terms[at[later]], terms[at[earlier]]])
+            found, times = np.unique(passage * len(bench.terms) + term, return_counts=True)
+            passage, term = np.divmod(found, max(1, len(bench.terms)))
+            parts.append(Passages(batch, start, words, firsts, int(counts.sum()), passage, term, times))
+        yield parts
 
 
 def read_benchmark(items: DataFrame) -> list[Benchmark]:
@@ -156,9 +174,14 @@ def read_benchmark(items: DataFrame) -> list[Benchmark]:
     return groups
 
 
+def _values(part: Passages, weights: np.ndarray) -> np.ndarray:
+    """TF-IDF values of a part's terms."""
+    return ((1 + np.log(part.times)) * weights[part.term]).astype(np.float32)
+
+
 def _weighted(part: Passages, weights: np.ndarray) -> np.ndarray:
     """TF-IDF values of a part's terms, each passage scaled to length one."""
-    values = (1 + np.log(part.times)) * weights[part.term]
+    values = _values(part, weights)
     lengths = np.sqrt(np.bincount(part.passage, values**2, part.total))
     return (values / np.maximum(lengths[part.passage], 1e-9)).astype(np.float32)
 
@@ -211,7 +234,7 @@ def latent_space(texts: DataFrame, bench: Benchmark, weights: np.ndarray, dimens
     sketch = np.random.default_rng(seed).normal(size=(len(bench.terms), width)).astype(np.float32)
 
     def multiply(batches: Iterator[pa.RecordBatch], out: np.ndarray) -> None:
-        for part in _passages(bench, batches):
+        for (part,) in _passages(bench, batches, [bench.stride]):
             values = _weighted(part, weights)
             filled, products = _products(part, values, sketch)
             out[-1] += len(filled)
@@ -228,7 +251,7 @@ def latent_space(texts: DataFrame, bench: Benchmark, weights: np.ndarray, dimens
 
 
 def contaminated_documents(
-    docs: DataFrame, items: DataFrame, dimensions: int = LATENT_DIMENSIONS, least_cosine: float = LEAST_COSINE
+    docs: DataFrame, items: DataFrame, dimensions: int = LATENT_DIMENSIONS, least_covered: float = LEAST_COVERED
 ) -> DataFrame:
     """(doc_id, item_id, first_word, cosine, common, answer): the best passage for each document and item that match.
 
@@ -245,37 +268,53 @@ def contaminated_documents(
         telling = bench.telling(counts, counts[-1])
         weights = np.log((counts[-1] + 2) / (np.array([counts[bench.terms[w]] for w in telling.terms]) + 1)).astype(np.float32)
         bench, basis = telling, latent_space(texts, telling, weights, dimensions)
-        found = found.union(docs.select("doc_id", "text").mapInArrow(_matcher(bench, weights, basis, least_cosine), schema))
+        found = found.union(docs.select("doc_id", "text").mapInArrow(_matcher(bench, weights, basis, least_covered), schema))
     best = F.max_by(
         F.struct("first_word", "cosine", "common", "answer"), F.struct("common", "answer", "cosine", -F.col("first_word"))
     )
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
-def _matcher(bench: Benchmark, weights: np.ndarray, basis: np.ndarray, least_cosine: float):
+def _matcher(bench: Benchmark, weights: np.ndarray, basis: np.ndarray, least_covered: float):
     """A function for tasks that gives the confirmed matches of their texts."""
 
-    def unit(rows: np.ndarray) -> np.ndarray:
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-
-    items = unit(bench.vectors(weights) @ basis).T
+    def lengths(rows: np.ndarray) -> np.ndarray:
+        return np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+
+    latent = bench.vectors(weights, scaled=False) @ basis
+    groups = [(max(len(bench.words[i]) for i in group), group, latent[group]) for group in bench.by_length()]
+    distinct = [frozenset(item) for item in bench.words]
+
+    def confirmed(part: Passages, stride: int, group: np.ndarray, items: np.ndarray) -> Iterator[tuple]:
+        filled, products = _products(part, _values(part, weights), basis)
+        sizes = lengths(items).T
+        wanted = (items.T / sizes**2).astype(np.float32)
+        for start in range(0, len(filled), PASSAGES_AT_ONCE):
+            own = products[start : start + PASSAGES_AT_ONCE]
+            covered, norms = own @ wanted, lengths(own)
+            last = None
+            for row, column in np.argwhere(covered >= least_covered).tolist():
+                if row != last:
+                    last, passage = row, filled[start + row]
+                    text = int(np.searchsorted(part.firsts, passage, side="right")) - 1
+                    first = int(passage - part.firsts[text]) * stride
+                    window = part.words[text][first : first + 2 * stride]
+                    held = frozenset(window)
+                item = int(group[column])
+                size = len(bench.words[item])
+                # Each word that the passage lacks is missing from the common subsequence too.
+                if size - len(distinct[item] - held) < LEAST_COMMON * size:
+                    continue
+                common = common_words(bench.words[item], window) / size
+                answer = common_words(bench.answers[item], window) / len(bench.answers[item])
+                if common >= LEAST_COMMON and answer >= LEAST_ANSWER:
+                    cosine = float(covered[row, column] * sizes[0, column] / norms[row, 0])
+                    yield part.batch.column(0)[part.start + text].as_py(), bench.ids[item], first, cosine, common, answer
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _passages(bench, batches, 1):
-            filled, products = _products(part, _weighted(part, weights), basis)
-            rows = []
-            for start in range(0, len(filled), PASSAGES_AT_ONCE):
-                cosines = unit(products[start : start + PASSAGES_AT_ONCE]) @ items
-                for row, item in np.argwhere(cosines >= least_cosine).tolist():
-                    passage = filled[start + row]
-                    text = int(np.searchsorted(part.firsts, passage, side="right")) - 1
-                    first = int(passage - part.firsts[text]) * bench.stride
-                    window = part.words[text][first : first + 2 * bench.stride]
-                    common = common_words(bench.words[item], window) / len(bench.words[item])
-                    answer = common_words(bench.answers[item], window) / len(bench.answers[item])
-                    if common >= LEAST_COMMON and answer >= LEAST_ANSWER:
-                        doc_id = part.batch.column(0)[part.start + text].as_py()
-                        rows.append((doc_id, bench.ids[item], first, float(cosines[row, item]), common, answer))
+        for parts in _passages(bench, batches, [stride for stride, _, _ in groups], 1):
+            part = parts[0]
+            rows = [row for own, group in zip(parts, groups, strict=True) for row in confirmed(own, *group)]
             names = ["doc_id", "item_id", "first_word", "cosine", "common", "answer"]
             kinds = [part.batch.schema.field(0).type, pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]
             columns = list(zip(*rows, strict=True)) or [()] * 6

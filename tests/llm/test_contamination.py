@@ -40,6 +40,17 @@ def test_whole_and_reworded_items_are_found_and_clean_texts_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in found} == wanted
 
 
+def test_every_item_of_mixed_lengths_is_found_alone_and_among_others(spark):
+    rng = random.Random(5)
+    items = [(i, prose(5000 + i, rng.choice([10, 15, 25, 60, 150]))) for i in range(600)]
+    docs = [(i, f"{prose(i, 200)} {text} {prose(9000 + i, 200)}") for i, text in items]
+    docs.append((1000, " ".join(text for _, text in items)))
+    found = contamination.contaminated_documents(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} >= {(k, i) for i, _ in items for k in (i, 1000)}
+
+
 def test_odd_documents_and_items(odd_docs, no_docs, spark):
     items = spark.createDataFrame(
         [(1, prose(2, 80), "x"), (1, prose(2, 80), "x"), (2, None, "x"), (3, " ... ", "x"), (None, "short", "x")],
