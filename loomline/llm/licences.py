@@ -4,9 +4,9 @@ A sparse softmax over single words and word pairs is trained on known notices,
 each also cut short in several ways, against everyday wording that shares their
 words.  Its lasso penalty leaves a few dozen weighted words and pairs, a small table.
 
-Every paragraph (line) of every text is read.  Paragraphs that hold one of the few
-words without which no known notice does are taken apart into words and pairs, joined with the table and summed per
-family.  A paragraph whose most likely family stays below a threshold, set on
+Every paragraph (line) of every text is taken apart into words and pairs.  Where their
+weights could make a family likely enough, or the paragraph holds one of the few words
+without which no known notice does, they are joined with the table and summed per family.  A paragraph whose most likely family stays below a threshold, set on
 wording kept out of training, is of unknown licence.  A prediction must also be
 confirmed: enough of the paragraph's or the template's words must be common to both.
 
@@ -162,9 +162,21 @@ def sign_words(least_length: int = 7) -> list[str]:
     return signs
 
 
+def _one_spelling(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
+def most_likely(model: LicenceModel, terms: Column) -> Column:
+    """A bound that the log-odds of every family against wording that is no notice stay under."""
+    other = model.bias[-1]
+    gains = {term: max(w - own[-1] for w in own[:-1]) for term, own in model.weights.items()}
+    table = F.create_map(*[F.lit(x) for term, gain in sorted(gains.items()) if gain > 0 for x in (term, gain)])
+    return F.aggregate(terms, F.lit(max(model.bias[:-1]) - other), lambda total, term: total + F.coalesce(table[term], F.lit(0.0)))
+
+
 def notice_words(paragraph: Column) -> Column:
     """The paragraph's lower-cased words, without full stops at their ends."""
-    words = F.split(F.lower(F.regexp_replace(paragraph, "_", " ")), NOT_A_WORD)
+    words = F.split(F.translate(_one_spelling(paragraph), "_", " "), NOT_A_WORD)
     return F.filter(F.transform(words, lambda w: F.btrim(w, F.lit("."))), lambda w: w != "")
 
 
@@ -174,25 +186,27 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
     ``paragraph`` counts the text's lines from 0.  ``family`` is ``unknown`` where a
     paragraph reads like a notice but no family is likely enough or confirmed;
     ``shared`` is the largest share of words common with one of the family's templates.
+    Common words alone, such as "the" and "of", make no unlikely paragraph a notice.
     """
     model = model or train()
     spark = docs.sparkSession
     families = model.families
     signs = sign_words()
 
-    def has_sign(text: str) -> Column:
-        return reduce(Column.__or__, [F.lower(text).contains(sign) for sign in signs])
-
-    lines = docs.where(has_sign("text")).select(
+    lines = docs.where(F.col("text").isNotNull()).select(
         "doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "notice")
     )
-    marked = lines.where(has_sign("notice")).select(
+    read = lines.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "paragraph", "notice", notice_words(F.col("notice")).alias("words")
     )
     pairs = F.transform(
         F.sequence(F.lit(1), F.size("words") - 1), lambda i: F.concat_ws(" ", F.get("words", i - 1), F.get("words", i))
     )
-    terms = F.array_distinct(F.concat("words", F.when(F.size("words") > 1, pairs).otherwise(F.array().cast("array<string>"))))
+    terms = F.concat("words", F.when(F.size("words") > 1, pairs).otherwise(F.array().cast("array<string>")))
+    known = F.array_intersect(terms, F.array(*map(F.lit, sorted(model.weights))))
+    has_sign = reduce(Column.__or__, [_one_spelling(F.col("notice")).contains(sign) for sign in signs])
+    least = float(np.log(model.threshold / (1 - model.threshold))) - 1e-6
+    marked = read.withColumn("terms", known).where(has_sign | (most_likely(model, F.col("terms")) >= least))
     # The table of weights is as small as the notices above; it does not grow with the documents.
     table = F.broadcast(_weight_table(spark, model))
     logits = [
@@ -200,7 +214,7 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
         for k, bias in enumerate(model.bias)
     ]
     scored = (
-        marked.withColumn("term", F.explode(terms))
+        marked.withColumn("term", F.explode("terms"))
         .join(table, "term")
         .groupBy("doc_id", "paragraph", "row")
         .agg(F.first("notice").alias("notice"), F.first("words").alias("words"), *logits)
