@@ -8,6 +8,8 @@ import string
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from loomline.session import fresh_folder
+
 # White space that separates words: space and the controls from tab to carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
@@ -34,6 +36,13 @@ def id_remainder(divisor: int, column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(column).cast("string")) % divisor, F.lit(0)).cast("int")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a table to the shared checkpoint folder and read back, so that later steps start from it."""
+    folder = fresh_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions the session shuffles into."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

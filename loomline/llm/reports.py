@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomline.llm import byte_pairs, contamination, language_model, licences, near_duplicates, neighbours, quality
-from loomline.llm import repeats, secrets, toxicity
+from loomline.llm import byte_pairs, contamination, frequent_lines, language_model, licences, near_duplicates
+from loomline.llm import neighbours, quality, repeats, secrets, toxicity, word_runs
 from loomline.llm.corpus import id_remainder, read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -105,3 +105,35 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in the documents, by position, with a digest in place of the value."""
     found = secrets.find_secrets(read_table(spark, folder, "documents"))
     return found.select("doc_id", "start", "end", "score", F.sha2("value", 256).alias("value_sha256"))
+
+
+def frequent_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document ten or more documents share, and a digest of the rest."""
+    kept = frequent_lines.without_frequent_lines(read_table(spark, folder, "documents"), least_documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """For each row of ``docs`` its periodic runs: their number, the one with most rounds, and digests.
+
+    Of runs with equally many rounds the first, and then the one of the shortest period, is reported.
+    """
+    found = word_runs.periodic_runs(docs)
+
+    def longer(top: Column, run: Column) -> Column:
+        return F.when(run["length"] * top["period"] > top["length"] * run["period"], run).otherwise(top)
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), longer)
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
