@@ -8,10 +8,11 @@ folder and recovers its partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -45,18 +46,18 @@ def ensure_partitioned_table(spark: SparkSession, df: DataFrame, table: str, pat
     """Create a Parquet table partitioned by ``by`` at ``path`` if missing, and see its existing partitions."""
     if not spark.catalog.tableExists(table):
         spark.sql(f"CREATE TABLE {table} ({_ddl(df)}) USING parquet PARTITIONED BY ({by}) LOCATION '{path}'")
-    if _exists(spark, path):
+    if path_exists(spark, path):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
 @contextmanager
-def _session_setting(spark: SparkSession, key: str, value: str):
+def session_setting(spark: SparkSession, key: str, value: str):
     previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -68,6 +69,12 @@ def _session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, previous)
 
 
+def partition_of(path: str, by: str) -> date | None:
+    """The date that a data file's folder names as its partition value."""
+    value = path.split(f"/{by}=")[1].split("/")[0]
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
+
+
 def replace_partitions(
     rows: DataFrame,
     table: str,
@@ -85,17 +92,23 @@ def replace_partitions(
     its rows.  Running again with the same input gives the same table, so a
     run stopped half-way is repaired by rerunning it.  Returns the scope values
     that were emptied.
+
+    ``rows`` are computed once: a partition got none if its old files are still there after the write.
     """
     spark = rows.sparkSession
     ordered = rows.select(*column_order)
     ensure_partitioned_table(spark, ordered, table, path, by)
-    # Partition values the run owns but gives no rows (a short list: one per day).
-    emptied = _emptied(scope, ordered, by)
-    table_order = spark.table(table).columns
-    with _session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    stored = spark.table(table)
+    table_order = stored.columns
+    old_files = set(stored.inputFiles())
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         # Rows are clustered by partition value and split where a day is large,
         # so each day is written by few tasks in few files.
         ordered.hint("rebalance", by).select(*table_order).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+    kept = {partition_of(f, by) for f in old_files.intersection(spark.table(table).inputFiles())} if old_files else set()
+    # Partition values the run owns but gave no rows (a short list: at most one per day).
+    emptied = [r[0] for r in scope.where(value_in(by, kept)).select(by).distinct().collect()] if kept else []
     other = [c for c in table_order if c != by]
     empty_select = ", ".join(f"CAST(NULL AS {ordered.schema[c].dataType.simpleString()}) AS `{c}`" for c in other)
     for value in emptied:
@@ -105,8 +118,8 @@ def replace_partitions(
     return emptied
 
 
-def _emptied(scope: DataFrame, rows: DataFrame, by: str) -> list:
-    owned = scope.select(by).distinct()
-    filled = rows.select(by).distinct()
-    joined = owned.join(filled, owned[by].eqNullSafe(filled[by]), how="left_anti")
-    return [r[0] for r in joined.collect()]
+def value_in(column: str, values: Iterable[date | None]) -> Column:
+    """Whether ``column`` has one of the values, of which one may be NULL; prunes partitions."""
+    values = set(values)
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else F.coalesce(known, F.lit(False))
