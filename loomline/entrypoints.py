@@ -9,12 +9,15 @@ any source.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loomline import session
 from loomline.plans import approximate, as_of, baskets, customers, inventory, marts, products, promotions, quality
-from loomline.plans import sales, staff
+from loomline.plans import reach, sales, staff
 from loomline.plans.star import Star
+from loomline.sinks import filter_layout, tables
 from loomline.sources.raw import read_feed
 
 
@@ -434,8 +437,16 @@ def store_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.store_feed_gaps(bronze.transactions, bronze.stores)
 
 
+def _stored_report(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Table and path that belong to one report on one folder of feeds, the same in every run."""
+    layer = f"reports_{crc32(tables_dir.encode()):08x}"
+    root = f"{session.checkpoint_root(spark)}/{layer}"
+    tables.ensure_layer(spark, layer, root)
+    return f"{layer}.{name}", f"{root}/{name}"
+
+
 def rejected_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that the fact leaves out for an unknown id, stored as a table under the shared checkpoint root."""
+    """Lines that the fact leaves out for an unknown id; each run overwrites the stored table."""
     star = _star(spark, tables_dir)
     known = {
         "product_id": star.bronze.products,
@@ -443,6 +454,42 @@ def rejected_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
         "store_id": star.bronze.stores,
         "customer_id": star.bronze.customers,
     }
-    folder = session.fresh_folder(spark, "rejected-lines")
-    quality.rejected_lines(star.bronze.transactions, known).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    rejected = quality.rejected_lines(star.bronze.transactions, known)
+    return tables.overwrite_table(rejected, *_stored_report(spark, tables_dir, "rejected_lines"))
+
+
+# Lost sales, customer behaviour and lasting changes
+
+
+def stockout_lost_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star, snapshots = _star(spark, tables_dir), read_feed(spark, tables_dir, "inventory_snapshots")
+    return inventory.stockout_lost_sales(star.fact, snapshots, star.bronze.stores, star.bronze.products)
+
+
+def promotion_customer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers reached by each promotion, from daily summaries that this run stores."""
+    star = _star(spark, tables_dir, with_discounts=True)
+    sketches = reach.customer_sketches(star.fact, star.dim_stores, star.dim_products)
+    stored = tables.overwrite_table(sketches, *_stored_report(spark, tables_dir, "daily_customers"))
+    return reach.promotion_customer_reach(stored, star.dim_discounts)
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from loomline.plans import purchase_sequences as sequences
+
+    star = _star(spark, tables_dir)
+    return sequences.purchase_sequences(star.fact, star.dim_products)
+
+
+def store_sales_level_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from loomline.plans import level_breaks
+
+    return level_breaks.store_sales_level_breaks(_star(spark, tables_dir).fact)
+
+
+def fact_filter_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a copy of the fact for filters on store, product or day; report how many files each reads."""
+    columns = ["store_id", "product_id", "transaction_date"]
+    table, path = _stored_report(spark, tables_dir, "fact_for_filters")
+    filter_layout.store_for_filters(_star(spark, tables_dir).fact.checkpoint(), columns, table, path)
+    return filter_layout.files_read(spark, table, columns)

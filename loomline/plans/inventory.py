@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomline.functions import columns as C
@@ -21,6 +21,7 @@ from loomline.operators.keys import keep_referenced
 COUNT_COLUMNS = ["store_id", "product_id", "snapshot_date", "units_on_hand"]
 COVER_AS_OF = date(2025, 7, 1)
 COVER_DAYS = 90
+LOOK_BACK_DAYS = 90
 
 
 def _counts(snapshots: DataFrame, **dimensions: DataFrame) -> DataFrame:
@@ -106,3 +107,82 @@ def inventory_trend_monthly(snapshots: DataFrame, dim_stores: DataFrame, dim_pro
     follows = F.lag("month").over(earlier) == F.add_months("month", -1)
     change = F.col("units_on_hand") - F.lag("units_on_hand").over(earlier)
     return months.withColumn("units_change", F.when(follows, change))
+
+
+def stock_outs(counts: DataFrame) -> DataFrame:
+    """Runs of counts at or under zero per store and product: (store_id, product_id, out_from, out_to).
+
+    A run ends the day before the next count, or with the latest count of all if none follows.
+    """
+    item = Window.partitionBy("store_id", "product_id").orderBy("snapshot_date")
+    in_stock = (F.col("units_on_hand") > 0).cast("int")
+    return (
+        counts.withColumn("run", F.sum(in_stock).over(item))
+        .withColumn("next_count", F.lead("snapshot_date").over(item))
+        .where(F.col("units_on_hand") <= 0)
+        .groupBy("store_id", "product_id", "run")
+        .agg(F.min("snapshot_date").alias("out_from"), F.max_by("next_count", "snapshot_date").alias("next_count"))
+        .select(
+            "store_id",
+            "product_id",
+            "out_from",
+            F.coalesce(F.date_sub("next_count", 1), counts.agg(F.max("snapshot_date")).scalar()).alias("out_to"),
+        )
+    )
+
+
+def stockout_lost_sales(
+    fact: DataFrame, snapshots: DataFrame, dim_stores: DataFrame, dim_products: DataFrame, days: int = LOOK_BACK_DAYS
+) -> DataFrame:
+    """Units that each stock-out kept a store from selling, at the rate of the ``days`` days before it.
+
+    Units sold in a period are the difference of two running totals of the product in the store, so
+    sales and periods are sorted once instead of being paired.  ``lost_units`` is NULL when the
+    earlier days reach back before the first sale of all.
+    """
+    known = _counts(snapshots, store_id=dim_stores, product_id=dim_products)
+    counts = known.groupBy("store_id", "product_id", "snapshot_date").agg(F.max("units_on_hand").alias("units_on_hand")).checkpoint()
+    sold = (
+        fact.where(F.col("transaction_date").isNotNull())
+        .groupBy("store_id", "product_id", F.col("transaction_date").alias("day"))
+        .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+        .checkpoint()
+    )
+
+    def total(day: Column, before: int, during: int) -> Column:
+        """The running total on ``day`` counts this often in the units before and during the stock-out."""
+        return F.struct(day.alias("day"), F.lit(before).alias("before"), F.lit(during).alias("during"))
+
+    totals = F.array(
+        total(F.date_sub("out_from", days + 1), -1, 0),
+        total(F.date_sub("out_from", 1), 1, -1),
+        total(F.col("out_to"), 0, 1),
+    )
+    wanted = stock_outs(counts).select("*", F.explode(totals).alias("total")).select("*", "total.*").drop("total")
+    item = Window.partitionBy("store_id", "product_id").orderBy("day")
+    so_far = F.coalesce(F.sum("units").over(item), F.lit(0))
+    periods = (
+        wanted.unionByName(sold, allowMissingColumns=True)
+        .withColumn("so_far", so_far)
+        .where(F.col("out_from").isNotNull())
+        .groupBy("store_id", "product_id", "out_from", "out_to")
+        .agg(
+            F.sum(F.col("so_far") * F.col("before")).alias("units_before"),
+            F.sum(F.col("so_far") * F.col("during")).alias("units_during"),
+        )
+        .withColumn("days_out", F.date_diff("out_to", "out_from") + 1)
+    )
+    expected = F.col("units_before") * F.col("days_out") / days
+    first_sale = sold.agg(F.min("day")).scalar()
+    return periods.select(
+        "store_id",
+        "product_id",
+        "out_from",
+        "out_to",
+        "days_out",
+        "units_before",
+        "units_during",
+        F.when(
+            F.col("out_from") >= F.date_add(first_sale, days), F.greatest(expected - F.col("units_during"), F.lit(0.0))
+        ).alias("lost_units"),
+    )

@@ -17,20 +17,20 @@ def top_products_by_category(fact: DataFrame, dim_products: DataFrame, k: int =
     """Products whose net units rank within the top ``k`` of their category (ties may add rows).
 
     The rank is 1 + the number of products of the category with strictly more
-    units.
+    units; unknown units (all quantities NULL) are fewer than any number.
     """
     per_product = fact.groupBy("product_id").agg(
         F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("line_count")
     )
     grouped = per_product.join(dim_products.select("product_id", "category"), on="product_id", how="left")
-    ranked = count_ahead(grouped, "units", by=["category"], descending=True, out="__ahead")
+    ranked = count_ahead(grouped, "units", by=["category"], descending=True, out="__ahead", out_nonnull="__known")
     return (
         ranked.select(
             "category",
             "product_id",
             "units",
             "line_count",
-            (F.lit(1) + F.coalesce(F.col("__ahead"), F.lit(0))).cast("int").alias("units_rank"),
+            (F.lit(1) + F.coalesce("__ahead", "__known")).cast("int").alias("units_rank"),
         )
         .where(F.col("units_rank") <= k)
     )

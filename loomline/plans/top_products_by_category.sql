@@ -5,6 +5,6 @@ WITH per AS (
 ranked AS (
     SELECT category, product_id, units, line_count,
            CAST(1 + (SELECT count(*) FROM per o WHERE o.category IS NOT DISTINCT FROM per.category
-                                                 AND o.units > per.units) AS INTEGER) AS units_rank
+                                                 AND (o.units > per.units OR (per.units IS NULL AND o.units IS NOT NULL))) AS INTEGER) AS units_rank
     FROM per)
 SELECT * FROM ranked WHERE units_rank <= 10

@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 
 def ensure_layer(spark: SparkSession, layer: str, location: str) -> None:
@@ -69,10 +71,18 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, previous)
 
 
-def partition_of(path: str, by: str) -> date | None:
-    """The date that a data file's folder names as its partition value."""
-    value = path.split(f"/{by}=")[1].split("/")[0]
-    return None if value == "__HIVE_DEFAULT_PARTITION__" else date.fromisoformat(value)
+def partition_of(path: str, by: str, dates: bool = True) -> date | str | None:
+    """The partition value, a date or a text, that a data file's folder names."""
+    value = unquote(path.split(f"/{by}=")[1].split("/")[0])
+    if value == "__HIVE_DEFAULT_PARTITION__":
+        return None
+    return date.fromisoformat(value) if dates else value
+
+
+def _literal(value: date | str | None) -> str:
+    if value is None:
+        return "NULL"
+    return f"DATE'{value.isoformat()}'" if isinstance(value, date) else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def replace_partitions(
@@ -83,7 +93,7 @@ def replace_partitions(
     scope: DataFrame,
     column_order: Sequence[str],
 ) -> list:
-    """Reload a date-partitioned table: replace every partition in ``scope``.
+    """Reload a table partitioned by a date or a text: replace every partition in ``scope``.
 
     ``rows`` are the new rows; ``scope`` holds the partition values the run
     owns (one column named ``by``, NULL allowed).  Partitions of ``scope`` that
@@ -106,19 +116,20 @@ def replace_partitions(
         # so each day is written by few tasks in few files.
         ordered.hint("rebalance", by).select(*table_order).write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
-    kept = {partition_of(f, by) for f in old_files.intersection(spark.table(table).inputFiles())} if old_files else set()
+    untouched = old_files.intersection(spark.table(table).inputFiles()) if old_files else ()
+    dates = isinstance(stored.schema[by].dataType, DateType)
+    kept = {partition_of(f, by, dates) for f in untouched}
     # Partition values the run owns but gave no rows (a short list: at most one per day).
     emptied = [r[0] for r in scope.where(value_in(by, kept)).select(by).distinct().collect()] if kept else []
     other = [c for c in table_order if c != by]
     empty_select = ", ".join(f"CAST(NULL AS {ordered.schema[c].dataType.simpleString()}) AS `{c}`" for c in other)
     for value in emptied:
-        literal = "NULL" if value is None else f"DATE'{value.isoformat()}'"
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({by} = {literal}) SELECT {empty_select} WHERE false")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({by} = {_literal(value)}) SELECT {empty_select} WHERE false")
     spark.catalog.refreshTable(table)
     return emptied
 
 
-def value_in(column: str, values: Iterable[date | None]) -> Column:
+def value_in(column: str, values: Iterable[date | str | None]) -> Column:
     """Whether ``column`` has one of the values, of which one may be NULL; prunes partitions."""
     values = set(values)
     known = F.col(column).isin([v for v in values if v is not None])
