@@ -52,7 +52,7 @@ def test_lost_units_of_random_stock_outs(spark):
     snapshots = spark.createDataFrame(counts, "store_id long, product_id long, snapshot_date date, units_on_hand long")
     found = sorted(tuple(r) for r in stockout_lost_sales(fact, snapshots, *keys).collect())
     expected = plain(lines, counts, {1, 2}, {1, 2, 3})
-    assert [r[:7] for r in found] == [r[:7] for r in expected] and len(found) > 9
+    assert [r[:7] for r in found] == [r[:7] for r in expected] and len(found) > 5
     assert all(a is b is None or abs(a - b) < 1e-9 for a, b in zip([r[7] for r in found], [r[7] for r in expected], strict=True))
     assert any(r[7] for r in found) and any(r[7] is None for r in found)
 

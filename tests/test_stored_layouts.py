@@ -10,6 +10,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from loomline import schemas
+from loomline.entrypoints import rejected_lines_quarantine
 from loomline.jobs import restatements
 from loomline.jobs.layout import Layout
 from loomline.plans.marts import sales_daily
@@ -150,3 +152,20 @@ def test_restated_days_and_totals_follow_every_load(spark, layout):
     shards["d"] = []
     assert load("b", "d") == Counter()
     check("a", "b", "c", "d")
+
+
+def test_quarantine_drops_lines_once_their_ids_are_known(spark, scratch_dir):
+    def feed(name, schema, values):
+        spark.createDataFrame(values, schema).write.mode("overwrite").parquet(f"{scratch_dir}/raw_{name}.parquet")
+
+    nothing = [None] * 11
+    feed("stores", schemas.STORES, [(1, *nothing[:7])])
+    feed("employees", schemas.EMPLOYEES, [(1, 1, None, None)])
+    feed("customers", schemas.CUSTOMERS, [(1, *nothing[:8])])
+    feed("products", schemas.PRODUCTS, [(1, *nothing)])
+    lines = [(i, 1, 1, p, *nothing[:7], 1, 1, *nothing[:5], None) for i, p in (("A", 1), ("B", 2), ("B", 2), ("C", None))]
+    feed("transactions", schemas.TRANSACTIONS.add("source_file", "string"), lines)
+    for products, left in (([1], ["B", "B", "C"]), ([1, 2], ["C"]), ([1, 2], ["C"])):
+        feed("products", schemas.PRODUCTS, [(p, *nothing) for p in products])
+        stored = rejected_lines_quarantine(spark, scratch_dir)
+        assert sorted(r.invoice_id for r in stored.collect()) == left
