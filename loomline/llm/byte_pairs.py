@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 
 
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
@@ -88,10 +88,23 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode_texts(
-    docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN, text: str = "text", keep: tuple[str, ...] = ("doc_id",)
+    docs: DataFrame,
+    rank_file: bytes,
+    pattern: str = SPLIT_PATTERN,
+    text: str = "text",
+    keep: tuple[str, ...] = ("doc_id",),
+    checked: bool = False,
 ) -> DataFrame:
-    """The columns ``keep`` and ``ids``, the token ids of the whole text as bytes."""
+    """The columns ``keep`` and ``ids``, the token ids of the whole text as bytes.
+
+    With ``checked`` the ids of every text are decoded again, and the job fails if the result differs.
+    """
     rows = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("ids"))
     names = list(keep)
 
@@ -109,8 +122,12 @@ def encode_texts(
                 return found
 
         cache = Pieces()
+        tokens = {rank: token for token, rank in ranks.items()} if checked else {}
         for batch in batches:
-            ids = [b"".join(map(cache.__getitem__, pieces(t.as_py()))) for t in batch.column(len(names))]
+            texts = batch.column(len(names))
+            ids = [b"".join(map(cache.__getitem__, pieces(t.as_py()))) for t in texts]
+            if checked and any(decode(own, tokens) != t.as_py().encode() for own, t in zip(ids, texts, strict=True)):
+                raise ValueError("token ids do not decode to the text")
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(ids, pa.binary())], names=[*names, "ids"]
             )
@@ -125,6 +142,6 @@ def decoded_bytes(ids: Column, rank_file: bytes) -> Column:
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = {rank: token for token, rank in parse_ranks(rank_file).items()}
         for rows in batches:
-            yield pd.Series([b"".join(map(tokens.__getitem__, np.frombuffer(row, "<u4").tolist())) for row in rows])
+            yield pd.Series([decode(row, tokens) for row in rows])
 
     return F.pandas_udf(decoded, "binary")(ids)

@@ -37,8 +37,9 @@ LEAST_ANSWER = 0.5
 ITEMS_PER_PASS = 5_000
 COMMON_SHARE = 1 / 20_000  # of all words; a more frequent word tells little about a passage
 RAREST_KEPT = 8
-CHUNK = 1 << 19  # words of text whose passages are handled together
+CHUNK = 1 << 18  # words of text whose passages are handled together
 PASSAGES_AT_ONCE = 10_000
+TERMS_AT_ONCE = 1 << 16  # whose vectors are held together
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -136,8 +137,8 @@ def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
 
 def _passages(
     bench: Benchmark, batches: Iterator[pa.RecordBatch], strides: list[int], column: int = 0
-) -> Iterator[list[Passages]]:
-    """For each run of texts, its passages at each of the strides."""
+) -> Iterator[tuple[int, Passages]]:
+    """For each run of texts, its passages at one stride after the other, with the stride's place in the list."""
     for batch, start, words in _texts(batches, column):
         sizes = np.array([len(own) for own in words])
         terms = bench.places(words, int(sizes.sum()))
@@ -145,8 +146,7 @@ def _passages(
         ends = np.cumsum(sizes)
         text = np.searchsorted(ends, at, side="right")
         offset = at - ends[text] + sizes[text]
-        parts = []
-        for stride in strides:
+        for number, stride in enumerate(strides):
             counts = np.where(sizes > 0, np.maximum(1, -(-sizes // stride) - 1), 0)
             firsts = np.cumsum(counts) - counts
             place = offset // stride
@@ -155,8 +155,7 @@ def _passages(
             term = np.concatenate([terms[at[later]], terms[at[earlier]]])
             found, times = np.unique(passage * len(bench.terms) + term, return_counts=True)
             passage, term = np.divmod(found, max(1, len(bench.terms)))
-            parts.append(Passages(batch, start, words, firsts, int(counts.sum()), passage, term, times))
-        yield parts
+            yield number, Passages(batch, start, words, firsts, int(counts.sum()), passage, term, times)
 
 
 def read_benchmark(items: DataFrame) -> list[Benchmark]:
@@ -191,7 +190,20 @@ def _products(part: Passages, values: np.ndarray, matrix: np.ndarray) -> tuple[n
     filled, first = np.unique(part.passage, return_index=True)
     if not len(filled):
         return filled, np.zeros((0, matrix.shape[1]), np.float32)
-    return filled, np.add.reduceat(matrix[part.term] * values[:, None], first)
+    return filled, _segment_sums(matrix, part.term, values, first)
+
+
+def _segment_sums(matrix: np.ndarray, places: np.ndarray, values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``matrix`` at ``places``, times ``values``, over segments that begin at ``first``."""
+    out = np.empty((len(first), matrix.shape[1]), np.float32)
+    ends = np.append(first[1:], len(places))
+    start = 0
+    while start < len(first):
+        stop = max(start + 1, int(np.searchsorted(ends, first[start] + TERMS_AT_ONCE, side="right")))
+        own = slice(first[start], ends[stop - 1])
+        out[start:stop] = np.add.reduceat(matrix[places[own]] * values[own, None], first[start:stop] - first[start])
+        start = stop
+    return out
 
 
 def _sums(texts: DataFrame, out: np.ndarray, summed) -> np.ndarray:
@@ -234,15 +246,14 @@ def latent_space(texts: DataFrame, bench: Benchmark, weights: np.ndarray, dimens
     sketch = np.random.default_rng(seed).normal(size=(len(bench.terms), width)).astype(np.float32)
 
     def multiply(batches: Iterator[pa.RecordBatch], out: np.ndarray) -> None:
-        for (part,) in _passages(bench, batches, [bench.stride]):
+        for _, part in _passages(bench, batches, [bench.stride]):
             values = _weighted(part, weights)
             filled, products = _products(part, values, sketch)
             out[-1] += len(filled)
             order = np.argsort(part.term, kind="stable")
             found, first = np.unique(part.term[order], return_index=True)
             if len(found):
-                rows = products[np.searchsorted(filled, part.passage[order])] * values[order, None]
-                out[found] += np.add.reduceat(rows, first)
+                out[found] += _segment_sums(products, np.searchsorted(filled, part.passage[order]), values[order], first)
 
     sums = _sums(texts, np.zeros((len(bench.terms) + 1, width)), multiply)
     items = bench.vectors(weights)
@@ -312,9 +323,8 @@ def _matcher(bench: Benchmark, weights: np.ndarray, basis: np.ndarray, least_cov
                     yield part.batch.column(0)[part.start + text].as_py(), bench.ids[item], first, cosine, common, answer
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in _passages(bench, batches, [stride for stride, _, _ in groups], 1):
-            part = parts[0]
-            rows = [row for own, group in zip(parts, groups, strict=True) for row in confirmed(own, *group)]
+        for number, part in _passages(bench, batches, [stride for stride, _, _ in groups], 1):
+            rows = list(confirmed(part, *groups[number]))
             names = ["doc_id", "item_id", "first_word", "cosine", "common", "answer"]
             kinds = [part.batch.schema.field(0).type, pa.int64(), pa.int32(), pa.float64(), pa.float64(), pa.float64()]
             columns = list(zip(*rows, strict=True)) or [()] * 6

@@ -2,10 +2,14 @@
 
 A text is a bag of subwords: each distinct lower-cased word in angle brackets,
 plus all its runs of three and four characters, hashed into a fixed number of buckets.
-The vectors of the buckets are averaged over the text and a linear softmax turns
-the average into a probability.  Misspelt words share most of their runs with
+The vectors of the buckets are averaged over a stretch of ``STRETCH`` words and a linear
+softmax turns the average into a probability.  Misspelt words share most of their runs with
 the words they disguise, so they score alike without having been seen.
 
+A text is as toxic as its most toxic stretch: in a long text an average over all words
+would bury a few insults.  Labels are given for whole texts only.  Training therefore starts
+with whole texts, and then twice picks each text's most toxic stretch and learns from those.
+
 Vectors and softmax are fitted with numpy on a bounded sample of labelled
 documents.  Scoring reads every word of every text.  As the softmax is linear,
 a word's share of the score is one number, kept in a bounded cache per task.
@@ -29,8 +33,11 @@ from loomline.llm.corpus import labelled_sample
 
 BUCKETS = 1 << 17
 RUN_LENGTHS = (3, 4)
-# Blank subwords added to every text, so that one odd word in a short text does not decide alone.
-PADDING = 500
+STRETCH = 6
+# Blank subwords added to every stretch, so that one odd word in a short text does not decide alone.
+PADDING = 30
+TEXT_PADDING = 500  # and to whole texts
+ROUNDS = 2
 SAMPLE_PER_CLASS = 2000
 CACHED_WORDS = 400_000
 
@@ -51,39 +58,61 @@ class ToxicityModel:
     bucket_logits: np.ndarray
     bias: float
 
-    def word_logits(self) -> dict[str, tuple[float, int]]:
+    def word_logits(self) -> dict[str, complex]:
+        """What each word adds to the logit, with its number of subwords as the imaginary part."""
         logits = self.bucket_logits
 
         class Words(dict):
-            def __missing__(self, word: str) -> tuple[float, int]:
+            def __missing__(self, word: str) -> complex:
                 ids = subword_ids(word)
-                found = (float(logits[ids].sum()), len(ids))
                 if len(self) >= CACHED_WORDS:
                     self.clear()
-                self[word] = found
+                self[word] = found = complex(logits[ids].sum(), len(ids))
                 return found
 
         return Words()
 
-    def score(self, texts: pd.Series, cache: dict) -> np.ndarray:
-        out = np.empty(len(texts))
-        for i, text in enumerate(texts):
-            words = set(text.lower().split()) if text else ()
-            total = count = 0
-            for logit, n in map(cache.__getitem__, words):
-                total += logit
-                count += n
-            out[i] = self.bias + total / (count + PADDING)
-        return 1.0 / (1.0 + np.exp(-np.clip(out, -500, 500)))
+    def strongest(self, text: str | None, cache: dict[str, complex]) -> tuple[float, list[str]]:
+        """The logit and the words of the text's most toxic stretch."""
+        words = text.lower().split() if text else []
+        if not words:
+            return self.bias, words
+        sums = np.cumsum(np.fromiter(map(cache.__getitem__, words), complex, len(words)))
+        ends = sums[STRETCH - 1 :].copy() if len(words) > STRETCH else sums[-1:].copy()
+        ends[1:] -= sums[: len(ends) - 1]
+        scores = ends.real / (ends.imag + PADDING)
+        first = int(scores.argmax())
+        return self.bias + float(scores[first]), words[first : first + STRETCH]
+
+    def score(self, texts: pd.Series, cache: dict[str, complex]) -> np.ndarray:
+        logits = np.array([self.strongest(text, cache)[0] for text in texts], float)
+        return 1.0 / (1.0 + np.exp(-np.clip(logits, -500, 500)))
+
+
+def train(rows: list[tuple[str, int]], rounds: int = ROUNDS) -> ToxicityModel:
+    """Learn from whole texts, then in each round from their most toxic stretches under the last model.
+
+    Clean texts keep the stretches of earlier rounds, which once looked toxic and are not.
+    With no rows, or rows of one class only, the model gives every text the share of toxic rows.
+    """
+    model = fit_vectors(rows, TEXT_PADDING, epochs=5, common=0.01)
+    clean: list[tuple[str, int]] = []
+    for turn in range(1, rounds + 1):
+        cache = model.word_logits()
+        stretches = [(" ".join(model.strongest(text, cache)[1]), label) for text, label in rows]
+        clean += [row for row in stretches if not row[1]]
+        model = fit_vectors(clean + turn * [row for row in stretches if row[1]], PADDING)
+    return model
 
 
-def train(
+def fit_vectors(
     rows: list[tuple[str, int]],
+    padding: int,
     dim: int = 8,
     epochs: int = 12,
     batch: int = 64,
     rate: float = 0.3,
-    common: float = 0.01,
+    common: float = 0.004,
     seed: int = 11,
 ) -> ToxicityModel:
     """Fit vectors and softmax by stochastic gradient descent with per-weight step sizes.
@@ -106,7 +135,7 @@ def train(
                 known[word] = array("i", subword_ids(word))
             ids += known[word]
         found, counts = np.unique(np.array(ids, np.int32), return_counts=True)
-        bags.append((found, (counts / (len(ids) + PADDING)).astype(np.float32)))
+        bags.append((found, (counts / (len(ids) + padding)).astype(np.float32)))
     del known
     spread = np.bincount(np.concatenate([ids for ids, _ in bags]), minlength=BUCKETS)
     kept = spread >= max(2, common * len(rows))
