@@ -21,40 +21,43 @@ LEAST_TOXIC = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, trained on all labelled ones among them, does not reject."""
+    """Documents that the toxicity model, trained on all labelled ones among them, does not reject.
+
+    NULL and empty texts are judged by the share of toxic documents alone; repeated rows all stay or all go.
+    """
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity_score(model, F.col("text")) < LEAST_TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, and those without an id."""
+    """The document with the smallest id of each group of near-duplicates, and those without an id.
+
+    Documents without a word are alike, so one of them stays.  Rows that repeat an id stay together.
+    """
     groups = near_duplicates.near_duplicate_groups(docs)
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; those without a text or an id hold none that could be reported."""
     leaks = contamination.contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets in their texts masked and their lengths counted anew."""
-    text = secrets.without_secrets(F.col("text"))
-    masked = docs.withColumn("text", text)
+    """All documents, with secrets in their texts masked and their lengths, if given, counted anew."""
+    masked = docs.withColumn("text", secrets.without_secrets(F.col("text")))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, after a check that they decode to its text."""
-    ranks = read_ranks()
-    encoded = byte_pairs.encode_texts(docs, ranks, keep=("doc_id", "lang", "source", "text"))
-    same = byte_pairs.decoded_bytes(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    checked = F.when(same, F.col("ids")).otherwise(F.raise_error("token ids do not decode to the text"))
-    return encoded.select(
-        "doc_id", "lang", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), checked.alias("ids")
-    )
+    """Token ids of every document, decoded again to check that they give its text; NULL texts have none."""
+    others = [c for c in docs.columns if c in ("lang", "source")]
+    encoded = byte_pairs.encode_texts(docs, read_ranks(), keep=("doc_id", *others), checked=True)
+    return encoded.select("doc_id", *others, (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
