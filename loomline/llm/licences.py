@@ -43,6 +43,29 @@ NOTICES = {
         "Released under the GPL version 2 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "lgpl": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "Released under the LGPL version 3.",
+        "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
+    "agpl": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "Released under the AGPL version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "public-domain": [
+        "This is free and unencumbered software released into the public domain.",
+        "Released under the Unlicense.",
+        "Dedicated to the public domain under CC0 1.0 Universal.",
+        "SPDX-License-Identifier: Unlicense",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
     "bsd": [
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
@@ -96,6 +119,13 @@ HELD_OUT_WORDING = [
     "Please reserve a copy of the file under your own name.",
 ]
 UNKNOWN = "unknown"
+# A line break inside a sentence: after a word that none ends with, or before a small letter.
+WRAPPED = (
+    r"\n(?:(?<=[\s,](?:a|an|and|any|by|for|in|of|or|the|this|to|under|with)[ \t\r]{0,2}\n)[ \t]*(?=[A-Za-z])"
+    r"|(?<=[a-z,][ \t\r]{0,2}\n)[ \t]*(?=[a-z]))"
+)
+# Besides a word for licence, a notice that no family explains has one of these.
+CUES = ("under ", "spdx", "terms", "governed by")
 NOT_A_WORD = r"[^\p{L}\p{N}.+-]+"
 LEAST_SHARED = 0.5
 LEAST_WORDS = 3  # what a share is taken of at least, so that one common word confirms nothing
@@ -149,7 +179,7 @@ def train(penalty: float = 0.002, steps: int = 1500) -> LicenceModel:
         bias -= step * error.sum(0)
     unseen = softmax(matrix([_terms(text) for text in HELD_OUT_WORDING]) @ weights + bias)[:, :-1].max()
     kept = {t: w.tolist() for t, w in zip(terms, weights, strict=True) if np.abs(w).max() > 1e-6}
-    return LicenceModel(families, kept, bias.tolist(), float(min(0.9, max(0.5, unseen + 0.05))))
+    return LicenceModel(families, kept, bias.tolist(), float(min(0.9, max(0.6, unseen + 0.05))))
 
 
 def sign_words(least_length: int = 7) -> list[str]:
@@ -183,8 +213,9 @@ def notice_words(paragraph: Column) -> Column:
 def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
     """(doc_id, paragraph, family, probability, shared, notice): each licence notice in the whole texts.
 
-    ``paragraph`` counts the text's lines from 0.  ``family`` is ``unknown`` where a
-    paragraph reads like a notice but no family is likely enough or confirmed;
+    ``paragraph`` counts the text's paragraphs from 0: lines, joined where a sentence goes on.
+    ``family`` is ``unknown`` where a paragraph speaks of a licence that applies but no family is
+    likely enough and confirmed.  Repeated rows repeat their notices; of equally likely families the first counts.
     ``shared`` is the largest share of words common with one of the family's templates.
     Common words alone, such as "the" and "of", make no unlikely paragraph a notice.
     """
@@ -193,8 +224,9 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
     families = model.families
     signs = sign_words()
 
+    unwrapped = F.regexp_replace("text", WRAPPED, " ")
     lines = docs.where(F.col("text").isNotNull()).select(
-        "doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "notice")
+        "doc_id", F.posexplode(F.split(unwrapped, r"\n")).alias("paragraph", "notice")
     )
     read = lines.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "paragraph", "notice", notice_words(F.col("notice")).alias("words")
@@ -226,13 +258,13 @@ def find_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
     named = scored.select(
         "doc_id", "paragraph", "notice", "words", likely.alias("family"), (F.exp(top - F.greatest(*columns)) / total).alias("probability")
     )
-    shared = F.coalesce(
-        *[F.when(F.col("family") == family, _most_shared(F.col("words"), NOTICES[family])) for family in families]
-    )
     sure = (F.col("probability") >= model.threshold) & (F.col("shared") >= LEAST_SHARED)
+    spelt = _one_spelling(F.col("notice"))
+    speaks_of_one = spelt.contains("license") & reduce(Column.__or__, [spelt.contains(cue) for cue in CUES])
+    likely_or_named = named.where((F.col("probability") >= model.threshold) | speaks_of_one)
     return (
-        named.withColumn("shared", shared)
-        .where((F.col("probability") >= model.threshold) | (F.col("shared") >= LEAST_SHARED))
+        likely_or_named.withColumn("shared", _most_shared(F.col("words"), F.col("family")))
+        .where(sure | speaks_of_one)
         .select(
             "doc_id",
             "paragraph",
@@ -248,12 +280,15 @@ def _weight_table(spark: SparkSession, model: LicenceModel) -> DataFrame:
     return spark.createDataFrame(sorted(model.weights.items()), "term string, weights array<double>")
 
 
-def _most_shared(words: Column, notices: list[str]) -> Column:
-    """The largest share of words in common with a notice, of whichever has fewer distinct words."""
-    shares = []
-    for notice in notices:
-        known = sorted({t for t in _terms(notice) if " " not in t})
-        common = F.size(F.array_intersect(words, F.array(*map(F.lit, known))))
-        fewer = F.least(F.lit(len(known)), F.size(F.array_distinct(words)))
-        shares.append(common / F.greatest(fewer, F.lit(LEAST_WORDS)))
-    return F.greatest(*shares) if len(shares) > 1 else shares[0]
+def _most_shared(words: Column, family: Column) -> Column:
+    """The largest share of words in common with a notice of the family, of whichever has fewer distinct words."""
+    entries = []
+    for name, notices in NOTICES.items():
+        known = [sorted({t for t in _terms(notice) if " " not in t}) for notice in notices]
+        entries += [F.lit(name), F.array(*(F.array(*map(F.lit, own)) for own in known))]
+
+    def share(known: Column) -> Column:
+        fewer = F.least(F.size(known), F.size(F.array_distinct(words)))
+        return F.size(F.array_intersect(words, known)) / F.greatest(fewer, F.lit(LEAST_WORDS))
+
+    return F.array_max(F.transform(F.create_map(*entries)[family], share))

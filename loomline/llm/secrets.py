@@ -1,7 +1,7 @@
 """Secrets in texts: patterns propose candidates, a random forest removes the false ones.
 
-Long runs of letters and digits, and values assigned to names such as ``password``,
-are candidates.  Most are harmless: card numbers, checksums, ids, links and long
+Long runs of letters and digits, values assigned to names such as ``password``, and the
+passwords of links and of command options are candidates.  Most are harmless: card numbers, checksums, ids, links and long
 words.  A forest trained on labelled findings tells them apart by length, changes
 between kinds of characters, how much of the candidate dictionary words cover,
 whether it is part of a path, and the words beside it.
@@ -30,18 +30,23 @@ from loomline.llm.forest import Node, forest_share, grow_forest
 
 Finding = tuple[str, str, str, int]  # text before, candidate, text after, 1 if it is a secret
 
+SECRET_NAME = r"(?i:pass(?:w(?:or)?d|phrase)?|pwd|secret|token|api_?key)"
 CANDIDATE = re.compile(
     r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"
+    # A link's or an option's password comes after the user: //user:password@host, -u user:password.
+    r"|://[^\s:/@\"']{0,64}:(?P<link>[^\s/@\"']{6,})(?=@)"
+    r"|(?<!\S)(?:-u|--user)[ \t=]{1,3}[\"']?[^\s:\"']{1,64}:(?P<option>[^\s\"']{6,})"
+    r"|<[A-Za-z0-9_.\-]{0,64}" + SECRET_NAME + r"[A-Za-z0-9_.\-]{0,64}>[ \t]{0,3}(?P<element>[^\s<\"']{6,})(?=[ \t]{0,3}</)"
     # A name may go on before and after the telling word; a long name must not pass for a long run.
-    r"|(?:(?=[A-Za-z0-9+/_\-]{16})[A-Za-z0-9+/_\-]*?)?(?i:passw(?:or)?d|pwd|secret|token|api_?key)[A-Za-z0-9_\-]{0,64}"
-    r"[\"']?[ \t]{0,3}[=:][ \t]{0,3}[\"']?(?P<value>[^\s\"']{6,})"
+    r"|(?:(?=[A-Za-z0-9+/_\-]{16})[A-Za-z0-9+/_\-]*?)?" + SECRET_NAME + r"[A-Za-z0-9_\-]{0,64}"
+    r"[\"']?[ \t]{0,3}(?:=>?|:)[ \t]{0,3}[\"']?(?P<value>[^\s\"']{6,})"
     r"|[A-Za-z0-9+/_\-]{16,}={0,2}"
 )
 CONTEXT = 40
 MASK = "[SECRET]"
 
 # Words whose presence just before a value speaks for a secret, and those that speak for something else.
-SECRET_WORDS = "password passwd pwd secret token key apikey api_key auth credential credentials bearer private access aws"
+SECRET_WORDS = "password passwd passphrase pass pwd secret token key apikey api_key auth credential credentials bearer private access aws"
 OTHER_WORDS = (
     "sha sha1 sha256 md5 commit checksum digest hash uuid guid id order card account invoice phone iban isbn version "
     "http https www image file path page session"
@@ -103,7 +108,7 @@ def finding_features(before: str, candidate: str, after: str) -> list[float]:
         float(all(c in string.hexdigits for c in candidate)),
         covered_share(candidate),
         candidate.count("/") + float(before.endswith(("/", ".", "@", "?", "&"))) + float(after.startswith(("/", ".", "@"))),
-        float(before.rstrip(" \t\"'").endswith(("=", ":"))),
+        float(before.rstrip(" \t\"'").endswith(("=", ":", ">"))),
         float(any(word in _words(SECRET_WORDS) for word in beside)),
         float(any(word in _words(OTHER_WORDS) for word in beside)),
         float(candidate.startswith(("AKIA", "ASIA", "ghp_", "gho_", "sk-", "sk_live_", "xoxb-", "xoxp-", "eyJ", "AIza", "-----BEGIN"))),
@@ -125,10 +130,11 @@ def example_findings(rows: int = 4000, seed: int = 3) -> list[Finding]:
     def phrase(gap: str, low: int, high: int) -> str:
         return gap.join(rng.choice(words, int(rng.integers(low, high + 1))))
 
-    def secret() -> tuple[str, str]:
+    def secret() -> tuple[str, ...]:
         prose = phrase(" ", 1, 4)
-        name = pick("password", "secret", "token", "api_key", "auth token", "access key", "pwd")
-        gap = pick("=", " = ", ": ", ' = "', "='")
+        name = pick("password", "secret", "token", "api_key", "auth token", "access key", "pwd", "DB_PASS")
+        gap = pick("=", " = ", ": ", ' = "', "='", " => '")
+        user, host = phrase("", 1, 1), phrase(".", 1, 3)
         return [
             lambda: (f"{prose} ", pick("AKIA", "ASIA") + draw(string.ascii_uppercase + "234567", 16, 16)),
             lambda: (f"{prose} ", pick("ghp_", "gho_", "sk-", "sk_live_", "xoxb-", "AIza") + draw(letters, 24, 40)),
@@ -137,9 +143,12 @@ def example_findings(rows: int = 4000, seed: int = 3) -> list[Finding]:
             lambda: (f"{prose} {name}{gap}", draw(letters + "!#%&*", 8, 16)),
             lambda: (f"{prose} ", draw(letters + "+/", 36, 44)),
             lambda: ("", "-----BEGIN PRIVATE KEY-----" + draw(letters + "+/", 60, 200)),
-        ][int(rng.integers(7))]()
+            lambda: (f"{prose} {pick('postgres', 'https', 'ftp')}://{user}:", draw(letters + "!#%&*", 8, 16), f"@{host}/"),
+            lambda: (f"curl {pick('-u', '--user')} {user}:", draw(letters + "!#%&*", 8, 16), f" https://{host}"),
+            lambda: (f"<{name}>", draw(letters + "!#%&*", 8, 16), f"</{name}>"),
+        ][int(rng.integers(10))]()
 
-    def harmless() -> tuple[str, str]:
+    def harmless() -> tuple[str, ...]:
         prose = phrase(" ", 1, 4)
         name = pick("sha256", "commit", "md5", "checksum", "uuid", "id", "order")
         return [
@@ -152,13 +161,15 @@ def example_findings(rows: int = 4000, seed: int = 3) -> list[Finding]:
             lambda: (f"https://www.{phrase('', 1, 2)}.com/", phrase("/", 2, 5) + "/" + draw(string.digits, 3, 8)),
             lambda: (f"{prose} ", "".join(draw(pick("aeiou", "aeo"), 1, 1) + draw("nrstlhdm", 1, 2) for _ in range(9))),
             lambda: (f"{prose} ", pick("-", "_", "=", "a", "0") * int(rng.integers(16, 60))),
-            lambda: (f"{prose} {pick('password', 'token', 'secret')}: ", phrase("", 1, 2)),
-        ][int(rng.integers(10))]()
+            lambda: (f"{prose} {pick('password', 'token', 'secret', 'pass')}: ", phrase("", 1, 2)),
+            lambda: (f"https://{phrase('', 1, 1)}:", phrase("", 1, 2), f"@{phrase('.', 1, 3)}/"),
+            lambda: (f"<{pick('password', 'token')}>", phrase("", 1, 2), "</"),
+        ][int(rng.integers(12))]()
 
     found = []
     for i in range(rows):
-        before, candidate = harmless() if i % 2 else secret()
-        found.append((before, candidate, pick("", " ", '"', ".\n", ", "), 1 - i % 2))
+        before, candidate, *after = harmless() if i % 2 else secret()
+        found.append((before, candidate, after[0] if after else pick("", " ", '"', ".\n", ", "), 1 - i % 2))
     return found
 
 
@@ -172,10 +183,10 @@ def scan(text: str, forest: list[Node], threshold: float) -> list[tuple[int, int
     """(start, end, score) of each secret in a text, by character."""
     spans, features = [], []
     for match in CANDIDATE.finditer(text):
-        start, end = match.span("value") if match.group("value") else match.span()
+        start, end = match.span(match.lastgroup or 0)
         candidate = text[start:end].rstrip(".,;:)")
         # Plain words and numbers are most of the long runs; a secret mixes kinds of characters.
-        if match.group("value") is None and (candidate.isalpha() or candidate.isdigit()):
+        if match.lastgroup is None and (candidate.isalpha() or candidate.isdigit()):
             continue
         if not candidate:
             continue
