@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from loomline import schemas, session
 from loomline.functions import columns as C
+from loomline.jobs.declared import load_promotion_calendar
 from loomline.jobs.layout import Layout
 from loomline.plans import gold, marts, quality, silver
 from loomline.sinks.tables import overwrite_table, replace_partitions
-from loomline.sources.csv import register_csv_table
+from loomline.sources.csv import header_layouts, landing_glob, register_csv_table
 
 ENTITIES = ("stores", "employees", "products", "customers", "transactions")
 GOLD_TABLES = ("dim_customers", "dim_employees", "dim_products", "dim_stores", "fact_transactions")
@@ -79,12 +80,17 @@ def gate(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, landing_root: str, layout: Layout) -> DataFrame:
-    """Landing files to bronze, silver, dimensions and the date-reloaded fact, then the gold gate."""
+    """Landing files to bronze, silver, dimensions and the date-reloaded fact, then the gold gate.
+
+    A landed promotion calendar is loaded too; without one its dimension stays as it was.
+    """
     session.prepare(spark)
     layout.create_layers(spark)
     bronze = register_bronze(spark, landing_root, layout)
     stored_silver = build_silver(bronze, layout)
     stored_gold = build_gold(spark, stored_silver, layout)
+    if header_layouts(spark, *landing_glob(landing_root, "discounts")):
+        load_promotion_calendar(spark, landing_root, layout)
     return gate(spark, {name: stored_gold[name] for name in GOLD_TABLES})
 
 

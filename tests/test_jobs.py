@@ -12,9 +12,11 @@ from loomline import schemas
 from loomline.jobs import ingest, warehouse
 from loomline.jobs.layout import Layout
 from loomline.plans import marts, quality
+from loomline.plans.promotions import dim_discounts
 from loomline.plans.star import Bronze, Star
 from loomline.sinks.tables import overwrite_table, replace_partitions
-from loomline.sources.landing import land_entities
+from loomline.sources.landing import land_entities, land_single_file
+from loomline.sources.raw import read_feed
 
 
 def _land(spark, folder, scratch):
@@ -62,12 +64,15 @@ def test_build_matches_the_models_and_gates_every_gold_table(spark, sf001, built
     assert silver.select("load_time").distinct().count() == 1
 
 
-def test_rebuild_leaves_gold_unchanged(spark, built):
+def test_rebuild_leaves_gold_unchanged_and_adds_a_landed_promotion_calendar(spark, sf001, built):
     landing, layout, _ = built
+    calendar = read_feed(spark, sf001, "discounts").select(*schemas.DISCOUNTS.fieldNames())
+    land_single_file(calendar, landing, "discounts", "discounts.csv")
     before = {t: _bag(spark.table(layout.table(layout.gold, t))) for t in warehouse.GOLD_TABLES}
     warehouse.build_warehouse(spark, landing, layout)
     after = {t: _bag(spark.table(layout.table(layout.gold, t))) for t in warehouse.GOLD_TABLES}
     assert before == after
+    assert _bag(spark.table(layout.table(layout.gold, "dim_discounts"))) == _bag(dim_discounts(calendar))
 
 
 def test_a_stopped_build_is_completed_by_a_rerun(spark, built, tmp_path, monkeypatch):
