@@ -41,6 +41,7 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Released under the GPL version 2 or later.",
+        "Licensed under the GNU GPL.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "lgpl": [
