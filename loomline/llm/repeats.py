@@ -9,17 +9,20 @@ so no window crosses their borders, and equal windows always have equal triggers
 Repeated text gives equal phrases, so the corpus shrinks to a dictionary of distinct
 phrases and a parse that lists them per document:
 
-1. Each part of the corpus (documents with neighbouring ids) reports every trigger
-   with its phrase, once.  Bucketed by trigger, the reports tell which phrases an
-   earlier part already has, and which triggers occur in several phrases.
-2. Only phrases of the latter can share some but not all of their windows.  Their
-   windows, the suffixes of the dictionary down to ``MATCH`` bytes, are sorted into
-   corpus order by content, and the first part that holds each is found.
-3. Each part walks its documents by id and combines both answers with what its own
-   earlier documents hold.
-
-Every report is sent once per part, however often the text repeats in it, so one
-very common line does not fill a task.  Windows are compared by 64-bit hashes.
+1. Each part of the corpus reports its triggers.  A trigger that only one document
+   holds cannot belong to a repeat, so its phrases go no further.
+2. Each part sends its other phrases, once, with the smallest id that holds them.
+   Grouped by trigger they form the dictionary.  A suffix array of it, sorted by
+   bytes as far as ``MATCH``, brings equal windows together and gives each the
+   smallest id that it starts in.
+3. Each part walks its parse: a phrase loses the windows that started earlier.
+
+Because phrases overlap by all but one byte of a match, the order of the dictionary's
+suffixes is the order of the corpus to that depth, and nothing is left for a suffix
+array of the parse to decide.  Hashes only choose what is compared; every match is
+one of bytes.  Every phrase is sent once per part, however often the text repeats in
+it, so one very common line does not fill a task, and the number of parts follows
+from the bytes of text.
 
 NULL and short texts keep all bytes.  Documents with a NULL id are kept whole and do
 not affect others; documents with the same id do not affect each other.
@@ -31,15 +34,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomline.llm.corpus import shuffle_width
-
 MATCH = 50
 TRIGGER = 20
-LONGEST_PHRASE = 50  # in windows; first and last window then cover a phrase's text
+LONGEST_PHRASE = 50  # in windows
+PHRASE_BYTES = LONGEST_PHRASE + MATCH - 1
 BLOCK_BYTES = 1 << 20
+PART_BYTES = 12 << 20
+SORTED_WINDOWS = 1 << 20  # how many windows are sorted at a time, if no trigger has more
+
+# A phrase of the dictionary.  Sorted as bytes, equal phrases lie together by rising id.
+PHRASE = np.dtype([("trigger", ">u4"), ("text", f"V{PHRASE_BYTES}"), ("windows", "u1"), ("doc", ">u8")])
+SIGN = np.uint64(1 << 63)  # turns signed ids into unsigned ones of the same order
 
 _MULTIPLIERS = [np.uint64(m) for m in np.random.default_rng(20).integers(0, 2**63, 8, dtype=np.uint64) * 2 + 1]
 _BYTE_VALUES = np.random.default_rng(21).integers(0, 2**63, 256, dtype=np.uint64) * 2 + 1
@@ -72,15 +82,15 @@ def run_hashes(data: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
     return out
 
 
-def parse(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+def parse(data: np.ndarray, starts: np.ndarray, hash_bits: int = 64) -> tuple[np.ndarray, ...]:
     """The phrases of documents that lie one after another in ``data``, beginning at ``starts`` (and ending at its last).
 
-    Returns each phrase's first window, number of windows, trigger and hash, and the hashes of all windows.
+    Returns each phrase's first window, number of windows, trigger and hash.
     """
     if len(data) < MATCH:
         empty = np.zeros(0, np.uint64)
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), empty, empty, empty
-    lowest, windows = run_hashes(data, (TRIGGER, MATCH))
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), empty, empty
+    lowest, windows = (hashes >> np.uint64(64 - hash_bits) for hashes in run_hashes(data, (TRIGGER, MATCH)))
     size, inside = 1, MATCH - TRIGGER + 1
     while 2 * size <= inside:
         lowest = np.minimum(lowest[:-size], lowest[size:])
@@ -103,12 +113,15 @@ def parse(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         first = np.repeat(first, pieces) + step * LONGEST_PHRASE
     last = windows[first + length - 1]
     phrase = _mixed(windows[first] * _MULTIPLIERS[0] + last * _MULTIPLIERS[1] + length.astype(np.uint64))
-    return first, length, lowest[first], phrase, windows
+    return first, length, lowest[first], phrase
 
 
 def _texts(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of documents in order of their ids: (places in the table, their bytes joined, where each begins)."""
-    places = np.argsort(table.column("doc_id").to_numpy(), kind="stable")
+    """Runs of documents in order of their ids and texts: (places in the table, their bytes joined, where each begins).
+
+    The order does not depend on that of the rows, so a repeated task finds the same phrases in the same places.
+    """
+    places = pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
     texts = table.column("text").combine_chunks()
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
     start = 0
@@ -123,92 +136,29 @@ def _texts(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
         start = stop
 
 
-def _spread(codes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Bucket numbers and the places of the codes that belong there."""
-    bucket = (codes >> np.uint64(20)) % np.uint64(buckets)
+def _spread(triggers: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Bucket numbers and the places of the triggers that belong there."""
+    bucket = _mixed(triggers) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     found, first = np.unique(bucket[order], return_index=True)
     groups = np.split(order, first[1:]) if len(found) else []
     yield from zip(found.tolist(), groups, strict=True)
 
 
-def _blobs(part: int, rows: list[tuple[int, bytes, bytes]]) -> pa.Table:
-    return pa.table(
-        {
-            "part": pa.array([part] * len(rows), pa.int32()),
-            "bucket": pa.array([r[0] for r in rows], pa.int32()),
-            "codes": pa.array([r[1] for r in rows], pa.binary()),
-            "more": pa.array([r[2] for r in rows], pa.binary()),
-        }
-    )
-
+BLOB = "part int, bucket int, content binary"
+SHARED = -1  # in place of a bucket: the blob lists triggers that several documents hold
 
-PHRASES, WINDOWS = 0, 1  # what an answer is about
-BLOB = "part int, bucket int, codes binary, more binary"
 
+def _blobs(rows: list[tuple[int, int, bytes]]) -> pa.Table:
+    columns = list(zip(*rows, strict=True)) or [(), (), ()]
+    kinds = (pa.int32(), pa.int32(), pa.binary())
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "bucket", "content"])
 
-def _codes(table: pa.Table, column: str = "codes", kind: type = np.uint64) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
 
-
-def _report_phrases(buckets: int):
-    """Each part's distinct triggers, with the phrase of each, or 0 for a trigger of several phrases."""
-
-    def report(key: tuple, table: pa.Table) -> pa.Table:
-        triggers, phrases = [], []
-        for _, data, starts in _texts(table):
-            _, _, trigger, phrase, _ = parse(data, starts)
-            phrase, at = np.unique(phrase, return_index=True)
-            triggers.append(trigger[at])
-            phrases.append(phrase)
-        trigger, phrase = np.concatenate(triggers), np.concatenate(phrases)
-        order = np.lexsort((phrase, trigger))
-        trigger, phrase = trigger[order], phrase[order]
-        found, first = np.unique(trigger, return_index=True)
-        low, high = phrase[first], phrase[np.append(first[1:], len(trigger))[: len(first)] - 1]
-        phrase = np.where(low == high, low, np.uint64(0))
-        # Within a bucket 32 bits tell triggers apart; a mix-up only causes comparisons that find nothing.
-        short = found.astype(np.uint32)
-        rows = [(b, short[at].tobytes(), phrase[at].tobytes()) for b, at in _spread(found, buckets)]
-        return _blobs(key[0].as_py(), rows)
-
-    return report
-
-
-def _owners(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """For the numbers in all blobs of a bucket: the part each came from, and the numbers."""
-    codes = _codes(table, "codes", kind)
-    sizes = [len(blob) // codes.itemsize for blob in table.column("codes").to_pylist()]
-    return np.repeat(table.column("part").to_numpy(), sizes), codes
-
-
-def _answers(kind: int, part: np.ndarray, codes: np.ndarray, more: np.ndarray, told: np.ndarray, told_more: np.ndarray) -> pa.Table:
-    """A row for each part with the codes and further codes it is told."""
-    order = np.argsort(part, kind="stable")
-    found, first = np.unique(part[order], return_index=True)
-    groups = np.split(order, first[1:]) if len(first) else []
-    return pa.table(
-        {
-            "part": pa.array(found, pa.int32()),
-            "bucket": pa.array([kind] * len(found), pa.int32()),
-            "codes": pa.array([codes[at[told[at]]].tobytes() for at in groups], pa.binary()),
-            "more": pa.array([more[at[told_more[at]]].tobytes() for at in groups], pa.binary()),
-        }
-    )
-
-
-def _compare_phrases(table: pa.Table) -> pa.Table:
-    """Tells each part which of its triggers (``codes``) to compare by window, and which phrases (``more``) came earlier."""
-    part, trigger = _owners(table, np.uint32)
-    phrase = _codes(table, "more")
-    order = np.lexsort((part, phrase, trigger))
-    part, trigger, phrase = part[order], trigger[order], phrase[order]
-    same_trigger = np.append(False, trigger[1:] == trigger[:-1])[: len(trigger)]
-    same_phrase = same_trigger & np.append(False, phrase[1:] == phrase[:-1])[: len(trigger)] & (phrase != 0)
-    # A trigger with one phrase everywhere needs no comparison by window.
-    group = np.cumsum(~same_trigger) - 1
-    several = np.bincount(group, (~same_phrase).astype(float) + (phrase == 0)) > 1
-    return _answers(PHRASES, part, trigger, phrase, several[group], same_phrase)
+def _joined(table: pa.Table, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The items in all blobs of a table, and how many each blob holds."""
+    blobs = table.column("content").to_pylist()
+    return np.frombuffer(b"".join(blobs), kind), np.array([len(b) for b in blobs], np.int64) // np.dtype(kind).itemsize
 
 
 def _within(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -218,132 +168,219 @@ def _within(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _all_windows(first: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The places of all windows of the phrases."""
-    return np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Which items (or rows) differ from the one before; the first always does."""
+    differs = values[1:] != values[:-1]
+    return np.append(True, differs.any(1) if values.ndim > 1 else differs)[: len(values)]
 
 
-def _report_windows(buckets: int):
-    """The distinct windows of each part's phrases whose triggers are to be compared by window."""
+def _report_triggers(buckets: int, hash_bits: int):
+    """Each part's distinct triggers; one that several of its documents hold is listed twice."""
+
+    def report(key: tuple, table: pa.Table) -> pa.Table:
+        ids = table.column("doc_id").to_numpy()
+        triggers, owners = [], []
+        for places, data, starts in _texts(table):
+            first, _, trigger, _ = parse(data, starts, hash_bits)
+            triggers.append(trigger)
+            owners.append(ids[places[np.searchsorted(starts, first, side="right") - 1]])
+        trigger, owner = np.concatenate(triggers), np.concatenate(owners)
+        order = np.lexsort((owner, trigger))
+        trigger, owner = trigger[order], owner[order]
+        trigger = trigger[_changes(trigger) | _changes(owner)]
+        trigger = trigger[np.append([True, True], trigger[2:] != trigger[:-2])[: len(trigger)]]
+        # Within a bucket 32 bits tell triggers apart; a mix-up only causes comparisons that find nothing.
+        short = trigger.astype(np.uint32)
+        return _blobs([(key[0].as_py(), b, short[at].tobytes()) for b, at in _spread(trigger, buckets)])
+
+    return report
+
+
+def _find_shared(table: pa.Table) -> pa.Table:
+    """Tells each part which of its triggers more than one document holds."""
+    trigger, sizes = _joined(table, np.uint32)
+    part = np.repeat(table.column("part").to_numpy(), sizes)
+    order = np.lexsort((part, trigger))
+    part, trigger = part[order], trigger[order]
+    fresh = _changes(trigger)
+    shared = ~fresh | np.append(~fresh[1:], False)[: len(fresh)]
+    once = shared & (fresh | _changes(part))
+    part, trigger = part[once], trigger[once]
+    return _blobs([(p, SHARED, trigger[part == p].tobytes()) for p in np.unique(part).tolist()])
+
+
+class _Phrases:
+    """The phrases of a part that have shared triggers: distinct ones, and where they occur."""
+
+    def __init__(self, table: pa.Table, shared: np.ndarray, hash_bits: int):
+        ids = table.column("doc_id").to_numpy()
+        shared = np.sort(shared)
+        self.blocks = []
+        triggers, hashes, entries = [], [], []
+        for places, data, starts in _texts(table):
+            found = parse(data, starts, hash_bits)
+            open_ = _within(found[2].astype(np.uint32), shared)
+            first, length, trigger, phrase = (column[open_] for column in found)
+            entry = np.zeros(len(first), PHRASE)
+            entry["trigger"], entry["windows"] = trigger.astype(np.uint32), length
+            entry["doc"] = ids[places[np.searchsorted(starts, first, side="right") - 1]].astype(np.int64).view(np.uint64) ^ SIGN
+            padded = np.append(data, np.zeros(PHRASE_BYTES, np.uint8))
+            text = sliding_window_view(padded, PHRASE_BYTES)[first]
+            text[np.arange(PHRASE_BYTES) >= (length + MATCH - 1)[:, None]] = 0
+            entry["text"] = text.view(f"V{PHRASE_BYTES}").ravel()
+            self.blocks.append((places, data, starts, first, length))
+            triggers.append(trigger)
+            hashes.append(phrase)
+            entries.append(entry)
+        # Without its type given, the joined array would change to this machine's byte order.
+        entry, phrase = np.concatenate(entries, dtype=PHRASE), np.concatenate(hashes)
+        order = np.argsort(phrase, kind="stable")
+        # Documents come by rising id, so the first of equal phrases has the smallest.  Where hashes
+        # collide, a phrase may be listed more than once, which changes no answer.
+        fresh = _changes(phrase[order]) | _changes(_content(entry[order]))
+        self.listed = np.empty(len(entry), np.int64)
+        self.listed[order] = np.cumsum(fresh) - 1
+        self.distinct = entry[order[fresh]]
+        self.triggers = np.concatenate(triggers)[order[fresh]]
+        self.later = entry["doc"] > self.distinct["doc"][self.listed]
+
+
+def _content(entries: np.ndarray) -> np.ndarray:
+    """The bytes of trigger, text and length of dictionary entries, a row for each."""
+    return entries.view(np.uint8).reshape(-1, PHRASE.itemsize)[:, : PHRASE.fields["doc"][1]]
+
+
+def _report_phrases(buckets: int, hash_bits: int):
+    """The distinct phrases of each part that have shared triggers."""
 
     def report(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        mixed = np.sort(_codes(answers, "codes", np.uint32))
-        earlier = np.sort(_codes(answers, "more"))
-        found = [np.zeros(0, np.uint64)]
-        for _, data, starts in _texts(table):
-            first, length, trigger, phrase, windows = parse(data, starts)
-            open_ = _within(trigger.astype(np.uint32), mixed) & ~_within(phrase, earlier)
-            found.append(np.unique(windows[_all_windows(first[open_], length[open_])]))
-        distinct = np.unique(np.concatenate(found))
-        return _blobs(key[0].as_py(), [(b, distinct[at].tobytes(), b"") for b, at in _spread(distinct, buckets)])
+        phrases = _Phrases(table, _joined(answers, np.uint32)[0], hash_bits)
+        spread = _spread(phrases.triggers, buckets)
+        return _blobs([(key[0].as_py(), b, phrases.distinct[at].tobytes()) for b, at in spread])
 
     return report
 
 
-def _compare_windows(table: pa.Table) -> pa.Table:
-    """Tells each part which of its windows an earlier part holds."""
-    part, window = _owners(table, np.uint64)
-    order = np.lexsort((part, window))
-    part, window = part[order], window[order]
-    earlier = np.append(False, window[1:] == window[:-1])[: len(window)]
-    return _answers(WINDOWS, part[earlier], window[earlier], window[:0], np.ones(earlier.sum(), bool), np.zeros(earlier.sum(), bool))
+def _all_windows(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The places of all windows of the phrases."""
+    return np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
-def _held_before(codes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Which codes also occur with a smaller rank."""
-    order = np.lexsort((ranks, codes))
-    fresh = np.append(True, codes[order][1:] != codes[order][:-1])[: len(codes)]
-    lowest = ranks[order][fresh][np.cumsum(fresh) - 1]
-    out = np.zeros(len(codes), bool)
-    out[order] = ranks[order] > lowest
-    return out
+EVERY = np.uint64(2**64 - 1)
 
 
-def _remove(_: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-    """The documents of a part without the bytes that earlier documents hold."""
-    about = answers.column("bucket").to_numpy()
-    phrases = answers.filter(pa.array(about == PHRASES))
-    mixed, earlier = np.sort(_codes(phrases, "codes", np.uint32)), np.sort(_codes(phrases, "more"))
-    earlier_windows = np.sort(_codes(answers.filter(pa.array(about == WINDOWS))))
-    ids = table.column("doc_id").to_numpy()
-    ranks = np.unique(ids, return_inverse=True)[1]
-
-    runs, phrase_parts, window_parts = [], [], []
-    for places, data, starts in _texts(table):
-        first, length, trigger, phrase, windows = parse(data, starts)
-        rank = ranks[places[np.searchsorted(starts, first, side="right") - 1]]
-        by_window = _within(trigger.astype(np.uint32), mixed)
-        at = _all_windows(first[by_window], length[by_window])
-        runs.append((places, data, starts, first, length, at))
-        phrase_parts.append((phrase, rank))
-        window_parts.append((windows[at], np.repeat(rank[by_window], length[by_window])))
-
-    def covered(parts: list, known: np.ndarray) -> list[np.ndarray]:
-        codes, owners = (np.concatenate(column) for column in zip(*parts, strict=True))
-        gone = _within(codes, known) | _held_before(codes, owners)
-        return np.split(gone, np.cumsum([len(part[0]) for part in parts])[:-1])
-
-    out_ids, spans, kept = [], [], []
-    gone_phrases, gone_windows = covered(phrase_parts, earlier), covered(window_parts, earlier_windows)
-    for (places, data, starts, first, length, at), whole, single in zip(runs, gone_phrases, gone_windows, strict=True):
-        depth = np.zeros(len(data) + 1, np.int32)
-        np.add.at(depth, first[whole], 1)
-        np.add.at(depth, first[whole] + length[whole] + MATCH - 1, -1)
-        np.add.at(depth, at[single], 1)
-        np.add.at(depth, at[single] + MATCH, -1)
-        gone = np.cumsum(depth[:-1]) > 0
-        for place, a, b in zip(places, starts[:-1], starts[1:], strict=True):
-            own = gone[a:b]
-            spans.append(np.flatnonzero(np.diff(own, prepend=False, append=False)) if own.any() else ())
-            kept.append(data[a:b][~own].tobytes())
-            out_ids.append(ids[place])
-    return pa.table(
-        {
-            "doc_id": pa.array(out_ids, pa.int64()),
-            "spans": pa.array(spans, pa.list_(pa.int64())),
-            "kept": pa.array(kept, pa.binary()),
-        }
-    )
+def held_earlier(phrases: np.ndarray) -> np.ndarray:
+    """For each phrase, bit i says whether its window i also starts in a document with a smaller id.
 
+    The phrases are distinct and sorted.  The suffixes of those with the same trigger are sorted together.
+    """
+    held = np.zeros(len(phrases), np.uint64)
+    edges = np.append(np.flatnonzero(_changes(phrases["trigger"])), len(phrases))
+    # A phrase alone under its trigger shares no window.
+    several = np.flatnonzero(np.repeat(np.diff(edges) > 1, np.diff(edges)))
+    rows = phrases[several]
+    ends = np.cumsum(rows["windows"], dtype=np.int64)
+    borders = np.append(np.flatnonzero(_changes(rows["trigger"])), len(rows))
+    start = 0
+    while start < len(rows):
+        limit = (ends[start - 1] if start else 0) + SORTED_WINDOWS
+        fitting = borders[np.searchsorted(borders, np.searchsorted(ends, limit, side="right"), side="right") - 1]
+        stop = fitting if fitting > start else borders[np.searchsorted(borders, start, side="right")]
+        group = rows[start:stop]
+        length = group["windows"].astype(np.int64)
+        begin = np.arange(len(group)) * PHRASE_BYTES
+        text = np.ascontiguousarray(group["text"]).view(np.uint8)
+        suffixes = sliding_window_view(text, MATCH)[_all_windows(begin, length)]
+        order = np.argsort(suffixes.view(f"V{MATCH}").ravel())
+        doc = np.repeat(group["doc"].astype(np.uint64), length)
+        fresh = _changes(suffixes[order])
+        least = np.minimum.reduceat(doc[order], np.flatnonzero(fresh))
+        earlier = np.empty(len(doc), np.uint64)
+        earlier[order] = least[np.cumsum(fresh) - 1] < doc[order]
+        offset = _all_windows(np.zeros(len(group), np.int64), length).astype(np.uint64)
+        held[several[start:stop]] = np.bitwise_or.reduceat(earlier << offset, np.cumsum(length) - length)
+        start = stop
+    return held
 
-def id_range(docs: DataFrame, parts: int) -> Column:
-    """A number below ``parts`` that rises with ``doc_id`` and splits the documents about evenly."""
-    fractions = [i / parts for i in range(1, parts)]
-    if not fractions:
-        return F.lit(0)
-    bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", fractions, 10 * parts)).head()[0] or []))
-    # The bounds are searched in two steps: first among every few, then between two of those.
-    step = max(1, int(len(bounds) ** 0.5))
-    coarse, groups = bounds[::step], [bounds[i : i + step] for i in range(0, len(bounds), step)]
 
-    def below(values: Column) -> Column:
-        return F.size(F.filter(values, lambda bound: bound < F.col("doc_id")))
+def _sort_dictionary(key: tuple, table: pa.Table) -> pa.Table:
+    """Tells each part, phrase by phrase, which windows start in a document with a smaller id."""
+    entries, sizes = _joined(table, PHRASE)
+    order = np.argsort(entries.view(f"V{PHRASE.itemsize}"))
+    entries = entries[order]
+    fresh = _changes(_content(entries))
+    distinct, listed = entries[fresh], np.cumsum(fresh) - 1
+    answer = np.empty(len(entries), np.uint64)
+    answer[order] = np.where(entries["doc"] > distinct["doc"][listed], EVERY, held_earlier(distinct)[listed])
+    own = np.split(answer, np.cumsum(sizes)[:-1])
+    parts = table.column("part").to_pylist()
+    return _blobs([(part, key[0].as_py(), held.tobytes()) for part, held in zip(parts, own, strict=True)])
 
-    if not bounds:
-        return F.lit(0)
-    at = below(F.array(*map(F.lit, coarse)))
-    inner = F.array(*[F.array(*map(F.lit, group)) for group in groups])
-    return F.when(at == 0, 0).otherwise((at - 1) * step + below(F.get(inner, at - 1))).cast("int")
 
+def _remove(buckets: int, hash_bits: int):
+    """The documents of a part without the bytes that earlier documents hold."""
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+    def remove(_: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+        about = answers.column("bucket").to_numpy()
+        phrases = _Phrases(table, _joined(answers.filter(pa.array(about == SHARED)), np.uint32)[0], hash_bits)
+        told = dict(zip(about.tolist(), answers.column("content").to_pylist(), strict=True))
+        held = np.zeros(len(phrases.distinct), np.uint64)
+        for bucket, at in _spread(phrases.triggers, buckets):
+            held[at] = np.frombuffer(told[bucket], np.uint64)
+        held = np.where(phrases.later, EVERY, held[phrases.listed])
+
+        ids = table.column("doc_id").to_numpy()
+        out_ids, spans, kept, done = [], [], [], 0
+        for places, data, starts, first, length in phrases.blocks:
+            own = held[done : done + len(first)]
+            done += len(first)
+            whole, some = own == EVERY, (own != EVERY) & (own != 0)
+            offset = _all_windows(np.zeros(some.sum(), np.int64), length[some])
+            single = np.repeat(own[some], length[some]) >> offset.astype(np.uint64) & np.uint64(1) == 1
+            at = _all_windows(first[some], length[some])[single]
+            depth = np.zeros(len(data) + 1, np.int32)
+            np.add.at(depth, first[whole], 1)
+            np.add.at(depth, first[whole] + length[whole] + MATCH - 1, -1)
+            np.add.at(depth, at, 1)
+            np.add.at(depth, at + MATCH, -1)
+            gone = np.cumsum(depth[:-1]) > 0
+            for place, a, b in zip(places, starts[:-1], starts[1:], strict=True):
+                lost = gone[a:b]
+                spans.append(np.flatnonzero(np.diff(lost, prepend=False, append=False)) if lost.any() else ())
+                kept.append(data[a:b][~lost].tobytes())
+                out_ids.append(ids[place])
+        return pa.table(
+            {
+                "doc_id": pa.array(out_ids, pa.int64()),
+                "spans": pa.array(spans, pa.list_(pa.int64())),
+                "kept": pa.array(kept, pa.binary()),
+            }
+        )
+
+    return remove
+
+
+def without_repeats(docs: DataFrame, part_bytes: int = PART_BYTES, hash_bits: int = 64) -> DataFrame:
     """(doc_id, spans, kept): the bytes of each text that no earlier document holds in a run of ``MATCH``.
 
     ``spans`` lists where removed runs begin and end, in turn; ``kept`` joins what remains.
+    About ``part_bytes`` of text are parsed in one piece.  Shorter hashes cost time and change no result.
     """
-    width = shuffle_width(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     known = rows.where(F.col("doc_id").isNotNull())
-    by_part = known.withColumn("part", id_range(known, width)).groupBy("part")
-    answers = by_part.applyInArrow(_report_phrases(width), BLOB).groupBy("bucket").applyInArrow(_compare_phrases, BLOB)
-    windows = (
-        by_part.cogroup(answers.groupBy("part"))
-        .applyInArrow(_report_windows(width), BLOB)
+    size = known.agg(F.sum(F.octet_length("text"))).head()[0] or 0
+    parts = size // part_bytes + 1
+    # The text takes part in the hash so that rows which share an id are spread too.
+    by_part = known.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")).groupBy("part")
+    shared = by_part.applyInArrow(_report_triggers(parts, hash_bits), BLOB).groupBy("bucket").applyInArrow(_find_shared, BLOB)
+    held = (
+        by_part.cogroup(shared.groupBy("part"))
+        .applyInArrow(_report_phrases(parts, hash_bits), BLOB)
         .groupBy("bucket")
-        .applyInArrow(_compare_windows, BLOB)
+        .applyInArrow(_sort_dictionary, BLOB)
     )
-    result = by_part.cogroup(answers.union(windows).groupBy("part")).applyInArrow(
-        _remove, "doc_id long, spans array<long>, kept binary"
+    result = by_part.cogroup(shared.union(held).groupBy("part")).applyInArrow(
+        _remove(parts, hash_bits), "doc_id long, spans array<long>, kept binary"
     )
     nameless = rows.where(F.col("doc_id").isNull()).select(
         "doc_id", F.array().cast("array<long>").alias("spans"), F.col("text").cast("binary").alias("kept")

@@ -36,8 +36,28 @@ def test_texts_made_of_shared_pieces(spark):
     pieces = ["".join(rng.choice("ab c") for _ in range(rng.choice([20, 49, 50, 51, 90]))) for _ in range(25)]
     pieces += ["a" * 120, "ab" * 70, "-" * 49]
     texts = [(i, "".join(rng.choice(pieces) for _ in range(rng.randint(0, 9)))) for i in rng.sample(range(10**6), 150)]
+    texts += [(-i, text) for i, text in texts[:5]] + [(texts[7][0], texts[8][1]), (3, "nul\0" * 30), (4, "nul\0" * 30 + "\0")]
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
     assert found(repeats.without_repeats(docs)) == plain(texts)
+    # Many parts, and hashes so short that most of them collide.
+    assert found(repeats.without_repeats(docs, part_bytes=3000, hash_bits=5)) == plain(texts)
+
+
+def test_large_dictionaries_are_sorted_in_steps(monkeypatch):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    phrases = np.zeros(300, repeats.PHRASE)
+    phrases["trigger"] = np.sort(rng.integers(0, 40, 300))
+    text = np.frombuffer(b"ab" * 50 + b"abb" * 40, np.uint8)
+    # Equal windows have equal triggers, so each trigger gets letters of its own.
+    places = zip(phrases["trigger"], rng.integers(0, 120, 300), strict=True)
+    phrases["text"] = [(text[i : i + repeats.PHRASE_BYTES] + np.uint8(t * 3)).tobytes() for t, i in places]
+    phrases["windows"] = rng.integers(1, 51, 300)
+    phrases["doc"] = rng.integers(0, 50, 300)
+    whole = repeats.held_earlier(phrases)
+    monkeypatch.setattr(repeats, "SORTED_WINDOWS", 400)
+    assert whole.any() and (repeats.held_earlier(phrases) == whole).all()
 
 
 def test_phrases_hold_every_window_once():
