@@ -131,6 +131,30 @@ def stock_outs(counts: DataFrame) -> DataFrame:
     )
 
 
+def stock_depletions(moves: DataFrame) -> DataFrame:
+    """Counts whose stock was sold before the next count, with the first day on which none was left.
+
+    ``moves`` has one row per store, product and ``day``: ``units`` sold, NULL for none, and
+    ``units_on_hand`` if the product was counted.  A count holds from the day after it through the day
+    of the next one.  What is left is the count less what the running total of units grew by since.
+    """
+    item = Window.partitionBy("store_id", "product_id").orderBy("day")
+    count = F.when(F.col("units_on_hand").isNotNull(), F.struct("day", "units_on_hand", "sold"))
+    left = F.col("count.units_on_hand") + F.col("count.sold") - F.col("sold")
+    return (
+        moves.withColumn("sold", F.sum(F.coalesce("units", F.lit(0))).over(item))
+        .withColumn("count", F.last(count, ignorenulls=True).over(item.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("units_remaining", left)
+        .where((F.col("count.units_on_hand") > 0) & (F.col("units_remaining") <= 0))
+        .groupBy("store_id", "product_id", F.col("count.day").alias("snapshot_date"))
+        .agg(
+            F.first("count.units_on_hand").alias("units_on_hand"),
+            F.min("day").alias("alert_date"),
+            F.min_by("units_remaining", "day").alias("units_remaining"),
+        )
+    )
+
+
 def stockout_lost_sales(
     fact: DataFrame, snapshots: DataFrame, dim_stores: DataFrame, dim_products: DataFrame, days: int = LOOK_BACK_DAYS
 ) -> DataFrame:
