@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 PUNCTUATION = b".,;:!?\"'()[]{}*#$%&|"
 LATENT_DIMENSIONS = 128
+SPARE_DIMENSIONS = 32  # of the random sketch, so that the leading directions come out well
 LEAST_COVERED = 0.3  # of an item's latent vector; the space is approximate, so this stays well under LEAST_COMMON
 LENGTH_RATIO = 1.5  # between the longest and the shortest item that share passages
 LEAST_COMMON = 0.6
@@ -62,6 +63,22 @@ def common_words(first: list[bytes], second: list[bytes]) -> int:
     return len(first) - row.bit_count()
 
 
+@dataclass
+class Vectors:
+    """``total`` sparse rows: ``passage``, ``term`` and ``times`` tell how often which term is in which row."""
+
+    passage: np.ndarray
+    term: np.ndarray
+    times: np.ndarray
+    total: int
+
+    @classmethod
+    def counted(cls, passage: np.ndarray, term: np.ndarray, total: int, terms: int) -> Vectors:
+        """From a row and a term for each occurrence."""
+        found, times = np.unique(passage * terms + term, return_counts=True)
+        return cls(*np.divmod(found, max(1, terms)), times, total)
+
+
 @dataclass
 class Benchmark:
     """Items with their words and answers, and the terms that searches look at."""
@@ -92,24 +109,22 @@ class Benchmark:
             groups[-1].append(place)
         return [np.array(group) for group in groups]
 
-    def vectors(self, weights: np.ndarray, scaled: bool = True) -> np.ndarray:
-        out = np.zeros((len(self.words), len(self.terms)), np.float32)
-        for row, item in zip(out, self.words, strict=True):
-            for word, count in Counter(w for w in item if w in self.terms).items():
-                row[self.terms[word]] = (1 + np.log(count)) * weights[self.terms[word]]
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9) if scaled else out
-
     def places(self, words: list[list[bytes]], size: int) -> np.ndarray:
         """The terms among the words of several texts, joined; -1 for other words."""
         return np.fromiter(map(self.terms.get, chain.from_iterable(words), repeat(-1)), np.int64, size)
 
+    def as_vectors(self) -> Vectors:
+        """The items, a vector each."""
+        sizes = [len(item) for item in self.words]
+        term = self.places(self.words, sum(sizes))
+        return Vectors.counted(np.repeat(np.arange(len(sizes)), sizes)[term >= 0], term[term >= 0], len(sizes), len(self.terms))
+
 
 @dataclass
 class Passages:
-    """Some texts of a batch, from ``start`` on, cut into ``total`` passages.
+    """Some texts of a batch, from ``start`` on, cut into passages.
 
     Each passage is two strides long and begins one stride after the last.
-    ``passage``, ``term`` and ``times`` tell how often which term is in which;
     ``firsts`` has each text's first passage.
     """
 
@@ -117,10 +132,7 @@ class Passages:
     start: int
     words: list[list[bytes]]
     firsts: np.ndarray
-    total: int
-    passage: np.ndarray
-    term: np.ndarray
-    times: np.ndarray
+    vectors: Vectors
 
 
 def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, int, list[list[bytes]]]]:
@@ -153,9 +165,8 @@ def _passages(
             later, earlier = place < counts[text], place > 0
             passage = np.concatenate([(firsts[text] + place)[later], (firsts[text] + place - 1)[earlier]])
             term = np.concatenate([terms[at[later]], terms[at[earlier]]])
-            found, times = np.unique(passage * len(bench.terms) + term, return_counts=True)
-            passage, term = np.divmod(found, max(1, len(bench.terms)))
-            yield number, Passages(batch, start, words, firsts, int(counts.sum()), passage, term, times)
+            vectors = Vectors.counted(passage, term, int(counts.sum()), len(bench.terms))
+            yield number, Passages(batch, start, words, firsts, vectors)
 
 
 def read_benchmark(items: DataFrame) -> list[Benchmark]:
@@ -173,19 +184,19 @@ def read_benchmark(items: DataFrame) -> list[Benchmark]:
     return groups
 
 
-def _values(part: Passages, weights: np.ndarray) -> np.ndarray:
+def _values(part: Vectors, weights: np.ndarray) -> np.ndarray:
     """TF-IDF values of a part's terms."""
     return ((1 + np.log(part.times)) * weights[part.term]).astype(np.float32)
 
 
-def _weighted(part: Passages, weights: np.ndarray) -> np.ndarray:
-    """TF-IDF values of a part's terms, each passage scaled to length one."""
+def _weighted(part: Vectors, weights: np.ndarray) -> np.ndarray:
+    """TF-IDF values of a part's terms, each row scaled to length one."""
     values = _values(part, weights)
     lengths = np.sqrt(np.bincount(part.passage, values**2, part.total))
     return (values / np.maximum(lengths[part.passage], 1e-9)).astype(np.float32)
 
 
-def _products(part: Passages, values: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _products(part: Vectors, values: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The passages that have terms, and their vectors times a matrix with a row for each term."""
     filled, first = np.unique(part.passage, return_index=True)
     if not len(filled):
@@ -236,29 +247,49 @@ def word_counts(texts: DataFrame, bench: Benchmark) -> np.ndarray:
     return _sums(texts, np.zeros((len(bench.terms) + 1, 1)), count)[:, 0]
 
 
+def _multiply_twice(part: Vectors, weights: np.ndarray, sketch: np.ndarray, out: np.ndarray) -> int:
+    """Add to ``out`` the rows' transpose times the rows times the sketch; returns how many rows have terms."""
+    values = _weighted(part, weights)
+    filled, products = _products(part, values, sketch)
+    order = np.argsort(part.term, kind="stable")
+    found, first = np.unique(part.term[order], return_index=True)
+    if len(found):
+        out[found] += _segment_sums(products, np.searchsorted(filled, part.passage[order]), values[order], first)
+    return len(filled)
+
+
+def leading_directions(product: np.ndarray, sketch: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leading right singular vectors of a matrix A, as columns, and its singular values, from AᵀA times a sketch.
+
+    This is the Nyström form of the randomised decomposition, which needs A only once.
+    """
+    shift = 1e-8 * np.linalg.norm(product, 2)
+    shifted = product + shift * sketch
+    core = sketch.T @ shifted
+    sizes, turned = np.linalg.eigh((core + core.T) / 2)
+    sound = sizes > 1e-8 * max(sizes[-1], 1e-30)
+    vectors, values, _ = np.linalg.svd(shifted @ (turned[:, sound] / np.sqrt(sizes[sound])), full_matrices=False)
+    return vectors[:, :dimensions], np.sqrt(np.maximum(values[:dimensions] ** 2 - shift, 0))
+
+
 def latent_space(texts: DataFrame, bench: Benchmark, weights: np.ndarray, dimensions: int, seed: int = 1) -> np.ndarray:
-    """An orthonormal basis of the leading latent directions, by one multiplication with a random sketch.
+    """The terms' coordinates in the space of the leading singular vectors of all passages.
 
     The items join the passages with as much weight as all of them, so each keeps a
     place in the space even when no document holds it.
     """
-    width = min(dimensions, len(bench.terms))
+    width = min(dimensions + SPARE_DIMENSIONS, len(bench.terms))
     sketch = np.random.default_rng(seed).normal(size=(len(bench.terms), width)).astype(np.float32)
 
     def multiply(batches: Iterator[pa.RecordBatch], out: np.ndarray) -> None:
         for _, part in _passages(bench, batches, [bench.stride]):
-            values = _weighted(part, weights)
-            filled, products = _products(part, values, sketch)
-            out[-1] += len(filled)
-            order = np.argsort(part.term, kind="stable")
-            found, first = np.unique(part.term[order], return_index=True)
-            if len(found):
-                out[found] += _segment_sums(products, np.searchsorted(filled, part.passage[order]), values[order], first)
+            out[-1] += _multiply_twice(part.vectors, weights, sketch, out)
 
     sums = _sums(texts, np.zeros((len(bench.terms) + 1, width)), multiply)
-    items = bench.vectors(weights)
-    product = sums[:-1] + max(1.0, sums[-1, 0] / len(items)) * (items.T @ (items @ sketch))
-    return np.linalg.qr(product)[0].astype(np.float32)
+    items = np.zeros((len(bench.terms), width))
+    count = _multiply_twice(bench.as_vectors(), weights, sketch, items)
+    product = sums[:-1] + max(1.0, sums[-1, 0] / max(1, count)) * items
+    return leading_directions(product, sketch.astype(float), dimensions)[0].astype(np.float32)
 
 
 def contaminated_documents(
@@ -292,12 +323,15 @@ def _matcher(bench: Benchmark, weights: np.ndarray, basis: np.ndarray, least_cov
     def lengths(rows: np.ndarray) -> np.ndarray:
         return np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
-    latent = bench.vectors(weights, scaled=False) @ basis
+    items = bench.as_vectors()
+    latent = np.zeros((items.total, basis.shape[1]), np.float32)
+    filled, products = _products(items, _values(items, weights), basis)
+    latent[filled] = products
     groups = [(max(len(bench.words[i]) for i in group), group, latent[group]) for group in bench.by_length()]
     distinct = [frozenset(item) for item in bench.words]
 
     def confirmed(part: Passages, stride: int, group: np.ndarray, items: np.ndarray) -> Iterator[tuple]:
-        filled, products = _products(part, _values(part, weights), basis)
+        filled, products = _products(part.vectors, _values(part.vectors, weights), basis)
         sizes = lengths(items).T
         wanted = (items.T / sizes**2).astype(np.float32)
         for start in range(0, len(filled), PASSAGES_AT_ONCE):

@@ -60,3 +60,19 @@ def test_odd_documents_and_items(odd_docs, no_docs, spark):
     assert found == {(1, 1), (7, 1), (11, 1), (None, 1), (10, None)}
     assert contamination.contaminated_documents(no_docs, items).count() == 0
     assert contamination.contaminated_documents(odd_docs, items.limit(0)).count() == 0
+
+
+def test_leading_directions_are_those_of_the_full_decomposition():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    matrix = rng.normal(size=(400, 8)) * 2.0 ** -np.arange(8) @ rng.normal(size=(8, 60)) + 1e-3 * rng.normal(size=(400, 60))
+    sketch = rng.normal(size=(60, 14))
+    vectors, values = contamination.leading_directions(matrix.T @ (matrix @ sketch), sketch, 5)
+    _, expected, directions = np.linalg.svd(matrix, full_matrices=False)
+    assert np.allclose(values, expected[:5], rtol=1e-3)
+    assert np.allclose(np.abs(np.sum(vectors.T * directions[:5], axis=1)), 1, atol=1e-3)
+    # Fewer directions than asked for.
+    flat = np.outer(np.ones(9), np.arange(4.0))
+    vectors, values = contamination.leading_directions(flat.T @ flat @ np.eye(4), np.eye(4), 4)
+    assert np.allclose(values[0], np.linalg.norm(flat)) and np.allclose(vectors.T @ vectors, np.eye(vectors.shape[1]), atol=1e-6)
