@@ -22,7 +22,7 @@ from loomline.jobs.declared import load_promotion_calendar
 from loomline.jobs.layout import Layout
 from loomline.plans import gold, marts, quality, silver
 from loomline.sinks.tables import overwrite_table, replace_partitions
-from loomline.sources.csv import header_layouts, landing_glob, register_csv_table
+from loomline.sources.csv import MixedLayouts, header_layouts, landing_glob, read_landed, register_csv_table
 
 ENTITIES = ("stores", "employees", "products", "customers", "transactions")
 GOLD_TABLES = ("dim_customers", "dim_employees", "dim_products", "dim_stores", "fact_transactions")
@@ -30,10 +30,21 @@ REPORT_SCHEMA = "table_name string, row_count bigint, passed boolean"
 
 
 def register_bronze(spark: SparkSession, landing_root: str, layout: Layout) -> dict[str, DataFrame]:
-    """Create or replace the five bronze tables over the landing files; transactions carry their shard name."""
-    tables = {e: register_csv_table(spark, layout.table(layout.bronze, e), landing_root, e) for e in ENTITIES}
-    tables["transactions"] = tables["transactions"].withColumn("source_file", F.col("_metadata.file_name"))
-    return tables
+    """Create or replace the five bronze tables over the landing files; transactions carry their shard name.
+
+    A table reads its files in place if they share their columns; otherwise it stores their rows, bound by column name.
+    """
+    return {entity: _bronze_table(spark, landing_root, entity, layout) for entity in ENTITIES}
+
+
+def _bronze_table(spark: SparkSession, landing_root: str, entity: str, layout: Layout) -> DataFrame:
+    table, named = layout.table(layout.bronze, entity), entity == "transactions"
+    try:
+        rows = register_csv_table(spark, table, landing_root, entity)
+    except MixedLayouts:
+        landed = read_landed(spark, landing_root, entity, with_source_file=named)
+        return overwrite_table(landed, table, layout.path(layout.bronze, entity))
+    return rows.withColumn("source_file", F.col("_metadata.file_name")) if named else rows
 
 
 def build_silver(bronze: dict[str, DataFrame], layout: Layout) -> dict[str, DataFrame]:

@@ -57,6 +57,10 @@ class LoadError(RuntimeError):
     """A landing file breaks its declared schema or misses a required value."""
 
 
+class MixedLayouts(LoadError):
+    """Landed files of one entity have different columns, or the same in another order."""
+
+
 def normalize_column_name(name: str) -> str:
     """Lower case, every run of non-alphanumerics as one ``_``: ``Number of Employees`` -> ``number_of_employees``."""
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
@@ -146,7 +150,7 @@ def single_layout(spark: SparkSession, landing_root: str, entity: str) -> T.Stru
     folder, pattern = landing_glob(landing_root, entity)
     found = [header_schema(spark, files, entity) for files in header_layouts(spark, folder, pattern)]
     if any(schema != found[0] for schema in found):
-        raise LoadError(f"{entity}: landed files differ in their columns; read them with read_landed")
+        raise MixedLayouts(f"{entity}: landed files differ in their columns; read them with read_landed")
     return found[0] if found else None
 
 

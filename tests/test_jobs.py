@@ -15,7 +15,7 @@ from loomline.plans import marts, quality
 from loomline.plans.promotions import dim_discounts
 from loomline.plans.star import Bronze, Star
 from loomline.sinks.tables import overwrite_table, replace_partitions
-from loomline.sources.landing import land_entities, land_single_file
+from loomline.sources.landing import land_by_file_name, land_entities, land_single_file
 from loomline.sources.raw import read_feed
 
 
@@ -147,3 +147,18 @@ def test_bronze_registration_reads_every_raw_row(spark, sf001, built):
     )
     assert _bag(registered.select(*bronze.transactions.columns)) == _bag(bronze.transactions)
     assert _bag(spark.table(layout.table(layout.bronze, "customers"))) == _bag(bronze.customers)
+
+
+def test_shards_with_columns_in_another_order_are_registered_too(spark, sf001, tmp_path):
+    landing, layout = _land(spark, sf001, tmp_path), _layout(tmp_path)
+    layout.create_layers(spark)
+    raw = Bronze.from_parquet(spark, sf001).transactions
+    turned = raw.where(F.col("source_file") == raw.agg(F.max("source_file")).scalar())
+    assert turned.count() > 0
+    # A further shard, written for this test, holds the last one's rows with the columns turned round.
+    name = F.lit("transaction-2031-01.csv.gz")
+    land_by_file_name(turned.drop("source_file").select(*reversed(turned.drop("source_file").columns), name.alias("shard")), landing, "transactions", "shard")
+    for _ in range(2):
+        found = warehouse.register_bronze(spark, landing, layout)["transactions"].select(*raw.columns)
+        expected = raw.unionByName(turned.withColumn("source_file", name))
+        assert _bag(found) == _bag(expected)
