@@ -43,6 +43,7 @@ SHARED_UNITS = 64
 ROUNDS = 2
 LONGEST = 12.0
 BLOCKS_AT_ONCE = 256  # few enough to stay in the processor's cache
+PART_BYTES = 64 << 20
 CHUNK = 1 << 22  # characters of text whose words are looked up together
 
 
@@ -475,16 +476,19 @@ def _score(weights: dict[str, np.ndarray], layout: Layout, rank_file: bytes):
     return scored
 
 
-def score_documents(docs: DataFrame, learn: Column, rank_file: bytes) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column, rank_file: bytes, part_bytes: int = PART_BYTES) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every document.
 
     Only documents where ``learn`` holds are learned from.  Scores are sums of
-    log10 probabilities over the words and the end mark.
+    log10 probabilities over the words and the end mark.  Words are counted and
+    documents scored in parts of about ``part_bytes`` of text at most.
     """
     rows = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     weights, layout = train(rows.where("learn"), rank_file)
     width = shuffle_width(docs.sparkSession)
-    by_part = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(width)).cast("int")).groupBy("part")
+    size = docs.agg(F.sum(F.octet_length("text"))).head()[0] or 0
+    parts = max(width, size // part_bytes + 1)
+    by_part = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int")).groupBy("part")
     told = by_part.applyInArrow(_count_words(width), REPORT).groupBy("bucket").applyInArrow(_add_counts, REPORT)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return by_part.cogroup(told.groupBy("part")).applyInArrow(

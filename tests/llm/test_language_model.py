@@ -26,6 +26,9 @@ def test_base_scores_of_odd_documents(odd_docs, odd_texts, rank_file):
     assert sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == wanted
     assert all(r.score < 0 and math.isfinite(r.score) for r in found)
     assert sum(r.held_out for r in found) == learned.count(False)
+    # Smaller and more parts than the session's partitions give the same.
+    many = lm.score_documents(odd_docs, F.col("doc_id") % 5 != 2, rank_file, part_bytes=5000).collect()
+    assert sorted((r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in many) == wanted
 
 
 def test_nothing_to_learn_from(odd_docs, no_docs, rank_file):
