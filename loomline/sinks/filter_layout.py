@@ -34,18 +34,18 @@ def _position(column: str, row: Column) -> Column:
 
 def _cells(rows: DataFrame, columns: Sequence[str], slices: int) -> DataFrame:
     """``rows`` with the number of the file that each goes to, as ``__cell``."""
-    row = F.xxhash64(*rows.columns)
-    cut = rows.withColumn("__cell", F.lit(0))
+    cut = rows.withColumns({"__row": F.xxhash64(*rows.columns), "__cell": F.lit(0)})
     shares = [i / slices for i in range(1, slices)]
     for column in columns:
-        position = _position(column, F.xxhash64(F.lit(column), row))
+        position = _position(column, F.xxhash64(F.lit(column), "__row"))
         bounds = cut.groupBy("__cell").agg(F.percentile_approx(position, shares, 10_000).alias("__bounds"))
+        # Plain comparisons share one position per row; a function over the array would hash the row for each bound.
+        passed = [(F.col("__bounds")[i] < position).cast("int") for i in range(len(shares))]
         # One row per slice so far: far fewer than files.
         cut = cut.join(F.broadcast(bounds.checkpoint()), "__cell").withColumn(
-            "__cell",
-            F.col("__cell") * slices + F.size(F.filter("__bounds", lambda bound: bound < position)),
+            "__cell", sum(passed, F.col("__cell") * slices)
         ).drop("__bounds")
-    return cut
+    return cut.drop("__row")
 
 
 def store_for_filters(

@@ -169,3 +169,12 @@ def test_quarantine_drops_lines_once_their_ids_are_known(spark, scratch_dir):
         feed("products", schemas.PRODUCTS, [(p, *nothing) for p in products])
         stored = rejected_lines_quarantine(spark, scratch_dir)
         assert sorted(r.invoice_id for r in stored.collect()) == left
+
+
+def test_rows_are_placed_in_files_without_a_function_call_per_bound(spark):
+    lines = spark.range(200).select(F.col("id").alias("store_id"), (F.col("id") % 7).alias("product_id"))
+    placed = filter_layout._cells(lines, ["store_id", "product_id"], 4)
+    assert "lambda" not in placed._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(placed.columns) == ["__cell", "product_id", "store_id"]
+    sizes = [r["count"] for r in placed.groupBy("__cell").count().collect()]
+    assert len(sizes) == 16 and max(sizes) <= 20
