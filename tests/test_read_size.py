@@ -26,7 +26,7 @@ def empty_feeds(spark, scratch_dir):
     return scratch_dir
 
 
-@pytest.mark.parametrize("report", ["dedup_transactions", "bronze_null_profile", "duplicate_line_report"])
+@pytest.mark.parametrize("report", ["dedup_transactions", "bronze_null_profile", "duplicate_line_report", "invoice_total_check"])
 def test_tasks_that_hold_whole_lines_read_a_bounded_part_of_a_file(spark, empty_feeds, report):
     with session_setting(spark, READ, "128m"):
         getattr(entrypoints, report)(spark, empty_feeds)
