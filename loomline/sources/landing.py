@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomline.sinks.tables import session_setting
 from loomline.sources.csv import READ_OPTIONS, landing_glob
 
 WRITE_OPTIONS = {
@@ -26,6 +27,8 @@ WRITE_OPTIONS = {
 # Customers land in shards of about this many rows, since one task reads a whole shard.
 ROWS_PER_SHARD = 500_000
 UNKNOWN_SHARD = "transaction-unknown.csv.gz"
+# Most files that a task writes at once; if it meets more names, it sorts the lines that are left.
+OPEN_FILES = 50
 
 
 class LandingError(RuntimeError):
@@ -111,13 +114,15 @@ def land_by_file_name(df: DataFrame, landing_root: str, entity: str, name_column
     files = _Files(spark, folder)
     files.mkdirs(folder)
     named = df.withColumn(name_column, F.coalesce(F.col(name_column), F.lit(UNKNOWN_SHARD)))
-    (
-        named.repartition(name_column)
-        .write.options(**WRITE_OPTIONS)
-        .option("compression", "gzip")
-        .partitionBy(name_column)
-        .csv(staging)
-    )
+    # A task keeps its files open side by side; with one open file it would first sort all its lines, and spill them.
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        (
+            named.repartition(name_column)
+            .write.options(**WRITE_OPTIONS)
+            .option("compression", "gzip")
+            .partitionBy(name_column)
+            .csv(staging)
+        )
     for sub in files.subfolders(staging):
         shard = _partition_value(sub.rsplit("/", 1)[-1], name_column)
         parts = files.data_files(sub, ".csv.gz")
