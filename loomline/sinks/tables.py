@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+# Of stored tables; their files are about a third smaller than with Spark's default.
+COMPRESSION = "zstd"
+
 
 def ensure_layer(spark: SparkSession, layer: str, location: str) -> None:
     """Create the catalog database of a layer if missing, located under the warehouse root."""
@@ -26,7 +29,7 @@ def ensure_layer(spark: SparkSession, layer: str, location: str) -> None:
 def overwrite_table(df: DataFrame, table: str, path: str) -> DataFrame:
     """Replace every row of ``table`` (stored as Parquet at ``path``) with ``df``; return the stored table."""
     spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+    df.write.mode("overwrite").format("parquet").options(path=path, compression=COMPRESSION).saveAsTable(table)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -47,7 +50,10 @@ def _ddl(df: DataFrame) -> str:
 def ensure_partitioned_table(spark: SparkSession, df: DataFrame, table: str, path: str, by: str) -> None:
     """Create a Parquet table partitioned by ``by`` at ``path`` if missing, and see its existing partitions."""
     if not spark.catalog.tableExists(table):
-        spark.sql(f"CREATE TABLE {table} ({_ddl(df)}) USING parquet PARTITIONED BY ({by}) LOCATION '{path}'")
+        spark.sql(
+            f"CREATE TABLE {table} ({_ddl(df)}) USING parquet OPTIONS (compression '{COMPRESSION}') "
+            f"PARTITIONED BY ({by}) LOCATION '{path}'"
+        )
     if path_exists(spark, path):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
