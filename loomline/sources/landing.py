@@ -24,6 +24,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Higher levels take twice as long for files a fifth smaller.
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # Customers land in shards of about this many rows, since one task reads a whole shard.
 ROWS_PER_SHARD = 500_000
 UNKNOWN_SHARD = "transaction-unknown.csv.gz"
@@ -114,12 +116,17 @@ def land_by_file_name(df: DataFrame, landing_root: str, entity: str, name_column
     files = _Files(spark, folder)
     files.mkdirs(folder)
     named = df.withColumn(name_column, F.coalesce(F.col(name_column), F.lit(UNKNOWN_SHARD)))
+    # One row per file.  Each file has a task of its own, and the largest ones start first.
+    sizes = named.groupBy(name_column).count().orderBy(F.desc("count"), name_column).collect()
+    tasks = spark.createDataFrame([(row[0], i) for i, row in enumerate(sizes)], f"`{name_column}` string, __task int")
+    placed = named.join(F.broadcast(tasks), name_column, "left")
     # A task keeps its files open side by side; with one open file it would first sort all its lines, and spill them.
     with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
         (
-            named.repartition(name_column)
+            placed.repartitionById(max(1, len(sizes)), F.coalesce("__task", F.lit(0)))
+            .select(*named.columns)
             .write.options(**WRITE_OPTIONS)
-            .option("compression", "gzip")
+            .options(**GZIP_OPTIONS)
             .partitionBy(name_column)
             .csv(staging)
         )
