@@ -20,7 +20,6 @@ frequent word gives one row per part.  NULL and empty texts hold the end mark al
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
@@ -63,7 +62,8 @@ class Subwords:
         """The ids of all words, joined, and the number of ids of each; ``END`` has the end mark's id."""
         ends = [i for i, word in enumerate(words) if word == END]
         plain = [word for word in words if word != END]
-        ids = np.array(self.encode((b" " + b" ".join(plain)).decode("utf-8", "replace")) if plain else [], np.int32)
+        ids = self.encode((b" " + b" ".join(plain)).decode("utf-8", "replace")) if plain else []
+        ids = np.fromiter(ids, np.int32, len(ids))
         first = np.flatnonzero(self.starts_word[ids])
         if len(first) != len(plain) or (len(first) and first[0]):
             # A word with a white-space character of its own may hold several ids that start with a space.
@@ -81,19 +81,6 @@ class Subwords:
 END = b""  # stands for the end mark among words
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """Words of the text; on bytes, lower() and split() know only ASCII letters and white space."""
-    return text.encode().lower().split() if text else []
-
-
-class _Codes(dict):
-    """Numbers for words, in the order in which they are first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = code = len(self)
-        return code
-
-
 @dataclass
 class Chunk:
     """Texts as numbers: ``words`` are the distinct ones, ``codes`` their places, joined over texts of ``sizes`` words."""
@@ -103,21 +90,30 @@ class Chunk:
     sizes: np.ndarray
 
     @classmethod
-    def each(cls, texts: pa.Array) -> Iterator[Chunk]:
-        """The texts in runs of bounded length; every text ends with ``END``."""
-        known, codes, sizes, length = _Codes(), [], [], 0
-        for text in texts:
-            text = text.as_py() or ""
-            words = split_words(text)
-            words.append(END)
-            codes.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
-            sizes.append(len(words))
-            length += len(text)
-            if length > CHUNK:
-                yield cls(list(known), np.concatenate(codes), np.array(sizes))
-                known, codes, sizes, length = _Codes(), [], [], 0
-        if sizes:
-            yield cls(list(known), np.concatenate(codes), np.array(sizes))
+    def each(cls, texts: pa.Array | pa.ChunkedArray) -> Iterator[Chunk]:
+        """The texts in runs of bounded length, in lower case; every text ends with ``END``."""
+        for run in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
+            run = pc.fill_null(run, "")
+            read = np.cumsum(pc.utf8_length(run).to_numpy(zero_copy_only=False), dtype=np.int64)
+            start = 0
+            while start < len(run):
+                stop = int(np.searchsorted(read, (read[start - 1] if start else 0) + CHUNK, "right")) + 1
+                yield cls.of(run[start:stop])
+                start = stop
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Chunk:
+        """Only ASCII letters change case, and only ASCII white space separates words."""
+        texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+        # A space at the end of a text that has words splits off one more word, an empty one: ``END``.
+        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(texts, "", " "))
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        sizes = pc.list_value_length(words).to_numpy().astype(np.int64)
+        # Joined and split again, words become Python objects much faster than one by one.
+        distinct = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+        joined = pc.binary_join(distinct, " ")[0].as_buffer().to_pybytes()
+        return cls(joined.split(b" "), coded.indices.to_numpy(), sizes)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of its words' values."""
@@ -211,13 +207,14 @@ def projections(weights: dict[str, np.ndarray]) -> np.ndarray:
 
     Vectors longer than ``LONGEST`` are shortened, which keeps every exponential in range.
     """
-    units = weights["units"]
-
-    def bounded(rows: np.ndarray) -> np.ndarray:
-        return rows * np.minimum(1, LONGEST / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9))
-
-    ask, key, value = (bounded(units @ weights[name]) for name in ("ask", "key", "value"))
-    return np.concatenate([bounded(units), ask / np.float32(WIDTH**0.5), key, value], 1).astype(np.float32)
+    steps = np.concatenate([np.eye(WIDTH, dtype=np.float32), weights["ask"], weights["key"], weights["value"]], 1)
+    table = (weights["units"] @ steps).reshape(-1, WIDTH)
+    lengths = np.sqrt((table * table) @ np.ones(WIDTH, np.float32))
+    if lengths.max() > LONGEST:
+        table *= np.minimum(1, LONGEST / np.maximum(lengths, 1e-9))[:, None]
+    table = table.reshape(-1, 4 * WIDTH)
+    table[:, WIDTH : 2 * WIDTH] /= WIDTH**0.5
+    return table
 
 
 def attend(weights: dict[str, np.ndarray], own: np.ndarray, before: np.ndarray, begins: np.ndarray) -> dict:
@@ -271,45 +268,54 @@ def descend(
 ) -> dict[str, np.ndarray]:
     """One pass of gradient descent with adaptive steps over joined texts."""
     inputs, targets, begins = blocks_of(ids, sizes, layout)
-    weights = {name: w.copy() for name, w in weights.items()}
-    mean = {name: np.zeros_like(w) for name, w in weights.items()}
-    square = {name: np.zeros_like(w) for name, w in weights.items()}
+    inputs = inputs.astype(np.int16)
+    pairs = np.concatenate([np.roll(inputs, 1, 0), inputs], axis=1)
+    classes = layout.classes[targets]
+    flat = pack(weights)
+    weights = unpack(flat)  # views, which follow each step
+    mean, square = np.zeros_like(flat), np.zeros_like(flat)
     order = 1 + np.random.default_rng(4).permutation(len(inputs) - 1)
-    scale = np.float32(WIDTH**0.5)
+    ones = np.ones(batch * BLOCK, np.float32)
     for step, start in enumerate(range(0, len(order), batch), 1):
         at = order[start : start + batch]
-        both = np.concatenate([inputs[at - 1], inputs[at]], axis=1)
-        table = projections(weights)
-        seen = table[both]
+        both, shape = pairs[at].astype(np.intp), (len(at), BLOCK, WIDTH)
+        seen = projections(weights).take(both, 0)
+        vectors, asked = seen[..., :WIDTH], seen[:, BLOCK:, WIDTH : 2 * WIDTH]
         run = attend(weights, seen[:, BLOCK:], seen[:, :BLOCK], begins[at])
-        wanted = targets[at].ravel()
-        error = np.exp(run["logits"] - run["logits"].max(1, keepdims=True))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(wanted)), layout.classes[wanted]] -= 1
-        error[wanted < 0] = 0
-        error /= max(1, np.count_nonzero(wanted >= 0))
-        slope = {"out": run["state"].reshape(-1, WIDTH).T @ error, "bias": error.sum(0, keepdims=True)}
-        state = (error @ weights["out"].T).reshape(run["state"].shape)
+        error, share = run["logits"], run["pull"]
+        np.exp(np.minimum(error, 80, out=error), out=error)
+        real = (targets[at].ravel() >= 0).astype(np.float32)
+        real /= max(1, np.count_nonzero(real))
+        error *= (real / np.maximum(error @ ones[:CLASSES], 1e-30))[:, None]
+        error[np.arange(len(real)), classes[at].ravel()] -= real
+        slope = {"out": run["state"].reshape(-1, WIDTH).T @ error, "bias": ones[: len(real)] @ error}
+        state = (error @ weights["out"].T).reshape(shape)
+        share /= run["total"]
         pull = state @ seen[..., 3 * WIDTH :].transpose(0, 2, 1)
-        share = run["pull"] / run["total"]
-        pull = share * (pull - (pull * share).sum(2, keepdims=True))
-        slope["near"] = pull.sum(0)
-        value = share.transpose(0, 2, 1) @ state
-        ask = pull @ seen[..., 2 * WIDTH : 3 * WIDTH] / scale
-        key = pull.transpose(0, 2, 1) @ seen[:, BLOCK:, WIDTH : 2 * WIDTH]
-        vectors = seen[..., :WIDTH]
-        for name, source, part in (("ask", vectors[:, BLOCK:], ask), ("key", vectors, key), ("value", vectors, value)):
-            slope[name] = source.reshape(-1, WIDTH).T @ part.reshape(-1, WIDTH)
-        back = key @ weights["key"].T + value @ weights["value"].T
-        back[:, BLOCK:] += state + ask @ weights["ask"].T
+        # What a place found, times its slope, is the mean of the pulls under its shares.
+        found = run["state"] - vectors[:, BLOCK:]
+        found *= state
+        pull -= (found.reshape(-1, WIDTH) @ ones[:WIDTH]).reshape(-1, BLOCK, 1)
+        pull *= share
+        slope["near"] = ones[: len(at)] @ pull.reshape(len(at), -1)
+        ask = (pull @ seen[..., 2 * WIDTH : 3 * WIDTH]).reshape(-1, WIDTH)
+        ask /= np.float32(WIDTH**0.5)
+        told = np.empty((len(at), 2 * BLOCK, 2 * WIDTH), np.float32)  # slopes of keys and values, side by side
+        np.matmul(pull.transpose(0, 2, 1), asked, out=told[..., :WIDTH])
+        np.matmul(share.transpose(0, 2, 1), state, out=told[..., WIDTH:])
+        told = told.reshape(-1, 2 * WIDTH)
+        slope["ask"] = vectors[:, BLOCK:].reshape(-1, WIDTH).T @ ask
+        slope["key"], slope["value"] = np.split(vectors.reshape(-1, WIDTH).T @ told, 2, axis=1)
+        back = (told @ np.concatenate([weights["key"], weights["value"]], 1).T).reshape(-1, 2 * BLOCK, WIDTH)
+        state += (ask @ weights["ask"].T).reshape(shape)
+        back[:, BLOCK:] += state
         cells = both[..., None] * WIDTH + np.arange(WIDTH)
-        units = np.bincount(cells.ravel(), back.ravel(), weights["units"].size)
-        slope["units"] = units.reshape(-1, WIDTH).astype(np.float32)
+        slope["units"] = np.bincount(cells.ravel(), back.ravel(), weights["units"].size)
+        slopes = pack(slope).astype(np.float32)
         pace = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for name, w in weights.items():
-            mean[name] += 0.1 * (slope[name] - mean[name])
-            square[name] += 0.01 * (slope[name] ** 2 - square[name])
-            w -= pace * mean[name] / (np.sqrt(square[name]) + 1e-8)
+        mean += 0.1 * (slopes - mean)
+        square += 0.01 * (slopes**2 - square)
+        flat -= pace * mean / (np.sqrt(square) + 1e-8)
     return weights
 
 
@@ -397,13 +403,13 @@ def _count_words(buckets: int):
     """Each part's distinct words with their counts in its training documents."""
 
     def counted(key: tuple, table: pa.Table) -> pa.Table:
-        words: Counter[bytes] = Counter()
-        others: set[bytes] = set()
-        for text, learn in zip(table.column("text"), table.column("learn").to_pylist(), strict=True):
-            (words if learn else others).update([*split_words(text.as_py()), END])
-        others.difference_update(words)
-        codes = np.append(_hashes(words), _hashes(others))
-        counts = np.append(np.fromiter(words.values(), np.int64, len(words)), np.zeros(len(others), np.int64))
+        learn, words, times = table.column("learn").to_numpy(), [np.zeros(0, np.uint64)], [np.zeros(0)]
+        for chunk in Chunk.each(table.column("text")):
+            own, learn = np.split(learn, [len(chunk.sizes)])
+            words.append(_hashes(chunk.words))
+            times.append(np.bincount(chunk.codes, np.repeat(own, chunk.sizes), len(chunk.words)))
+        codes, place = np.unique(np.concatenate(words), return_inverse=True)
+        counts = np.bincount(place, np.concatenate(times), len(codes)).astype(np.int64)
         bucket = (codes % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         # Every bucket gets a row, if only to send back its totals.

@@ -1,7 +1,9 @@
 import math
+import sys
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +97,22 @@ def test_every_round_reads_whole_texts(spark, rank_file, monkeypatch):
     monkeypatch.setattr(lm, "_descent", only_reading)
     lm.train(spark.createDataFrame([(text,) for text in texts], "text string"), rank_file, rounds=2)
     assert read.value == 2 * sum(len(text or "") for text in texts)
+
+
+def test_words_are_those_between_ascii_white_space():
+    texts = [None, "", " \n ", "A b\x0bB\tÉ\x1cé  ", "\x85a a", "\u00a0", "end\r\n"]
+    chunks = list(lm.Chunk.each(pa.chunked_array([texts[:3], texts[3:]], pa.string())))
+    found = [chunk.words[code] for chunk in chunks for code in chunk.codes]
+    assert found == [word for text in texts for word in [*(text or "").encode().lower().split(), lm.END]]
+    assert [size for chunk in chunks for size in chunk.sizes] == [len((t or "").encode().split()) + 1 for t in texts]
+
+
+def test_numbering_words_takes_no_python_call_for_each():
+    texts, calls = pa.array([" ".join(map(str, range(5000)))]), []
+    sys.setprofile(lambda *event: calls.append(event[1]))
+    try:
+        (chunk,) = lm.Chunk.each(texts)
+    finally:
+        sys.setprofile(None)
+    assert len(chunk.words) == 5001
+    assert len(calls) < 1000
